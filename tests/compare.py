@@ -1,7 +1,9 @@
 """Comparing tables regardless of row order, with a tolerance for sums of doubles."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -23,6 +25,12 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*columns))
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -1,7 +1,7 @@
 """Reading one JSON object per line, and finding the JSON types that Spark's parser forgets.
 
 Spark stops reading after the first value and would not notice text, or a second object, behind it. So a line is
-always read as the content of an array, which must then have exactly one element.
+always read as the first element of an array, and the parser must get through to the null that ends this array.
 """
 
 from pyspark.sql import Column
@@ -26,11 +26,11 @@ def stripped_line(line: Column) -> Column:
 def parse_line(line: Column, shape: DataType) -> Column:
     """Parse a line as an object of the given struct or map type. `object_of` takes the object out of the result."""
     envelope = StructType().add("values", ArrayType(shape)).add("unreadable", StringType())
-    return F.from_json(F.concat(F.lit('{"values":['), stripped_line(line), F.lit("]}")), envelope, _OPTIONS)
+    return F.from_json(F.concat(F.lit('{"values":['), stripped_line(line), F.lit(",null]}")), envelope, _OPTIONS)
 
 
 def _only(values: Column) -> Column:
-    return F.when(F.array_size(values) == 1, F.get(values, 0))
+    return F.when((F.array_size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
 
 
 def object_of(parsed: Column) -> Column:
@@ -89,7 +89,7 @@ def key_types(line: Column) -> Column:
     A number that is written as an integer and fits 64 bits has the type `integer`. The variant parser is the quick
     way to the types, but it refuses repeated keys and a bare NaN, so those lines go by their outline.
     """
-    as_array = F.try_parse_json(F.concat(F.lit("["), stripped_line(line), F.lit("]")))
+    as_array = F.try_parse_json(F.concat(F.lit("["), stripped_line(line), F.lit(",null]")))
     variants = _map_once(as_array.try_cast("array<map<string, variant>>"), _only)
     outlined = _map_once(parse_line(_without_strings(line), ALL_KEYS), object_of)
     return F.coalesce(

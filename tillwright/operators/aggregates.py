@@ -11,6 +11,7 @@ from tillwright.operators.dedupe import keep_first
 from tillwright.operators.event_time import minute_fields, wall_minute_no
 from tillwright.operators.filters import is_kind
 from tillwright.operators.values import value_at, with_clock, with_outline
+from tillwright.sources.literal import literal_table
 
 
 def group_totals(
@@ -51,7 +52,7 @@ def distinct_values(rows: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
 
 def with_all_groups(totals: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Give `totals` exactly one row for each of the key's `values`, with zeros where it had none."""
-    wanted = totals.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
+    wanted = literal_table(totals.sparkSession, zip(values), totals.select(key).schema)
     measures = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in totals.columns if name != key)
     found = totals.where(F.col(key).isin(*values))
     return found.unionByName(wanted, allowMissingColumns=True).groupBy(key).agg(*measures)

@@ -15,6 +15,7 @@ from tillwright.operators.ordered import top_per_group
 from tillwright.operators.projection import with_column_once
 from tillwright.operators.values import with_values
 from tillwright.sources.jsonl import MALFORMED, absent_keys, is_absent, unquoted_json
+from tillwright.sources.literal import literal_table
 from tillwright.storage import checkpoint
 
 ERROR_TYPE = "RecordValidationError"
@@ -159,7 +160,7 @@ def audit_rules(events: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 def count_by_error_code(events: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
     """One row for `ok` and for each rule, even if no row has it, with its `records` and their lowest `seq`."""
     codes = ["ok", *(rule.code for rule in rules or event_rules())]
-    every_code = events.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(codes)).alias("error_code"))
+    every_code = literal_table(events.sparkSession, zip(codes), "error_code string")
     return (
         with_error_code(events, rules)
         .select(F.coalesce("error_code", F.lit("ok")).alias("error_code"), "seq")

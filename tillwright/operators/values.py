@@ -31,11 +31,12 @@ def value_at(key: str, default: float = 0.0) -> Column:
 @cache
 def _clock_steps() -> list[dict[str, Column]]:
     """Successive projections, so that a result that is needed twice is computed once."""
-    ts, clock, offset = F.col("ts"), F.col("_clock"), timestamps.hhmm_to_minutes(F.col("_hhmm"))
+    ts, clock, wall = F.col("ts"), F.col("_clock"), F.col("wall_clock")
+    offset = timestamps.hhmm_to_minutes(F.col("_hhmm"))
     return [
         {"_clock": F.when(unquoted_json("ts").isNull(), timestamps.clock_text(ts))},
         {"wall_clock": timestamps.wall_clock(clock), "_hhmm": timestamps.offset_hhmm(ts, clock)},
-        {"offset_minutes": offset, "instant": timestamps.at_offset(F.col("wall_clock"), offset)},
+        {"offset_minutes": F.when(wall.isNotNull(), offset), "instant": timestamps.at_offset(wall, offset)},
     ]
 
 

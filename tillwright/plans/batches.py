@@ -18,6 +18,7 @@ from tillwright.operators.dedupe import keep_first
 from tillwright.operators.validation import is_valid, with_error_code
 from tillwright.plans import Report
 from tillwright.sinks.parquet import append_rows, replace_partitions
+from tillwright.sources.literal import literal_table
 from tillwright.sources.parquet import read_event_log, read_table
 
 BATCH_SCHEMA = f"{EVENT_LOG_SCHEMA}, batch_date string"
@@ -75,8 +76,7 @@ class BatchLoad:
     def record(self, batches: Sequence[Batch]) -> None:
         """Enter written batches in the ledger, as one file, so that all of them count or none does."""
         if batches:
-            entries = self._spark.createDataFrame(batches, _LEDGER_SCHEMA)
-            append_rows(entries.repartition(1), f"{self._path}/ledger")
+            append_rows(literal_table(self._spark, batches, _LEDGER_SCHEMA), f"{self._path}/ledger")
             self._finished.update(batch.batch_date for batch in batches)
 
     def summary(self) -> DataFrame:

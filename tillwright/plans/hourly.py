@@ -1,7 +1,6 @@
 """Maintaining a table of clean events stored by date and hour: backfilling it, and compacting it to days."""
 
 import math
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from tillwright.operators.dedupe import clean_events
 from tillwright.operators.event_time import date_and_hour, local_hour_no
 from tillwright.plans import Report, intake
 from tillwright.sinks.parquet import replace_partitions
+from tillwright.sources.literal import literal_table
 from tillwright.sources.parquet import read_event_log, read_table
 from tillwright.storage import child_names, exists, folder_numbers, mark
 
@@ -75,13 +75,16 @@ def compact_to_daily(
     """
     hourly = read_table(spark, hourly_path, schema)
     before = {row.date: row for row in _rows_and_files(hourly).collect()}
-    files = {date: min(row.files, math.ceil(row.rows / rows_per_file)) for date, row in before.items()}
-    split = {date: count for date, count in files.items() if count > 1}
-    files_of_date = F.create_map(*map(F.lit, chain(*split.items()))).cast("map<string, int>")[F.col("date")]
-    file_no = F.pmod(F.xxhash64("event_id"), F.coalesce(files_of_date, F.lit(1)))
+    layout, files = [], 0
+    for date, row in before.items():
+        layout.append((date, files, min(row.files, math.ceil(row.rows / rows_per_file))))
+        files += layout[-1][-1]
+    one_row_per_date = literal_table(spark, layout, "date string, first_file int, files int")
+    file_no = (F.col("first_file") + F.pmod(F.xxhash64("event_id"), "files")).cast("int")
+    compacted = hourly.join(F.broadcast(one_row_per_date), "date").repartitionById(max(files, 1), file_no)
 
     target = f"{daily_path}/version={max(folder_numbers(spark, daily_path, 'version'), default=0) + 1}"
-    hourly.repartition(max(sum(files.values()), 1), "date", file_no).write.partitionBy("date").parquet(target)
+    compacted.select(*hourly.columns).write.partitionBy("date").parquet(target)
 
     after = {row.date: row for row in _rows_and_files(read_table(spark, target, schema)).collect()}
     if {date: row.rows for date, row in before.items()} != {date: row.rows for date, row in after.items()}:

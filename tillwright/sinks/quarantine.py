@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.sinks.parquet import partitioned_writer
-from tillwright.storage import exists
+from tillwright.sources.literal import literal_table
+from tillwright.storage import child_names
 
 
 def as_line(*columns: str) -> Column:
@@ -28,5 +29,7 @@ def replace_lines(rows: DataFrame, path: str, by: Sequence[str] = (), whole: boo
 
 def read_quarantine(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """The lines of a quarantine with the values of their `by` folders; none if nothing was ever written."""
-    reader = spark.read.schema(", ".join(f"{name} string" for name in ("line", *by)))
-    return reader.text([path] if exists(spark, path) else [], lineSep="\n")
+    schema = ", ".join(f"{name} string" for name in ("line", *by))
+    if all(name.startswith("_") for name in child_names(spark, path)):
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).text(path, lineSep="\n")

@@ -1,0 +1,20 @@
+"""Small tables spelled out in Python, such as a list of codes or one row per day."""
+
+import json
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def as_struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """The rows as a constant of the plan. `createDataFrame` would start Python workers to unpack them."""
+    schema = as_struct(schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    table = spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(schema))))
+    return table if records else table.limit(0)

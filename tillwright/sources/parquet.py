@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from tillwright.events import EVENT_LOG_SCHEMA
 from tillwright.functions.text import named
+from tillwright.sources.literal import as_struct, literal_table
 from tillwright.storage import exists
 
 
@@ -14,9 +15,9 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, base: str, schema: str | StructType, paths: list[str]) -> DataFrame:
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_struct(schema)
     if not paths:
-        return spark.createDataFrame([], schema).limit(0)
+        return literal_table(spark, [], schema)
     return spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*map(named, schema.names))
 
 
