@@ -62,7 +62,8 @@ def test_timestamps(spark):
 
 def test_written_date_needs_a_real_padded_date(spark):
     dates = {"2026-03-08": "2026-03-08", "2024-02-29 junk": "2024-02-29", "0001-01-01T": "0001-01-01"}
-    others = [None, "", "2026-03", "2026-02-30", "20260308T10Z", "2026-3-08T", " 2026-03-08", "0000-01-01", "-026-03-08"]
+    misshapen = [None, "", "2026-03", "20260308T10Z", "2026-3-08T", " 2026-03-08", "-026-03-08"]
+    others = [*misshapen, "2026-02-30", "0000-01-01"]
     written = column_frame(spark, "ts", [*dates, *others]).select("ts", written_date(F.col("ts")))
     assert dict(written.collect()) == dates | dict.fromkeys(others, "unknown")
 

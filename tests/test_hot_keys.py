@@ -51,7 +51,8 @@ def test_no_task_gets_a_hot_group_whole(skewed):
 @pytest.mark.parametrize("size", [3, 1200])
 def test_top_rows_below_and_above_the_limit_threshold(skewed, size):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("place"))))
-    assert_same_rows(ordered.top_per_group(skewed, ["key"], [F.desc("place")], size, "n"), expected.where(f"n <= {size}"))
+    top = ordered.top_per_group(skewed, ["key"], [F.desc("place")], size, "n")
+    assert_same_rows(top, expected.where(F.col("n") <= size))
 
 
 def test_lookup_splits_a_hot_key_even_against_its_own_aggregate(skewed, settings):

@@ -64,6 +64,13 @@ def test_merging_again_adds_nothing(spark, store, corrections):
     assert deliveries.stored_events(spark, store).count() == 5
 
 
+def test_appending_ignores_what_a_killed_job_left_behind(spark, store, corrections, tmp_path):
+    finished_task = tmp_path / "store" / "events" / "_temporary" / "0" / "task_202603010000_0001_m_000000"
+    write_log(finished_task / "date=2026-03-02" / "part-00000.parquet", [event("e5", ts=on(2))])
+    deliveries.merge_new_events(spark, corrections, store, "later", 1)
+    assert deliveries.stored_events(spark, store).where("event_id = 'e5'").count() == 1
+
+
 def test_upsert_empties_the_old_date_and_leaves_other_dates_alone(spark, store, corrections, tmp_path):
     untouched = data_files(tmp_path / "store" / "events" / "date=2026-03-04")
     for delivery in (1, 1, 2):
@@ -203,7 +210,11 @@ def test_quarantine_files_are_compacted_and_replayed(spark, tmp_path):
     write_lines(tmp_path / "old" / "date=2026-03-01" / "rejects.jsonl", [f" {repairable}", repairable])
 
     report = quarantine.compact_quarantine(spark, str(tmp_path / "old"), str(tmp_path / "compact"))
-    expected = [(repairable, 3, 2, "event_id_prefix"), (hopeless, 1, 1, "ts_no_timezone"), (cut_off.strip(), 2, 1, "malformed")]
+    expected = [
+        (repairable, 3, 2, "event_id_prefix"),
+        (hopeless, 1, 1, "ts_no_timezone"),
+        (cut_off.strip(), 2, 1, "malformed"),
+    ]
     assert_same_rows(report["lines"], expected)
     assert stored_lines(tmp_path / "compact" / "date=unknown") == [cut_off.strip()]
 

@@ -42,7 +42,8 @@ def test_shuffles_are_few_and_no_row_passes_through_python(spark, small_data, qu
 
 
 def test_repeats_are_dropped_before_the_shuffle_too(spark, small_data):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(duplicates.dedupe_keep_first(spark, small_data)))
+    plan = plan_of(duplicates.dedupe_keep_first(spark, small_data))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
 def test_exact_selection_reaches_the_scan(spark, small_data):

@@ -1,12 +1,15 @@
 """Every query that has a restatement in SQL returns the same columns and rows."""
 
+from importlib import import_module
+from pkgutil import iter_modules
+
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
-from tillwright.queries import business, duplicates, estimates, files, jobs, maintenance, quality, rows, streams, times
+from tillwright import queries
 from tillwright.queries.restated import restated_queries
 
-MODULES = (business, duplicates, estimates, files, jobs, maintenance, quality, rows, streams, times)
+MODULES = [import_module(module.name) for module in iter_modules(queries.__path__, f"{queries.__name__}.")]
 RESTATED = restated_queries()
 
 

@@ -25,14 +25,15 @@ def test_verdicts_of_the_feed(spark, data_dir):
 
 
 def test_damaged_ids(spark):
-    alphabet = "eu01_+- \n๑²."
-    events = [event() | {key: text} for key in ("event_id", "user_id") for text in damaged(ODD_VALUES[key], alphabet, 900)]
+    ids = {key: damaged(ODD_VALUES[key], "eu01_+- \n๑².", 900) for key in ("event_id", "user_id")}
+    events = [event() | {key: text} for key, texts in ids.items() for text in texts]
     codes = validation.with_error_code(log_frame(spark, events)).select("seq", "error_code")
     assert_same_rows(codes, [(seq, plain.judged(row).error_code) for seq, row in enumerate(events, 1)])
 
 
 def test_messages_name_the_culprit(spark):
-    records = [{"event": "view", "user_id": None}, event("x7"), event("e7x"), event(event=" Click"), event(user_id="uu")]
+    incomplete = {"event": "view", "user_id": None}
+    records = [incomplete, event("x7"), event("e7x"), event(event=" Click"), event(user_id="uu")]
     verdicts = validation.with_verdict(parse_records(lines_frame(spark, records))).orderBy("seq").collect()
     for verdict, culprit in zip(verdicts, ["event_id,ts", "'x7'", "'e7x'", "'click'", "'uu'"], strict=True):
         assert culprit in verdict.message
@@ -41,15 +42,18 @@ def test_messages_name_the_culprit(spark):
 def test_callers_can_bring_their_own_rules(spark):
     too_large = validation.Rule("too_large", "amount_ok", F.col("amount_value") < 100, F.lit("amount is too large"))
     rules = [validation.required_keys_rule(["amount"]), *validation.event_rules(), too_large]
-    events = log_frame(spark, [event(), event(amount="100"), event(event="view", amount=None), event("x", amount="100")])
+    view = event(event="view", amount=None)
+    events = log_frame(spark, [event(), event(amount="100"), view, event("x", amount="100")])
     valid, invalid = validation.split_valid_invalid(events, rules)
     assert_same_rows(valid, events.where("seq = 1"))
-    assert_same_rows(invalid.select("seq", "error_code"), [(2, "too_large"), (3, "missing_keys"), (4, "event_id_prefix")])
+    codes = dict(invalid.select("seq", "error_code").collect())
+    assert codes == {2: "too_large", 3: "missing_keys", 4: "event_id_prefix"}
 
 
 def test_typed_tables_are_validated_too(spark):
     events = log_frame(spark, [event(amount="1e21"), event(amount="-1")]).withColumn("amount", F.expr("double(amount)"))
-    assert_same_rows(validation.with_error_code(events).select("seq", "error_code"), [(1, None), (2, "purchase_amount")])
+    codes = validation.with_error_code(events).select("seq", "error_code")
+    assert_same_rows(codes, [(1, None), (2, "purchase_amount")])
 
 
 def test_sample_has_exact_counts_and_unchanged_rows(spark, data_dir):

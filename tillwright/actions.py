@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory or on disk for the length of the block. Lost blocks are recomputed from their lineage."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

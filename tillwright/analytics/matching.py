@@ -1,6 +1,7 @@
 """Finding the events that belong together. No function compares all pairs of a group."""
 
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,32 +57,32 @@ def match_refunds(events: DataFrame, within: timedelta = WEEK) -> DataFrame:
     )
 
 
+def _linked_rows(rows: DataFrame) -> DataFrame:
+    """The rows that share their id or their content, with the lowest `seq` of each as `id_no` and `content_no`."""
+    # In a usable row the sign of the amount tells the kind.
+    links = {"id_no": ["event_id"], "content_no": ["user_id", "amount_value", "instant"]}
+    linked = rows = checkpoint(rows.select("seq", *chain(*links.values())))
+    for name, keys in links.items():
+        groups = rows.groupBy(*keys).agg(F.min("seq").alias(name), F.count("*").alias("size"))
+        linked = lookup(linked, groups.where("size > 1").drop("size"), keys)
+    numbers = (F.coalesce(name, "seq").alias(name) for name in links)
+    return checkpoint(linked.dropna("all", subset=list(links)).select("seq", "event_id", *numbers))
+
+
 def duplicate_clusters(rows: DataFrame) -> DataFrame:
     """Group usable rows, repeats included, that are one real event.
 
     Rows are linked if they share an id, or else user, kind, amount and instant; a cluster follows chains of links
-    of any length. Only clusters of at least two rows are returned. The graph has ids as its nodes, and only those
-    ids that share their content with another, which is a small part of a feed.
+    of any length. Rows without a link are not returned. The graph has ids as its nodes, and only those ids that
+    share their content with another, which is a small part of a feed.
     """
-    # In a usable row the sign of the amount tells the kind.
-    content = ["user_id", "amount_value", "instant"]
-    rows = checkpoint(rows.select("seq", "event_id", *content))
-    shared = (
-        rows.groupBy(*content)
-        .agg(F.min("event_id").alias("lowest_id"), F.max("event_id").alias("highest_id"))
-        .where("lowest_id != highest_id")
-    )
-    roots = connected_components(lookup(rows, shared, content, "inner").select("event_id", "lowest_id"))
-    rooted = lookup(rows, roots.withColumnRenamed("node", "event_id"), ["event_id"]).select(
-        "seq", "event_id", F.coalesce("root", "event_id").alias("root")
+    linked = _linked_rows(rows)
+    lowest = linked.groupBy("content_no").agg(F.min("id_no").alias("lowest"))
+    roots = connected_components(lookup(linked, lowest, ["content_no"], "inner").select("id_no", "lowest"))
+    members = lookup(linked, roots.withColumnRenamed("node", "id_no"), ["id_no"]).withColumn(
+        "cluster_seq", F.coalesce("root", "id_no")
     )
-    clusters = (
-        rooted.groupBy("root")
-        .agg(
-            F.min("seq").alias("cluster_seq"),
-            F.count("*").alias("cluster_rows"),
-            F.count_distinct("event_id").alias("cluster_ids"),
-        )
-        .where("cluster_rows > 1")
+    clusters = members.groupBy("cluster_seq").agg(
+        F.count("*").alias("cluster_rows"), F.count_if(F.col("seq") == F.col("id_no")).alias("cluster_ids")
     )
-    return lookup(rooted, clusters, ["root"], "inner").drop("root")
+    return lookup(members.select("seq", "event_id", "cluster_seq"), clusters, ["cluster_seq"], "inner")

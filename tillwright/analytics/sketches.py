@@ -23,7 +23,7 @@ _IDS_PER_BLOCK = 18
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """One row per day with its exact `events` and a HyperLogLog `sketch` of its users. Days can be stored and merged."""
+    """One row per day with its exact `events` and a HyperLogLog `sketch` of its users, which can be merged."""
     sketch = F.hll_sketch_agg("user_id", _SKETCH_BITS)
     return events.groupBy(event_date()).agg(F.count("*").alias("events"), sketch.alias("sketch"))
 
@@ -70,9 +70,11 @@ def heavy_users(log: DataFrame, share: float) -> DataFrame:
     user = F.col("user_id")
     users = log.select(user).where(user.isNotNull())
     (candidates,) = users.freqItems(["user_id"], share / 2).first()
-    counts = users.groupBy(F.when(user.isin(candidates), user).alias("user_id")).agg(F.count("*").alias("estimated_rows"))
+    candidate_or_rest = F.when(user.isin(candidates), user).alias("user_id")
+    counts = users.groupBy(candidate_or_rest).agg(F.count("*").alias("estimated_rows"))
+    few_counts = F.collect_list(F.struct(*counts.columns)).alias("counts")
     return (
-        counts.agg(F.collect_list(F.struct(*counts.columns)).alias("counts"), F.sum("estimated_rows").alias("total_rows"))
+        counts.agg(few_counts, F.sum("estimated_rows").alias("total_rows"))
         .select(F.inline("counts"), "total_rows")
         .where(user.isNotNull() & (F.col("estimated_rows") / F.col("total_rows") >= share))
     )

@@ -93,7 +93,8 @@ def rolling_activity(events: DataFrame, days: int = 7) -> DataFrame:
     over every trailing window.
     """
     lag = F.col("lag")
-    days_to_next = F.datediff(F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date")), "event_date")
+    next_active = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    days_to_next = F.datediff(next_active, "event_date")
     return dates_as_text(
         events.groupBy("user_id", event_date())
         .agg(total_of("purchase"))

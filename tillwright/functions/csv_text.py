@@ -1,7 +1,7 @@
 """Splitting CSV text into records and fields.
 
-Spark's CSV reader applies one header to all files and cannot tell an empty field from a missing one. Feeds whose
-files each have their own header are therefore split with these expressions.
+Spark's CSV reader applies one header to all files, cannot tell an empty field from a missing one, and misreads
+some fields in which a comma follows a doubled quote. CSV is therefore split with these expressions.
 """
 
 from pyspark.sql import Column

@@ -4,6 +4,8 @@ Spark stops reading after the first value and would not notice text, or a second
 always read as the first element of an array, and the parser must get through to the null that ends this array.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -38,61 +40,44 @@ def object_of(parsed: Column) -> Column:
     return F.when(parsed["unreadable"].isNull(), _only(parsed["values"]))
 
 
-def all_values(line: Column) -> Column:
-    """`ALL_KEYS` of a line that is already known to be a record."""
-    return F.from_json(stripped_line(line), ALL_KEYS)
-
-
 def _without_strings(line: Column) -> Column:
     return F.regexp_replace(line, _KEY_OR_STRING, "$1$2$2")
 
 
 def outline(line: Column) -> Column:
-    """`all_values` with every string emptied, so that `"12"` and `12` no longer look alike."""
-    return all_values(_without_strings(line))
-
-
-def _variant_type(value: Column) -> Column:
-    by_prefix = {
-        "STR": "string",
-        "BIG": "integer",
-        "DEC": "number",
-        "DOU": "number",
-        "BOO": "boolean",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    names = F.map_from_arrays(F.lit(list(by_prefix)), F.lit(list(by_prefix.values())))
-    return F.coalesce(names[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("null"))
+    """`ALL_KEYS` of a record with every string emptied, so that `"12"` and `12` no longer look alike."""
+    return F.from_json(stripped(_without_strings(line)), ALL_KEYS)
 
 
-def _outlined_type(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value == "", "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.try_cast("bigint").isNotNull(), "integer")
-        .otherwise("number")
-    )
-
-
-def _map_once(value: Column, function) -> Column:
+def _apply_once(function: Callable[[Column], Column], value: Column) -> Column:
     """`function(value)`, computing `value` once however often the function mentions it."""
     return F.transform(F.array(value), function)[0]
 
 
-def key_types(line: Column) -> Column:
-    """A map from each top-level key to the JSON type of its value; null if the line is malformed.
+def typed_values(line: Column) -> Column:
+    """A map from each top-level key to a variant that has the JSON type of its value; null on a malformed line.
 
-    A number that is written as an integer and fits 64 bits has the type `integer`. The variant parser is the quick
-    way to the types, but it refuses repeated keys and a bare NaN, so those lines go by their outline.
+    The variant parser refuses repeated keys and a bare NaN, so such records get stand-ins made from their outline.
     """
+
+    def stand_in(_: Column, outlined: Column) -> Column:
+        by_first_character = F.create_map(*map(F.lit, ("{", "{}", "[", "[]", '"', "0.5", "", '""')))
+        return F.try_parse_json(F.coalesce(by_first_character[F.substring(outlined, 1, 1)], outlined))
+
     as_array = F.try_parse_json(F.concat(F.lit("["), stripped_line(line), F.lit(",null]")))
-    variants = _map_once(as_array.try_cast("array<map<string, variant>>"), _only)
-    outlined = _map_once(parse_line(_without_strings(line), ALL_KEYS), object_of)
     return F.coalesce(
-        F.transform_values(variants, lambda _, value: _variant_type(value)),
-        F.transform_values(outlined, lambda _, value: _outlined_type(value)),
+        _apply_once(_only, as_array.try_cast("array<map<string, variant>>")),
+        F.transform_values(_apply_once(object_of, parse_line(_without_strings(line), ALL_KEYS)), stand_in),
+    )
+
+
+def json_type(variant_type: Column) -> Column:
+    """The JSON name of a type as `schema_of_variant` spells it."""
+    return (
+        F.when(variant_type == "STRING", "string")
+        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
+        .when(variant_type == "BOOLEAN", "boolean")
+        .when(variant_type.startswith("ARRAY"), "array")
+        .when(variant_type.startswith("OBJECT"), "object")
+        .otherwise("number")
     )

@@ -16,7 +16,6 @@ _OFFSET = r"(?:[+-](?:(?:0\d|1[0-7])(?::?[0-5]\d)?|18(?::?00)?)|Z)"
 _TIMESTAMP = rf"\A({_DATE}(?:[T ]{_TIME}|\z)){_OFFSET}?\z"
 
 DATE_LENGTH = len("YYYY-MM-DD")
-_SECONDS_COLON = len("YYYY-MM-DDTHH:MM:")
 _ALL_DIGITS = len("YYYYMMDDHHMMSSffffff")
 
 
@@ -26,12 +25,11 @@ def clock_text(ts: Column) -> Column:
 
 
 def wall_clock(clock: Column) -> Column:
-    """A `clock_text` read as UTC, cut to microseconds. Null if it is empty or its date does not exist."""
-    digits = F.rpad(F.regexp_replace(clock, "[^0-9]", ""), _ALL_DIGITS, "0")
-    spelled_out = F.when(
-        F.substring(clock, _SECONDS_COLON, 1) == ":", F.replace(clock, F.lit(","), F.lit("."))
-    ).when(clock != "", F.regexp_replace(digits, r"\A(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6."))
-    return F.concat(spelled_out, F.lit("Z")).try_cast("timestamp")
+    """A `clock_text` read as UTC, cut to microseconds. Null if it is empty or no such date or time exists."""
+    digits = F.rpad(F.regexp_replace(clock, r"\D", ""), _ALL_DIGITS, "0")
+    spelled_out = F.when(clock != "", F.regexp_replace(digits, r"\A(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6."))
+    shown = F.coalesce(clock.try_cast("timestamp_ntz"), spelled_out.try_cast("timestamp_ntz"))
+    return F.timestamp_seconds((shown - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18, 6)"))
 
 
 def offset_hhmm(ts: Column, clock: Column) -> Column:

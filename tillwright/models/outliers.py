@@ -61,8 +61,9 @@ def outlier_limits(events: DataFrame, deviations: float = 3.0) -> DataFrame:
         summary = _summarize(sizes, ranges)
         narrowed = {}
         for row in summary.collect():
-            low, high, old = row.mean - deviations * row.deviation, row.mean + deviations * row.deviation, ranges[row.kind]
+            low, high = row.mean - deviations * row.deviation, row.mean + deviations * row.deviation
             if row.deviation and (row.lowest < low or row.highest > high):
+                old = ranges[row.kind]
                 narrowed[row.kind] = _Range(max(low, old.low), min(high, old.high), row.mean, old.passes + 1)
         if not narrowed:
             break

@@ -72,7 +72,8 @@ def users_as_of(activity: DataFrame, day: int) -> DataFrame:
 def fit_purchase_model(activity: DataFrame) -> PurchaseModel:
     """Learn from the days before the cutoff. Without examples of both outcomes, every user gets the base rate."""
     examples = users_as_of(activity.where("day < 0"), -HORIZON_DAYS).select(
-        array_to_vector(F.array(*map(F.log1p, FEATURES))).alias("features"), F.col("bought").cast("double").alias("label")
+        array_to_vector(F.array(*map(F.log1p, FEATURES))).alias("features"),
+        F.col("bought").cast("double").alias("label"),
     )
     with cached(examples):
         buyers, others = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()

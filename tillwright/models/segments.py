@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.events import KINDS
 from tillwright.models.store import weighted_sum
 from tillwright.operators.values import count_of, total_of
 
@@ -45,7 +46,7 @@ def _point(means: list[float], deviations: list[float]) -> Column:
 
 def user_habits(events: DataFrame) -> DataFrame:
     """One row per user of the clean events, with the `HABITS`."""
-    return events.groupBy("user_id").agg(count_of("view"), count_of("purchase"), count_of("refund"), total_of("purchase"))
+    return events.groupBy("user_id").agg(*map(count_of, KINDS), total_of("purchase"))
 
 
 def fit_segments(habits: DataFrame, segments: int = 4, seed: int = 0) -> SegmentModel:

@@ -18,7 +18,7 @@ from tillwright.operators.event_time import date_and_hour
 
 WEEK_HOURS = 168
 
-# A day with less than this share of the typical event's day is taken to lie before the feed began.
+# A day with less than this share of last week's median volume is taken to lie before the feed began.
 _MIN_DAY_SHARE = 0.2
 
 
@@ -51,7 +51,8 @@ def fit_traffic(hours: DataFrame, first_hour_no: int) -> TrafficModel:
     weekday, hour = _place_in_week(hour_no, first_hour_no)
     day = Window.partitionBy(F.floor((hour_no - first_hour_no) / 24))
     history = hours.where(hour_no < first_hour_no).withColumn("volume", F.sum(events).over(day))
-    typical = history.agg(F.percentile(volume, 0.5, events)).first()[0] or 0.0
+    last_week = history.where((hour_no >= first_hour_no - WEEK_HOURS) & (volume > 0))
+    typical = last_week.agg(F.median(volume)).first()[0] or 0.0
     medians = (
         history.where(volume > typical * _MIN_DAY_SHARE)
         .select(F.stack(F.lit(2), F.lit("day"), weekday, volume.cast("double"), F.lit("hour"), hour, events / volume))

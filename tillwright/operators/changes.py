@@ -30,7 +30,9 @@ def reconcile(original: DataFrame, resent: DataFrame) -> DataFrame:
     def first_copies(events: DataFrame) -> DataFrame:
         return keep_first(events.where(F.col("event_id").isNotNull()))
 
-    later = with_values(first_copies(resent)).select("event_id", F.col("seq").alias("resent_seq"), meaning().alias("new"))
+    later = with_values(first_copies(resent)).select(
+        "event_id", F.col("seq").alias("resent_seq"), meaning().alias("new")
+    )
     pairs = with_values(later.join(first_copies(original), "event_id", "left")).withColumn("old", meaning())
     is_new, changed = F.col("seq").isNull(), F.col("changed_fields")
     return pairs.withColumn(

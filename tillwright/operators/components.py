@@ -29,19 +29,29 @@ def _small_star(links: DataFrame) -> DataFrame:
     return joined.select(child.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _is_stars(links: DataFrame) -> bool:
-    """Whether every node either is a centre or has one link, which leads to a centre."""
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that keep their component from being a star: they have a lower neighbour and another link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    degrees = ends.groupBy("node").agg(F.bool_or("is_high").alias("is_high"), F.count("*").alias("links"))
+    return degrees.where("is_high AND links > 1").select("node")
+
+
+def _with_tangled(links: DataFrame) -> DataFrame:
+    """Add `tangled`, which is true unless the link's component is a star already, and otherwise null."""
+    touching = lookup(links, _unsettled(links).toDF("high"), ["high"], "semi")
+    nodes = touching.select(F.explode(F.array("high", "low")).alias("low"), F.lit(True).alias("tangled")).distinct()
+    return lookup(links, nodes, ["low"])
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For two columns of linked nodes, return each `node` with the `root` of its component, its lowest node.
 
-    Roots themselves are left out.
+    Roots themselves are left out. Most components are stars from the start, and take no part in the passes.
     """
     a, b = map(F.col, pairs.columns)
-    links = checkpoint(pairs.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct())
-    while not _is_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
-    return links.toDF("node", "root")
+    links = pairs.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    links = checkpoint(_with_tangled(checkpoint(links)))
+    stars, tangled = (links.where(test).drop("tangled") for test in ("tangled IS NULL", "tangled"))
+    while not _unsettled(tangled).isEmpty():
+        tangled = checkpoint(_small_star(_large_star(tangled)))
+    return stars.union(tangled).toDF("node", "root")

@@ -11,10 +11,12 @@ from tillwright.events import BUSINESS_OFFSET_MINUTES, BUSINESS_ZONE
 from tillwright.functions import calendar
 from tillwright.functions.calendar import HOUR, MINUTE
 from tillwright.functions.timestamps import DATE_LENGTH, at_offset, date_prefix
+from tillwright.operators.dedupe import keep_first
 from tillwright.operators.joins import lookup
 from tillwright.operators.ordered import with_position
 from tillwright.operators.validation import is_valid, with_error_code
 from tillwright.operators.values import lenient_time, with_clock
+from tillwright.storage import checkpoint
 
 
 def date_and_hour(hour_no: Column, prefix: str = "event_") -> list[Column]:
@@ -103,13 +105,15 @@ def repair_offsets(events: DataFrame, default_minutes: int = BUSINESS_OFFSET_MIN
 
     Ties go to the lowest offset. A user without valid events gets the default. A bare date is not repaired.
     """
-    judged = with_error_code(events)
-    usual = (
-        judged.where(is_valid())
-        .groupBy("user_id")
-        .agg(F.mode("offset_minutes", deterministic=True).alias("usual_offset"))
+    repairable = (F.col("error_code") == "ts_no_timezone") & (F.length("ts") > DATE_LENGTH)
+    row = F.when(repairable, F.struct("event_id", "ts", "wall_clock")).alias("row")
+    # One pass shrinks the valid events to a count per user and offset, and lets the repairable ones through.
+    tallies = checkpoint(
+        with_error_code(events).where(is_valid() | repairable).groupBy("user_id", "offset_minutes", row).count()
     )
-    lacking = judged.where((F.col("error_code") == "ts_no_timezone") & (F.length("ts") > DATE_LENGTH))
+    usual = keep_first(tallies.where("row IS NULL"), ["user_id"], [F.desc("count"), "offset_minutes"])
+    usual = usual.selectExpr("user_id", "offset_minutes AS usual_offset")
+    lacking = tallies.where("row IS NOT NULL").select("user_id", "row.*")
     offset = F.coalesce("usual_offset", F.lit(default_minutes))
     return lookup(lacking, usual, ["user_id"]).select(
         "event_id",

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.actions import cached
 from tillwright.operators.joins import lookup
 from tillwright.storage import checkpoint
 
@@ -32,16 +33,14 @@ def _scan(
     of their readers must see the same ones.
     """
     piece = Window.partitionBy("_slice", *keys).orderBy(*order)
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .withColumns(
-            {
-                "_within": combine(value).over(piece.rowsBetween(_START, through)),
-                "_piece": combine(value).over(piece.rowsBetween(_START, _END)),
-            }
-        )
-    )
+    partial = {
+        "_within": combine(value).over(piece.rowsBetween(_START, through)),
+        "_piece": combine(value).over(piece.rowsBetween(_START, _END)),
+    }
+    # Drawing the sample would otherwise compute the rows a second time.
+    with cached(rows):
+        in_ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        sliced = checkpoint(in_ranges.withColumns(partial))
     group = F.struct(*keys, "_piece")
     across = Window.partitionBy(*keys).orderBy("_slice")
     carried = (

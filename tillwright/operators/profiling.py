@@ -8,7 +8,7 @@ from tillwright.events import FIELDS
 from tillwright.functions.text import named
 from tillwright.operators.cleaning import coerce_types
 from tillwright.operators.values import value_at
-from tillwright.sources.jsonl import MALFORMED, absent_keys, extra_values, parse_lines, require_well_formed
+from tillwright.sources.jsonl import EXTRA, MALFORMED, absent_keys, parse_whole_lines, require_well_formed
 
 
 def _nulls(field: StructField) -> Column:
@@ -70,10 +70,10 @@ def inspect_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     of_record = {
         "amount": value_at("amount"),
         "absent_keys": absent_keys(),
-        "extra_keys": F.array_join(F.sort_array(F.array_distinct(F.map_keys(extra_values()))), ","),
+        "extra_keys": F.array_join(F.sort_array(F.array_distinct(F.map_keys(EXTRA))), ","),
     }
     return (
-        parse_lines(lines)
+        parse_whole_lines(lines)
         .withColumns({name: F.when(~F.col(MALFORMED), value) for name, value in of_record.items()})
         .select("seq", F.col(MALFORMED).alias("malformed"), *FIELDS, "absent_keys", "extra_keys")
     )

@@ -3,6 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Successive projections. A result that is needed twice gets a step of its own, and is then computed once.
+Steps = list[dict[str, Column]]
+
+
+def with_steps(rows: DataFrame, steps: Steps) -> DataFrame:
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows
+
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, for a value that a later filter will test.

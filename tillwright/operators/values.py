@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwright.functions import timestamps
 from tillwright.functions.amounts import number_in, total
 from tillwright.functions.text import kind_of, named
+from tillwright.operators.projection import Steps, with_steps
 from tillwright.sources.jsonl import OUTLINE, unquoted_json
 
 
@@ -29,8 +30,7 @@ def value_at(key: str, default: float = 0.0) -> Column:
 
 
 @cache
-def _clock_steps() -> list[dict[str, Column]]:
-    """Successive projections, so that a result that is needed twice is computed once."""
+def _clock_steps() -> Steps:
     ts, clock, wall = F.col("ts"), F.col("_clock"), F.col("wall_clock")
     offset = timestamps.hhmm_to_minutes(F.col("_hhmm"))
     return [
@@ -52,10 +52,7 @@ def with_clock(rows: DataFrame) -> DataFrame:
     - `offset_minutes`: its offset, positive east of UTC; null if it has none.
     - `instant`: the moment it names; null unless it parses with an offset.
     """
-    rows = with_outline(rows)
-    for step in _clock_steps():
-        rows = rows.withColumns(step)
-    return rows.drop("_clock", "_hhmm")
+    return with_steps(with_outline(rows), _clock_steps()).drop("_clock", "_hhmm")
 
 
 def with_values(events: DataFrame) -> DataFrame:

@@ -40,7 +40,11 @@ class BatchLoad:
         self._spark = events.sparkSession
         self._path = output_path
         self._feed = events.withColumn("batch_date", local_date(F.col("received_at")).cast("string"))
-        self._received = dict(self._feed.groupBy("batch_date").count().collect())
+        arrival = F.unix_micros("received_at")
+        days = self._feed.groupBy("batch_date").agg(
+            F.count("*").alias("received"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
+        )
+        self._days = {day.batch_date: day for day in days.collect()}
         self._finished = {row.batch_date for row in self._ledger().collect()}
 
     def _ledger(self) -> DataFrame:
@@ -49,9 +53,14 @@ class BatchLoad:
     def _output(self, name: str) -> DataFrame:
         return read_table(self._spark, f"{self._path}/{name}", BATCH_SCHEMA)
 
+    def _rows_of(self, dates: Sequence[str]) -> DataFrame:
+        """The rows of some batches. Unlike the date, the range of arrival times lets the scan skip other days."""
+        span = (F.timestamp_micros(F.lit(end)) for end in (self._days[min(dates)].first, self._days[max(dates)].last))
+        return self._feed.where(F.col("received_at").between(*span) & F.col("batch_date").isin(*dates))
+
     def pending(self) -> list[str]:
         """The dates of the batches that are not finished, earliest first."""
-        return sorted(self._received.keys() - self._finished)
+        return sorted(self._days.keys() - self._finished)
 
     def write(self, dates: Sequence[str]) -> list[Batch]:
         """Write the rows of the next pending batches, without recording them.
@@ -59,9 +68,11 @@ class BatchLoad:
         The ids of finished batches, valid or not, take part in the deduplication as rows that come before all
         others. That costs one shuffle however many batches are written, and no id can be hot in it.
         """
+        if not dates:
+            return []
         finished = F.col("batch_date").isin(*self._finished)
         seen = self._output("events").unionByName(self._output("quarantine")).where(finished).select("event_id")
-        rows = self._feed.where(F.col("batch_date").isin(*dates)).unionByName(seen, allowMissingColumns=True)
+        rows = self._rows_of(dates).unionByName(seen, allowMissingColumns=True)
         firsts = keep_first(rows, order=[F.asc_nulls_first("batch_date"), "seq"]).where("batch_date IS NOT NULL")
         with cached(with_error_code(firsts).select(*rows.columns, "error_code")) as judged:
             kept = dict(judged.groupBy("batch_date").count().collect())
@@ -71,7 +82,8 @@ class BatchLoad:
                 lambda: replace_partitions(valid, f"{self._path}/events", ["batch_date"]),
                 lambda: replace_partitions(rejected, f"{self._path}/quarantine", ["batch_date"]),
             )
-        return [Batch(date, self._received[date], self._received[date] - kept.get(date, 0)) for date in dates]
+        received = {date: self._days[date].received for date in dates}
+        return [Batch(date, rows, rows - kept.get(date, 0)) for date, rows in received.items()]
 
     def record(self, batches: Sequence[Batch]) -> None:
         """Enter written batches in the ledger, as one file, so that all of them count or none does."""

@@ -197,8 +197,7 @@ def refresh_user_totals(spark: SparkSession, input_path: str, store_path: str, s
     )
     totals = user_totals(store_path)
     updated = (
-        totals.read(spark)
-        .join(deltas, "user_id", "semi")
+        totals.read_keys(deltas)
         .unionByName(deltas)
         .groupBy("user_id")
         .agg(F.sum("purchases").alias("purchases"), F.sum("purchase_total").alias("purchase_total"))

@@ -133,7 +133,8 @@ def export_jsonl(spark: SparkSession, input_path: str, output_path: str) -> Repo
 
 def append_jsonl(spark: SparkSession, input_path: str, output_path: str, delivery: int | None = None) -> Report:
     """Add the rows of an event log to a JSON-lines dataset as one delivery, by default the next."""
-    return {"delivery": append_delivery(read_event_log(spark, input_path).select("seq", *FIELDS), output_path, delivery)}
+    rows = read_event_log(spark, input_path).select("seq", *FIELDS)
+    return {"delivery": append_delivery(rows, output_path, delivery)}
 
 
 def store_log_by_date(spark: SparkSession, input_path: str, output_path: str) -> Report:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.events import FIELDS
+from tillwright.functions.timestamps import written_date
 from tillwright.operators.dedupe import keep_first_counted
 from tillwright.operators.validation import MALFORMED_CODE, is_valid, with_error_code
 from tillwright.plans import Report
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.jsonl import MALFORMED, OUTLINE, MalformedInputError, extra_values, parse_lines
+from tillwright.sources.jsonl import EXTRA, MALFORMED, MalformedInputError
 
 # The columns of every table of loaded events. Keys beyond the event fields go into the map `extra`, so that the
 # table keeps one schema while those keys come, go and change their types.
@@ -23,8 +24,13 @@ def loaded_fields() -> list[Column]:
 
 
 def loaded_columns() -> list[Column]:
-    """`LOADED_SCHEMA` for a judged line."""
-    return [*loaded_fields(), F.when(is_valid(), extra_values()).alias("extra")]
+    """`LOADED_SCHEMA` for a judged row of `parse_whole_lines`."""
+    return [*loaded_fields(), F.col(EXTRA).alias("extra")]
+
+
+def dated_columns() -> list[Column]:
+    """`loaded_columns` and the `date` that is written in the timestamp."""
+    return [*loaded_columns(), written_date(F.col("ts")).alias("date")]
 
 
 def line_unless_valid() -> Column:
@@ -32,35 +38,38 @@ def line_unless_valid() -> Column:
     return F.when(~is_valid(), F.col("line")).alias("line")
 
 
-def judge_lines(lines: DataFrame, columns: Sequence[Column | str], dedupe: bool = True) -> DataFrame:
-    """Give every first copy and every malformed line its `error_code`, from a single pass over the input.
+def judge_all(parsed: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """Give every parsed line, malformed ones included, its `error_code`.
 
     The result has the caller's `columns`, which may use those of `with_values`, the number of `copies` that the row
     stands for, and the original `line` unless the row is valid. It is meant to be cached and written several ways.
     """
-    parsed = parse_lines(lines)
-    if dedupe:
-        # Malformed lines have no id, yet none is a repeat of another.
-        apart = F.when(F.col(MALFORMED), F.col("seq")).alias("_apart")
-        rows = parsed.select("seq", "line", MALFORMED, OUTLINE, *FIELDS, apart)
-        parsed = keep_first_counted(rows, ["event_id", "_apart"])
-    else:
-        parsed = parsed.withColumn("copies", F.lit(1))
-    return with_error_code(parsed).select(*columns, "error_code", "copies", line_unless_valid())
+    return with_error_code(parsed).select(*columns, "error_code", line_unless_valid(), F.lit(1).alias("copies"))
+
+
+def judge_first_copies(parsed: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
+    """`judge_all` without the repeats of an `event_id`, which must be among the `columns`.
+
+    The first copy is kept whatever its verdict. Judging comes first only so that valid lines need not be shuffled.
+    """
+    # Malformed lines have no id, yet none is a repeat of another.
+    apart = F.when(F.col(MALFORMED), F.col("seq")).alias("_apart")
+    judged = judge_all(parsed, [*columns, "seq", apart]).drop("copies")
+    return keep_first_counted(judged, ["event_id", "_apart"]).drop("seq", "_apart")
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:
-    """The valid rows of `judge_lines`, with only the caller's columns."""
+    """The valid rows among judged lines, with only the caller's columns."""
     return judged.where(is_valid()).drop("error_code", "copies", "line")
 
 
 def rejected_rows(judged: DataFrame) -> DataFrame:
-    """The records of `judge_lines` that break a rule."""
+    """The judged records that break a rule."""
     return judged.where(F.col("error_code") != MALFORMED_CODE)
 
 
 def count_outcomes(judged: DataFrame, strict: bool = False) -> Report:
-    """Count the rows of `judge_lines`. Jobs do this before they write, so that `strict` can still refuse the input."""
+    """Count judged lines. Jobs do this before they write, so that `strict` can still refuse the input."""
     by_code = judged.groupBy("error_code").agg(F.count("*").alias("kept"), F.sum("copies").alias("copies")).collect()
     errors = {row.error_code: row.kept for row in by_code}
     valid, malformed = errors.pop(None, 0), errors.pop(MALFORMED_CODE, 0)

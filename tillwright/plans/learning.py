@@ -28,7 +28,7 @@ def segment_users(spark: SparkSession, input_path: str, model_path: str, count:
 
 
 def score_repeat_purchases(spark: SparkSession, input_path: str, model_path: str, cutoff: datetime) -> Report:
-    """Learn from before the cutoff how likely each user is to buy in the week after it, and judge the result."""
+    """Learn from before the cutoff how likely each user is to buy in the week after it, and measure the result."""
     activity = checkpoint(repeat_purchase.daily_activity(_clean(spark, input_path), cutoff))
     save_model(spark, repeat_purchase.fit_purchase_model(activity), model_path)
     model = load_model(spark, repeat_purchase.PurchaseModel, model_path)

@@ -18,6 +18,7 @@ from tillwright.plans.intake import LOADED_SCHEMA
 from tillwright.sinks.parquet import replace_partitions
 from tillwright.sinks.quarantine import append_lines, as_line, replace_lines
 from tillwright.sources.csv import read_csv
+from tillwright.sources.jsonl import parse_whole_lines
 from tillwright.sources.lines import read_lines
 
 DAILY_SCHEMA = f"date string, {LOADED_SCHEMA}"
@@ -28,10 +29,6 @@ CSV_DAILY_SCHEMA = (
 )
 
 
-def _dated_columns() -> list:
-    return [*intake.loaded_columns(), written_date(F.col("ts")).alias("date")]
-
-
 def _replace_rejects(judged: DataFrame, counts: Report, output_path: str) -> None:
     if counts["invalid"]:
         replace_lines(intake.rejected_rows(judged), f"{output_path}/rejects")
@@ -42,7 +39,8 @@ def daily_load(spark: SparkSession, input_path: str, output_path: str, strict: b
 
     A run that has rejects replaces `rejects/` with them.
     """
-    with cached(intake.judge_lines(read_lines(spark, input_path), _dated_columns())) as judged:
+    parsed = parse_whole_lines(read_lines(spark, input_path))
+    with cached(intake.judge_first_copies(parsed, intake.dated_columns())) as judged:
         counts = intake.count_outcomes(judged, strict)
         concurrently(
             spark,
@@ -60,7 +58,8 @@ def hourly_load(
 
     One instant lands in one folder, whatever offset it was written in. A run that has rejects replaces `rejects/`.
     """
-    with cached(intake.judge_lines(read_lines(spark, input_path), [*intake.loaded_columns(), "instant"])) as judged:
+    parsed = parse_whole_lines(read_lines(spark, input_path))
+    with cached(intake.judge_first_copies(parsed, [*intake.loaded_columns(), "instant"])) as judged:
         counts = intake.count_outcomes(judged, strict)
         valid = intake.valid_rows(judged)
         rows = (
@@ -84,7 +83,8 @@ def route_by_date(spark: SparkSession, input_path: str, output_path: str, strict
     Valid records go to the table with their `ingest_date`. The others are added to `quarantine/` as they came, so
     a second run doubles them; `compact_quarantine` undoes that.
     """
-    with cached(intake.judge_lines(read_lines(spark, input_path), _dated_columns(), dedupe=False)) as judged:
+    parsed = parse_whole_lines(read_lines(spark, input_path))
+    with cached(intake.judge_all(parsed, intake.dated_columns())) as judged:
         counts = intake.count_outcomes(judged, strict)
         rows = intake.valid_rows(judged).withColumn("ingest_date", F.col("date").try_cast("date"))
         concurrently(

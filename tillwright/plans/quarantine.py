@@ -17,7 +17,7 @@ from tillwright.operators.validation import is_valid, with_error_code
 from tillwright.plans import Report, intake
 from tillwright.sinks.parquet import replace_partitions
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.jsonl import parse_lines
+from tillwright.sources.jsonl import parse_lines, parse_whole_lines
 from tillwright.sources.lines import read_lines
 from tillwright.storage import checkpoint
 
@@ -65,7 +65,7 @@ def replay_quarantine(
     lines = read_lines(spark, input_path).groupBy(stripped_line(F.col("line")).alias("text")).agg(
         F.min("line").alias("line")
     )
-    judged = with_error_code(repair(parse_lines(lines), offset_minutes)).select(
+    judged = with_error_code(repair(parse_whole_lines(lines), offset_minutes)).select(
         *intake.loaded_columns(), event_date().cast("string").alias("date"), "text", "line", "error_code"
     )
     with cached(judged):

@@ -15,7 +15,7 @@ from tillwright.plans import Report, intake
 from tillwright.sinks.parquet import replace_table
 from tillwright.sinks.quarantine import append_lines
 from tillwright.sources.inference import find_schema
-from tillwright.sources.jsonl import malformed_lines, parse_records
+from tillwright.sources.jsonl import malformed_lines, parse_lines, parse_records
 from tillwright.sources.lines import read_lines
 from tillwright.sources.parquet import read_table
 from tillwright.storage import checkpoint
@@ -27,8 +27,8 @@ def validated_revenue(spark: SparkSession, input_path: str, output_path: str, st
     Repeats are dropped before validation, so an invalid first copy hides a valid later one. Only an `event` of
     exactly `purchase` counts. The totals replace `revenue/`, and rejected records are added to `quarantine/`.
     """
-    judged = intake.judge_lines(read_lines(spark, input_path), ["user_id", "event", "amount_value"])
-    with cached(judged):
+    parsed = parse_lines(read_lines(spark, input_path))
+    with cached(intake.judge_first_copies(parsed, ["event_id", "user_id", "event", "amount_value"])) as judged:
         counts = intake.count_outcomes(judged, strict)
         purchases = intake.valid_rows(judged).where(is_event("purchase"))
         revenue = purchases.groupBy("user_id").agg(F.sum("amount_value").alias("purchase_total"))

@@ -1,5 +1,6 @@
 WITH weeks AS (
-    SELECT user_id, spent, date_trunc('week', bangkok)::DATE AS monday, min(monday) OVER (PARTITION BY user_id) AS cohort
+    SELECT user_id, spent, date_trunc('week', bangkok)::DATE AS monday,
+        min(monday) OVER (PARTITION BY user_id) AS cohort
     FROM clean
 ), sizes AS (
     SELECT cohort, count(DISTINCT user_id) AS cohort_size FROM weeks GROUP BY cohort

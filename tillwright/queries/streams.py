@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillwright.events import EVENT_LOG_SCHEMA, FIELDS
 from tillwright.queries.data import shop_events, table_path
-from tillwright.sinks.quarantine import read_quarantine
 from tillwright.sources.parquet import read_table
 from tillwright.storage import scratch_folder
 from tillwright.streaming import loads, monitors, users
@@ -50,9 +49,9 @@ def stream_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_route_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines stored under each date and outcome, over the table and the quarantine."""
     output = _over_lines(spark, data_dir, loads.route_stream)
-    valid = read_table(spark, f"{output}/events", "event_id string, date string").selectExpr("date", "'valid' AS outcome")
-    others = read_quarantine(spark, f"{output}/quarantine", ["date", "outcome"]).select("date", "outcome")
-    return valid.union(others).groupBy("date", "outcome").agg(F.count("*").alias("line_count"))
+    valid = read_table(spark, f"{output}/events", "event_id string, date string").select("date", F.lit("valid"))
+    others = read_table(spark, f"{output}/quarantine.parquet", "date string, outcome string")
+    return others.union(valid).groupBy("date", "outcome").agg(F.count("*").alias("line_count"))
 
 
 def stream_user_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,17 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Added when the whole application runs on one machine.
+LOCAL_DEFAULTS = {
+    # Split even files of a few megabytes between the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # On a local disk, the default manager starts several processes for each file of a stream's progress.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 # Only take effect when the session starts.
@@ -27,6 +38,9 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and stream batches run the same plans again, which should not have to be compiled and warmed up again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,8 +55,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Fill in `SQL_DEFAULTS` on an existing session, leaving every explicit setting alone."""
     defaults = dict(SQL_DEFAULTS)
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        defaults["spark.sql.files.openCostInBytes"] = "512k"
+        defaults |= LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.text import named
 
+# Line breaks inside fields make CSV hard to split, so a large export is better off as many modest files.
+RECORDS_PER_FILE = 200_000
+
 
 def write_csv(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Replace `path` with UTF-8 files that each have a header and the named columns, in that order.
@@ -16,7 +19,8 @@ def write_csv(rows: DataFrame, path: str, columns: Sequence[str]) -> None:
     """
     present = set(rows.columns)
     text = (named(name).cast("string") if name in present else F.lit(None) for name in columns)
-    rows.select(*(F.coalesce(value, F.lit("")).alias(name) for name, value in zip(columns, text))).write.csv(
+    fields = rows.select(*(F.coalesce(value, F.lit("")).alias(name) for name, value in zip(columns, text)))
+    fields.write.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
         mode="overwrite",
         header=True,

@@ -1,5 +1,6 @@
 """Writing Parquet tables, whole or by partition."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -15,6 +16,16 @@ def partitioned_writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
     return rows.hint("rebalance", *by).write.partitionBy(*by) if by else rows.write
 
 
+def appending_writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+    """A `partitioned_writer` that adds files.
+
+    Hadoop's committer stages every job in the same folder, and would also publish what a killed job left there.
+    An attempt number of its own gives this job a folder of its own.
+    """
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    return partitioned_writer(rows, by).mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def replace_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Replace the whole table."""
     partitioned_writer(rows, by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
@@ -26,7 +37,8 @@ def replace_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:
 
 
 def append_rows(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    partitioned_writer(rows, by).parquet(path, mode="append")
+    """Add rows to the table without touching its files."""
+    appending_writer(rows, by).parquet(path)
 
 
 def replace_with_no_rows(like: DataFrame, path: str, by: str, values: Iterable[str]) -> None:

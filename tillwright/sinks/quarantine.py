@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.sinks.parquet import partitioned_writer
+from tillwright.sinks.parquet import appending_writer, partitioned_writer
 from tillwright.sources.literal import literal_table
 from tillwright.storage import child_names
 
@@ -18,7 +18,7 @@ def as_line(*columns: str) -> Column:
 
 def append_lines(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Add the `line` of each row to the quarantine, under folders named by the `by` columns."""
-    partitioned_writer(rows.select("line", *by), by).mode("append").text(path)
+    appending_writer(rows.select("line", *by), by).text(path)
 
 
 def replace_lines(rows: DataFrame, path: str, by: Sequence[str] = (), whole: bool = False) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.dedupe import keep_first
+from tillwright.operators.joins import lookup
 from tillwright.sinks.parquet import replace_table
 from tillwright.sources.parquet import read_folders
 from tillwright.storage import exists, folder_numbers, mark
@@ -53,6 +54,11 @@ class KeyedTable:
         """The current rows. A filter on key columns reaches the Parquet scan."""
         return self._latest(self._history(spark, self._live_versions(spark))).drop("withdrawn")
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in `wanted`. If those are few, the other stored rows are never shuffled."""
+        history = self._history(wanted.sparkSession, self._live_versions(wanted.sparkSession))
+        return self._latest(lookup(history, wanted.select(*self.keys), self.keys, "semi")).drop("withdrawn")
+
     def apply(self, version: int, changes: DataFrame) -> None:
         """Insert or replace the rows of `changes`, and remove those whose optional `withdrawn` column is true.
 

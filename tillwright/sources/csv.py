@@ -13,7 +13,7 @@ from tillwright.sources.inference import MAX_COLUMNS
 from tillwright.sources.lines import TEXT_OPTIONS, is_archive, line_order, located
 
 # A file up to this size is split into records by one task, without a shuffle. Larger ones are read in blocks.
-WHOLE_FILE_BYTES = 64 * 2**20
+WHOLE_FILE_BYTES = 32 * 2**20
 
 
 def _names_in(header: Column) -> Column:

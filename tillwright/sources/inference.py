@@ -39,12 +39,12 @@ class FoundSchema:
 
 
 def _typed_keys(lines: DataFrame) -> DataFrame:
-    """One row per top-level key of each line that is not blank; one with a null `field` if it has no keys."""
-    types, found = F.col("_types"), F.col("found")
+    """The `field` and `variant_type` of each top-level key. A line without keys gives one row of nulls."""
+    values = F.col("_values")
     return (
-        with_column_once(non_blank(lines), "_types", json_text.key_types(F.col("line")))
-        .select(*lines.columns, types.isNull().alias(MALFORMED), F.explode_outer(types).alias("field", "found"))
-        .withColumn("json_type", F.when(found == "integer", "number").otherwise(found))
+        with_column_once(non_blank(lines), "_values", json_text.typed_values(F.col("line")))
+        .select(*lines.columns, values.isNull().alias(MALFORMED), F.explode_outer(values).alias("field", "value"))
+        .withColumn("variant_type", F.schema_of_variant("value"))
     )
 
 
@@ -59,12 +59,15 @@ def _describe_keys(lines: DataFrame) -> DataFrame:
     )
     return (
         _typed_keys(lines)
+        .groupBy(MALFORMED, "field", "variant_type")
+        .count()
+        .withColumn("json_type", json_text.json_type(F.col("variant_type")))
         .groupBy(MALFORMED, "field")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(json_type == "null").alias("nulls"),
+            F.sum("count").alias("records"),
+            F.sum(F.when(json_type == "null", F.col("count")).otherwise(0)).alias("nulls"),
             F.concat_ws(",", *seen).alias("json_types"),
-            F.bool_or(F.col("found") == "number").alias("needs_double"),
+            F.bool_or((json_type == "number") & (F.col("variant_type") != "BIGINT")).alias("needs_double"),
         )
         .select(MALFORMED, "field", "records", "nulls", "json_types", column_type.alias("column_type"))
     )
@@ -113,7 +116,7 @@ def describe_drift(lines: DataFrame) -> DataFrame:
     pairs = checkpoint(
         _typed_keys(lines)
         .where(~F.col(MALFORMED))
-        .groupBy("field", "json_type", "file_name")
+        .groupBy("field", json_text.json_type(F.col("variant_type")).alias("json_type"), "file_name")
         .agg(F.count("*").alias("records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
         .groupBy("field", "json_type")
         .agg(

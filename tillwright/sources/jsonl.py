@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import lru_cache, reduce
+from functools import cache, lru_cache, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +11,11 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillwright.events import FIELDS, REQUIRED_FIELDS
 from tillwright.functions import json_text
-from tillwright.operators.projection import with_column_once
+from tillwright.operators.projection import Steps, with_column_once, with_steps
 
 MALFORMED = "_malformed"
 
-# A struct of the keys that were asked for beyond the event fields.
+# The keys beyond the event fields: a struct of those that were asked for, or a map of all of them.
 EXTRA = "_extra"
 
 # The record's `json_text.outline`, on the few records whose text leaves a doubt. Elsewhere it is null, and a record
@@ -51,38 +51,53 @@ def absent_keys(keys: Sequence[str] = REQUIRED_FIELDS) -> Column:
     return F.concat_ws(",", *(F.when(is_absent(key), key) for key in keys))
 
 
-def extra_values() -> Column:
-    """A map from every key of the record's `line` beyond the event fields to its value as text."""
-    return F.map_filter(json_text.all_values(F.col("line")), lambda key, _: ~key.isin(*FIELDS))
-
-
 def _struct_type(names: Iterable[str], types: Iterable[DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
 
 
-@lru_cache(maxsize=32)
-def _parse_steps(extra: tuple[tuple[str, DataType], ...]) -> tuple[Column, list[dict[str, Column]]]:
-    types = dict.fromkeys(FIELDS, StringType()) | dict(extra)
-    # Keys may differ only in case, which Spark's field lookup ignores, so the fields go by their positions.
-    positional = _struct_type((f"_{place}" for place in count()), types.values())
+def _field_steps(extra: Column | None = None, extra_doubts: Iterable[Column] = ()) -> Steps:
+    """The projections that unpack `_record`, a struct whose first fields, `_0` onwards, are the event fields."""
     record = F.col("_record")
-    values = {key: record[field.name] for key, field in zip(types, positional)}
+    values = {key: record[f"_{place}"] for place, key in enumerate(FIELDS)}
     doubts = [
         *(values[key].isNull() for key in REQUIRED_FIELDS),
         F.substring(values["event"], 1, 1).isin(*_STARTS_OF_NON_STRINGS),
         values["amount"].isin("true", *_NON_FINITE),
         F.octet_length(values["ts"]) == len("YYYYMMDD"),
-        *(values[key] == "true" for key, data_type in extra if data_type == StringType()),
+        *extra_doubts,
     ]
-    columns = {MALFORMED: record.isNull()} | {key: values[key] for key in FIELDS}
+    outline = F.when(record.isNotNull() & reduce(operator.or_, doubts), json_text.outline(F.col("line")))
     is_non_finite = F.col(OUTLINE)["amount"].isin(*_NON_FINITE)
-    columns["amount"] = F.when(is_non_finite, F.btrim(values["amount"], F.lit('"'))).otherwise(values["amount"])
-    if extra:
-        columns[EXTRA] = F.struct(*(values[key].alias(key) for key, _ in extra))
-    return json_text.parse_line(F.col("line"), _struct_type(types, types.values())), [
-        {"_record": json_text.object_of(F.col("_parsed")).cast(positional)},
-        {OUTLINE: F.when(record.isNotNull() & reduce(operator.or_, doubts), json_text.outline(F.col("line")))},
-        columns,
+    amount = F.when(is_non_finite, F.btrim(values["amount"], F.lit('"'))).otherwise(values["amount"])
+    return [
+        {OUTLINE: outline} if extra is None else {OUTLINE: outline, EXTRA: extra},
+        {MALFORMED: record.isNull()} | values | {"amount": amount},
+    ]
+
+
+@lru_cache(maxsize=32)
+def _reading_of_keys(extra: tuple[tuple[str, DataType], ...]) -> tuple[Column, Steps]:
+    types = dict.fromkeys(FIELDS, StringType()) | dict(extra)
+    # Keys may differ only in case, which Spark's field lookup ignores, so the fields go by their positions.
+    positional = _struct_type((f"_{place}" for place in count()), types.values())
+    values = {key: F.col("_record")[f"_{place}"] for place, (key, _) in enumerate(extra, len(FIELDS))}
+    packed = F.struct(*(value.alias(key) for key, value in values.items())) if extra else None
+    doubts = (value == "true" for key, value in values.items() if types[key] == StringType())
+    steps = [{"_record": json_text.object_of(F.col("_parsed")).cast(positional)}, *_field_steps(packed, doubts)]
+    return json_text.parse_line(F.col("line"), _struct_type(types, types.values())), steps
+
+
+@cache
+def _reading_of_all_keys() -> tuple[Column, Steps]:
+    entries = F.col("_parsed")
+    # Searching from the end lets the last of repeated keys win, as it does when they are read into a struct.
+    fields = (F.get("_values", (F.array_position("_keys", key) - 1).cast("int")) for key in FIELDS)
+    record = F.struct(*(field.alias(f"_{place}") for place, field in enumerate(fields)))
+    return json_text.parse_line(F.col("line"), json_text.ALL_KEYS), [
+        {"_parsed": json_text.object_of(entries)},
+        {"_keys": F.reverse(F.map_keys(entries)), "_values": F.reverse(F.map_values(entries))},
+        {"_record": F.when(entries.isNotNull(), record)},
+        *_field_steps(F.map_filter(entries, lambda key, _: ~key.isin(*FIELDS))),
     ]
 
 
@@ -90,17 +105,23 @@ def non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(json_text.stripped_line(F.col("line")) != "")
 
 
+def _parse(lines: DataFrame, parsed: Column, steps: Steps) -> DataFrame:
+    rows = with_steps(with_column_once(non_blank(lines), "_parsed", parsed), steps)
+    return rows.drop("_parsed", "_keys", "_values", "_record")
+
+
 def parse_lines(lines: DataFrame, extra: Mapping[str, DataType] | None = None) -> DataFrame:
-    """Add the event fields, `MALFORMED`, `OUTLINE` and any `EXTRA` keys to the lines that are not blank.
+    """Add the event fields, `MALFORMED`, `OUTLINE` and any typed `EXTRA` keys to the lines that are not blank.
 
     An event field is null if it is absent or JSON null, and its JSON text if it is not a string. Each line is
     parsed once; only the doubtful ones are read a second time for their outline.
     """
-    parsed, steps = _parse_steps(tuple(item for item in (extra or {}).items() if item[0] not in FIELDS))
-    parsed_lines = with_column_once(non_blank(lines), "_parsed", parsed)
-    for step in steps:
-        parsed_lines = parsed_lines.withColumns(step)
-    return parsed_lines.drop("_parsed", "_record")
+    return _parse(lines, *_reading_of_keys(tuple(item for item in (extra or {}).items() if item[0] not in FIELDS)))
+
+
+def parse_whole_lines(lines: DataFrame) -> DataFrame:
+    """Like `parse_lines`, with `EXTRA` as a map from every other key of the record to its value as text."""
+    return _parse(lines, *_reading_of_all_keys())
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -142,9 +163,13 @@ def unpack_extra(records: DataFrame) -> DataFrame:
 
 
 def records_with_keys(lines: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
-    """The records with their event fields and `keys`, all as text. A key that no record has is a null column."""
+    """The records with their event fields and `keys`, all as text. A key that no record has is a null column.
+
+    A key such as `TS` takes the place of the event field that Spark would confuse it with.
+    """
     records = parse_records(lines, dict.fromkeys(keys, StringType()), strict)
-    return unpack_extra(records.drop(*lines.columns))
+    outranked = {key.lower() for key in keys} & set(FIELDS) - set(keys)
+    return unpack_extra(records.drop(*lines.columns, *outranked))
 
 
 def read_jsonl_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:

@@ -36,7 +36,7 @@ def line_order() -> Column:
 
 
 def _spread_if_small(lines: DataFrame, size: int) -> DataFrame:
-    """Deal a small archive out to several tasks. It has few row groups, and parsing costs far more than this shuffle."""
+    """Deal a small archive out to several tasks. It has few row groups, and parsing costs more than this shuffle."""
     tasks = min(lines.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return lines.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else lines
 

@@ -1,20 +1,21 @@
 """Continuous loads.
 
-Every output folder ends in `batch=N`. A batch replaces its own folders and no others, so a late row joins its hour
-without displacing earlier rows, and a batch that is run again leaves no doubles.
+A batch never touches the files of another, so a late row joins its day or hour without displacing earlier rows.
+Most outputs give each batch folders of its own, `batch=N`, which it replaces if it is run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
-from tillwright.functions.timestamps import written_date
 from tillwright.operators.event_time import date_and_hour, local_hour_no
-from tillwright.operators.validation import is_valid, with_error_code
+from tillwright.operators.validation import is_valid
 from tillwright.plans import intake
-from tillwright.sinks.parquet import replace_partitions, replace_table
+from tillwright.sinks.parquet import append_rows, replace_partitions, replace_table
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.jsonl import MALFORMED, parse_lines
+from tillwright.sources.jsonl import MALFORMED, parse_whole_lines
+from tillwright.sources.parquet import read_table
+from tillwright.storage import exists, mark
 from tillwright.streaming.feeds import event_stream, line_stream
 from tillwright.streaming.first_arrivals import for_first_arrivals
 from tillwright.streaming.runner import for_each_batch, run_streams
@@ -33,29 +34,35 @@ def dedupe_stream(
     run_streams({"firsts": for_first_arrivals(event_stream(spark, input_path), store)}, state_path, every_seconds)
 
 
+def _not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
+    """The rows that an earlier attempt at their batch did not get into the hourly table."""
+    dates = [row.date for row in rows.select("date").distinct().collect()]
+    stored = read_table(rows.sparkSession, table, STREAMED_HOURLY_SCHEMA).where(F.col("date").isin(dates))
+    return rows.join(stored, "event_id", "anti")
+
+
 def hourly_load_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:
     """Load arriving JSON-lines files by business date and hour, storing each valid event exactly once.
 
-    The table is `events/`. Rejected first copies and malformed lines go to `quarantine/`.
+    The table is `events/`. Its ids are unique, so it needs no folders per batch: a batch that was begun before adds
+    only what is missing. Rejected first copies and malformed lines go to `quarantine/`.
     """
+    table = f"{output_path}/events"
 
     def store(firsts: DataFrame, batch: int) -> None:
-        judged = with_error_code(firsts).select(
-            *intake.loaded_columns(),
-            F.col("instant").alias("event_time"),
-            *date_and_hour(local_hour_no(), prefix=""),
-            F.lit(batch).alias("batch"),
-            "error_code",
-            intake.line_unless_valid(),
-        )
-        folders = ["date", "hour", "batch"]
-        with cached(judged):
-            replace_partitions(intake.valid_rows(judged), f"{output_path}/events", folders)
+        session, begun = firsts.sparkSession, f"{state_path}/begun/{batch}"
+        times = [F.col("instant").alias("event_time"), *date_and_hour(local_hour_no(), prefix="")]
+        with cached(intake.judge_all(firsts, [*intake.loaded_columns(), *times])) as judged:
             replace_lines(judged.where(~is_valid()), f"{output_path}/quarantine/batch={batch}")
+            rows = intake.valid_rows(judged)
+            if exists(session, begun):
+                rows = _not_yet_stored(rows, table)
+            mark(session, begun)
+            append_rows(rows, table, ["date", "hour"])
 
-    writer = for_first_arrivals(parse_lines(line_stream(spark, input_path)), store, exempt=MALFORMED)
+    writer = for_first_arrivals(parse_whole_lines(line_stream(spark, input_path)), store, exempt=MALFORMED)
     run_streams({"hourly_load": writer}, state_path, every_seconds)
 
 
@@ -64,17 +71,18 @@ def route_stream(
 ) -> None:
     """Validate arriving JSON lines, repeats included, and file each under its written date.
 
-    Valid records go to `events/`. Other lines go as they came to `quarantine/`, under their date and `outcome`.
+    Valid records go to `events/`. Other lines go as they came, with their `outcome`, to `quarantine.parquet/`: an
+    archive of lines that the quarantine jobs can read.
     """
 
     def route(lines: DataFrame, batch: int) -> None:
-        columns = [*intake.loaded_columns(), written_date(F.col("ts")).alias("date"), F.lit(batch).alias("batch")]
-        with cached(intake.judge_lines(lines, columns, dedupe=False)) as judged:
-            others = judged.where(~is_valid()).withColumnRenamed("error_code", "outcome")
+        columns, folders = [*intake.dated_columns(), "file_name", F.lit(batch).alias("batch")], ["date", "batch"]
+        with cached(intake.judge_all(parse_whole_lines(lines), columns)) as judged:
+            others = judged.where(~is_valid()).selectExpr("file_name", "line", "error_code AS outcome", *folders)
             concurrently(
                 lines.sparkSession,
-                lambda: replace_partitions(intake.valid_rows(judged), f"{output_path}/events", ["date", "batch"]),
-                lambda: replace_lines(others, f"{output_path}/quarantine", ["date", "outcome", "batch"]),
+                lambda: replace_partitions(intake.valid_rows(judged), f"{output_path}/events", folders),
+                lambda: replace_partitions(others, f"{output_path}/quarantine.parquet", folders),
             )
 
     run_streams({"routes": for_each_batch(line_stream(spark, input_path), route)}, state_path, every_seconds)

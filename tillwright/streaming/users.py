@@ -45,6 +45,14 @@ def unmatched_refunds(output_path: str) -> KeyedTable:
     return KeyedTable(f"{output_path}/refunds", schema, ["event_id"])
 
 
+def _summed_by_user(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(
+        F.sum("purchases").alias("purchases"),
+        F.sum("purchase_total").alias("purchase_total"),
+        F.max("last_seq").alias("last_seq"),
+    )
+
+
 def user_revenue_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:
@@ -52,20 +60,10 @@ def user_revenue_stream(
     table = user_revenue(output_path)
 
     def add(firsts: DataFrame, batch: int) -> None:
-        new = with_error_code(firsts.where(is_event("purchase"))).where(is_valid()).selectExpr(
-            "user_id", "1L AS purchases", "amount_value AS purchase_total", "seq AS last_seq", "true AS changed"
-        )
-        users = (
-            new.unionByName(table.read(firsts.sparkSession), allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.sum("purchases").alias("purchases"),
-                F.sum("purchase_total").alias("purchase_total"),
-                F.max("last_seq").alias("last_seq"),
-                F.bool_or("changed").alias("changed"),
-            )
-        )
-        table.apply(batch, users.where("changed").drop("changed"))
+        counted = with_error_code(firsts.where(is_event("purchase"))).where(is_valid())
+        rows = counted.selectExpr("user_id", "1 AS purchases", "amount_value AS purchase_total", "seq AS last_seq")
+        with cached(_summed_by_user(rows)) as new:
+            table.apply(batch, _summed_by_user(table.read_keys(new).unionByName(new)))
 
     writer = for_first_arrivals(event_stream(spark, input_path), add, done=table.has_version)
     run_streams({"revenue": writer}, state_path, every_seconds)
@@ -122,15 +120,28 @@ def _with_covered(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
     That week overlaps two numbered weeks, so it is enough to know the earliest purchase of the refund's own week
     and the latest of the week before.
     """
+    time = F.col("event_time")
+    weekly = refunds.withColumn("week", period_no(time, WEEK))
     bounds = (
-        purchases.selectExpr("user_id", "stack(2, week, earliest, NULL, week + 1, NULL, latest) AS (week, own, prior)")
+        lookup(purchases, refunds.select("user_id").distinct(), ["user_id"], "semi")
+        .selectExpr("user_id", "stack(2, week, earliest, NULL, week + 1, NULL, latest) AS (week, own, prior)")
         .groupBy("user_id", "week")
         .agg(F.min("own").alias("own"), F.max("prior").alias("prior"))
     )
+    covered = ((F.col("own") <= time) | (micros_between(F.col("prior"), time) <= micros(WEEK))).eqNullSafe(True)
+    return lookup(weekly, bounds, ["user_id", "week"]).select(*refunds.columns, covered.alias("covered"))
+
+
+def _purchase_weeks(payments: DataFrame) -> DataFrame:
     time = F.col("event_time")
-    covered = (F.col("own") <= time) | (micros_between(F.col("prior"), time) <= micros(WEEK))
-    weekly = refunds.withColumn("week", period_no(time, WEEK))
-    return lookup(weekly, bounds, ["user_id", "week"]).select(*refunds.columns, covered.eqNullSafe(True).alias("covered"))
+    weeks = payments.where(of_kind("purchase")).groupBy("user_id", period_no(time, WEEK).alias("week"))
+    return weeks.agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+
+
+def _list_changes(new: DataFrame, listed: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The new refunds that no purchase covers and, as withdrawn, the listed ones that a purchase now does."""
+    refunds = new.withColumn("withdrawn", F.lit(False)).unionByName(listed.withColumn("withdrawn", F.lit(True)))
+    return _with_covered(refunds, purchases).where("withdrawn = covered").drop("covered")
 
 
 def unmatched_refunds_stream(
@@ -140,20 +151,12 @@ def unmatched_refunds_stream(
     table, purchases_path = unmatched_refunds(output_path), f"{state_path}/purchases"
 
     def update(firsts: DataFrame, batch: int) -> None:
-        session = firsts.sparkSession
-        payments = usable_events(firsts).where(~of_kind("view")).selectExpr(
-            "event_id", "user_id", "amount_value AS amount", "instant AS event_time", "kind"
-        )
-        with cached(payments):
-            weeks = payments.where(of_kind("purchase")).groupBy("user_id", period_no(F.col("event_time"), WEEK).alias("week"))
-            replace_table(
-                weeks.agg(F.min("event_time").alias("earliest"), F.max("event_time").alias("latest")),
-                f"{purchases_path}/batch={batch}",
-            )
-            new = payments.where(of_kind("refund")).drop("kind").withColumn("listed", F.lit(False))
-            refunds = new.unionByName(table.read(session).withColumn("listed", F.lit(True)))
-            judged = _with_covered(refunds, read_table(session, purchases_path, _PURCHASES_SCHEMA))
-            table.apply(batch, judged.where("listed = covered").withColumnRenamed("covered", "withdrawn").drop("listed"))
+        columns = ("event_id", "user_id", "amount_value AS amount", "instant AS event_time", "kind")
+        with cached(usable_events(firsts).where(~of_kind("view")).selectExpr(*columns)) as payments:
+            replace_table(_purchase_weeks(payments), f"{purchases_path}/batch={batch}")
+            purchases = read_table(firsts.sparkSession, purchases_path, _PURCHASES_SCHEMA)
+            refunds = payments.where(of_kind("refund")).drop("kind")
+            table.apply(batch, _list_changes(refunds, table.read(firsts.sparkSession), purchases))
 
     writer = for_first_arrivals(event_stream(spark, input_path), update, done=table.has_version)
     run_streams({"refunds": writer}, state_path, every_seconds)
