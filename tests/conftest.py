@@ -77,6 +77,6 @@ def empty_data(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["small_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

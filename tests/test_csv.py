@@ -36,13 +36,15 @@ def test_daily_load(spark, data_dir):
     assert_same_rows(jobs.csv_daily_load(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 5_000, 10**9], ids=["in blocks", "mixed", "whole"])
-def test_files_read_the_same_whole_and_in_blocks(spark, settings, odd_data, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("whole_file_bytes", [0, 5_000, 10**9], ids=["by lines", "mixed", "whole"])
+def test_files_read_the_same_whole_and_by_lines(spark, settings, odd_data, tmp_path, whole_file_bytes):
     settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     for file in plain.table(odd_data, "csv_files"):
         (tmp_path / f"{file['file_id']:03}").write_bytes(file["csv_text"].encode())
     records = rows_of(read_csv(spark, str(tmp_path), COLUMNS, whole_file_bytes))
     assert_same_rows([(int(path[-3:]), *rest) for path, *rest in records], expected_records(odd_data))
+    archived = read_csv(spark, f"{odd_data}/csv_files.parquet", COLUMNS, whole_file_bytes)
+    assert_same_rows(archived, expected_records(odd_data))
 
 
 def test_columns_default_to_all_headers(spark, tmp_path):

@@ -19,11 +19,10 @@ from tests.made_up import (
     stored_lines,
     write_lines,
 )
-from tillwright.operators.profiling import inspect_lines
 from tillwright.operators.validation import with_error_code
 from tillwright.sinks.jsonl import append_delivery, write_jsonl
 from tillwright.sources import inference
-from tillwright.sources.jsonl import MalformedInputError, parse_lines, parse_records, read_jsonl_table
+from tillwright.sources.jsonl import MalformedInputError, inspect_lines, parse_lines, parse_records, read_jsonl_table
 from tillwright.sources.lines import read_lines
 
 

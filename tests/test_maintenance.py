@@ -93,20 +93,39 @@ def test_upsert_recovers_a_date_that_a_stop_left_empty(spark, store, corrections
     assert_same_rows(deliveries.stored_events(spark, store).select("event_id", "date", "state"), CORRECTED)
 
 
+def test_deliveries_cannot_come_out_of_order(spark, store, corrections):
+    deliveries.merge_new_events(spark, corrections, store, "later", 2)
+    with pytest.raises(ValueError, match="above 2"):
+        deliveries.upsert_corrections(spark, corrections, store, "later", 1)
+    with pytest.raises(FileExistsError):
+        deliveries.start_store(spark, corrections, store, "again")
+
+
 def test_totals_follow_corrections_through_a_stop_and_a_rerun(spark, store, corrections, tmp_path, monkeypatch):
-    deliveries.start_user_totals(spark, store)
+    deliveries.refresh_user_totals(spark, store)
+    deliveries.upsert_corrections(spark, corrections, store, "later", 1)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr("tillwright.sinks.upsert.mark", stop)
-        deliveries.refresh_user_totals(spark, corrections, store, "later", 1)
+        deliveries.refresh_user_totals(spark, store)
     assert_same_rows(deliveries.user_totals(store).read(spark), [("u1", 3, 30.0), ("u3", 1, 10.0)])
 
     for _ in range(2):
-        deliveries.refresh_user_totals(spark, corrections, store, "later", 1)
-        assert_same_rows(deliveries.user_totals(store).read(spark), [("u1", 5, 65.0)])
+        deliveries.upsert_corrections(spark, corrections, store, "later", 1)
+        assert_same_rows(deliveries.refresh_user_totals(spark, store)["totals"], [("u1", 5, 65.0)])
 
     second = write_log(tmp_path / "second.parquet", [event("e3", user_id="u3"), event("e5", event="view", amount="0")])
-    deliveries.refresh_user_totals(spark, second, store, "later", 2)
-    assert_same_rows(deliveries.user_totals(store).read(spark), [("u1", 3, 30.0), ("u3", 1, 10.0)])
+    deliveries.upsert_corrections(spark, second, store, "later", 2)
+    deliveries.merge_new_events(spark, write_log(tmp_path / "third.parquet", [event("e6", user_id="u6")]), store, "", 3)
+    expected = [("u1", 3, 30.0), ("u3", 1, 10.0), ("u6", 1, 10.0)]
+    assert_same_rows(deliveries.refresh_user_totals(spark, store)["totals"], expected)
+
+
+def test_taking_back_an_absurd_amount_leaves_the_rest_of_the_total(spark, store, tmp_path):
+    for delivery, amount in enumerate(["1e30", "1.5"], 1):
+        correction = write_log(tmp_path / f"{delivery}.parquet", [event("e1", amount=amount)])
+        deliveries.upsert_corrections(spark, correction, store, "later", delivery)
+        totals = deliveries.refresh_user_totals(spark, store)["totals"]
+    assert_same_rows(totals, [("u1", 3, 21.5), ("u3", 1, 10.0)])
 
 
 def test_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):

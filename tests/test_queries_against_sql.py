@@ -1,11 +1,12 @@
 """Every query that has a restatement in SQL returns the same columns and rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from pkgutil import iter_modules
 
 import pytest
 
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 from tillwright import queries
 from tillwright.queries.restated import restated_queries
 
@@ -13,12 +14,23 @@ MODULES = [import_module(module.name) for module in iter_modules(queries.__path_
 RESTATED = restated_queries()
 
 
-@pytest.mark.parametrize("name", RESTATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    columns, expected = run_sql(RESTATED[name], data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The columns and rows of the chosen queries. They run side by side, since each leaves most cores idle."""
+
+    def run(name: str) -> tuple[list[str], list[tuple]]:
+        (query,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
+        result = query(spark, data_dir)
+        return result.columns, rows_of(result)
 
-    result = query(spark, data_dir)
+    chosen = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(chosen, reverse=True)}
 
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+
+@pytest.mark.parametrize("name", RESTATED)
+def test_query_matches_its_sql(results, data_dir, name):
+    columns, rows = results[name].result()
+    expected_columns, expected_rows = run_sql(RESTATED[name], data_dir)
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

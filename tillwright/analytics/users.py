@@ -57,12 +57,12 @@ def funnel(events: DataFrame, buy_within: timedelta = DAY, refund_within: timede
     bought = first_after(viewed, events.where(of_kind("purchase")), "user_id", buy_within)
     refunded = first_after(bought, events.where(of_kind("refund")), "user_id", refund_within)
     steps = {"viewers": viewed, "buyers": bought, "refunders": refunded}
-    first, second, third = (users.select("event_date", F.lit(name).alias("step")) for name, users in steps.items())
+    first, second, third = (users.withColumnRenamed("instant", name) for name, users in steps.items())
     return dates_as_text(
-        first.union(second)
-        .union(third)
+        first.unionByName(second, allowMissingColumns=True)
+        .unionByName(third, allowMissingColumns=True)
         .groupBy("event_date")
-        .agg(*(F.count_if(F.col("step") == name).alias(name) for name in steps))
+        .agg(*(F.count(name).alias(name) for name in steps))
         .withColumn("conversion", F.col("buyers") / F.col("viewers"))
     )
 

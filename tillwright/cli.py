@@ -13,7 +13,8 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from tillwright.plans import Report, batches, deliveries, exports, gates, hourly, learning, loads, quarantine, reports
+from tillwright.jobs import Report, figures
+from tillwright.plans import batches, deliveries, exports, gates, hourly, learning, loads, quarantine, reports
 from tillwright.session import start_session
 from tillwright.sinks.parquet import replace_table
 from tillwright.streaming import loads as streaming_loads
@@ -45,7 +46,6 @@ JOBS: tuple[Callable, ...] = (
     deliveries.start_store,
     deliveries.merge_new_events,
     deliveries.upsert_corrections,
-    deliveries.start_user_totals,
     deliveries.refresh_user_totals,
     quarantine.compact_quarantine,
     quarantine.replay_quarantine,
@@ -112,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _present(report: Report, tables_path: str | None) -> None:
     tables = {name: value for name, value in report.items() if isinstance(value, DataFrame)}
-    print(json.dumps({name: value for name, value in report.items() if name not in tables}, ensure_ascii=False))
+    print(json.dumps(figures(report), ensure_ascii=False))
     for name, table in tables.items():
         if tables_path:
             replace_table(table, f"{tables_path}/{name}")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.amounts import total
 from tillwright.functions.text import named
+from tillwright.literals import literal_table
 from tillwright.operators.dedupe import keep_first
 from tillwright.operators.event_time import minute_fields, wall_minute_no
 from tillwright.operators.filters import is_kind
 from tillwright.operators.values import value_at, with_clock, with_outline
-from tillwright.sources.literal import literal_table
 
 
 def group_totals(

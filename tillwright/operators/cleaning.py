@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.functions.records import is_absent, unquoted_json
 from tillwright.functions.text import kind_of, named, normalized
 from tillwright.operators.filters import is_kind
 from tillwright.operators.values import lenient_time, number_at, with_outline, with_values
-from tillwright.sources.jsonl import is_absent, unquoted_json
 
 
 def _filled(column: str, number: Column, default: float) -> Column:

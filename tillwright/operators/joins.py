@@ -31,8 +31,9 @@ def first_after(anchors: DataFrame, events: DataFrame, key: str, within: timedel
     labels = [name for name in anchors.columns if name != "instant"]
     period = period_no(F.col("instant"), within)
     reach = anchors.withColumn("period", F.explode(F.array(period, period + 1))).withColumnRenamed("instant", "since")
+    moments = events.select(key, "instant").distinct().withColumn("period", period)
     return (
-        lookup(events.select(key, "instant", period.alias("period")), reach, [key, "period"], "inner")
+        lookup(moments, reach, [key, "period"], "inner")
         .where(micros_between(F.col("since"), F.col("instant")).between(1, micros(within)))
         .groupBy(*labels)
         .agg(F.min("instant").alias("instant"))

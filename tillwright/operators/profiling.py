@@ -7,8 +7,6 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 from tillwright.events import FIELDS
 from tillwright.functions.text import named
 from tillwright.operators.cleaning import coerce_types
-from tillwright.operators.values import value_at
-from tillwright.sources.jsonl import EXTRA, MALFORMED, absent_keys, parse_whole_lines, require_well_formed
 
 
 def _nulls(field: StructField) -> Column:
@@ -58,22 +56,3 @@ def profile_coercion(events: DataFrame) -> DataFrame:
         for name in FIELDS
     ]
     return _one_row_each(both, summaries)
-
-
-def inspect_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Show how each line that is not blank is read: its fields, its `absent_keys` and its `extra_keys`.
-
-    All of these are null on a `malformed` line. With `strict`, such a line fails the call instead.
-    """
-    if strict:
-        require_well_formed(lines)
-    of_record = {
-        "amount": value_at("amount"),
-        "absent_keys": absent_keys(),
-        "extra_keys": F.array_join(F.sort_array(F.array_distinct(F.map_keys(EXTRA))), ","),
-    }
-    return (
-        parse_whole_lines(lines)
-        .withColumns({name: F.when(~F.col(MALFORMED), value) for name, value in of_record.items()})
-        .select("seq", F.col(MALFORMED).alias("malformed"), *FIELDS, "absent_keys", "extra_keys")
-    )

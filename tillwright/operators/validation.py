@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillwright.events import FIELDS, KINDS, REQUIRED_FIELDS
 from tillwright.functions.amounts import is_finite
+from tillwright.functions.records import MALFORMED, absent_keys, is_absent, unquoted_json
 from tillwright.functions.text import is_event_id, is_user_id
+from tillwright.literals import literal_table
 from tillwright.operators.ordered import top_per_group
 from tillwright.operators.projection import with_column_once
 from tillwright.operators.values import with_values
-from tillwright.sources.jsonl import MALFORMED, absent_keys, is_absent, unquoted_json
-from tillwright.sources.literal import literal_table
 from tillwright.storage import checkpoint
 
 ERROR_TYPE = "RecordValidationError"

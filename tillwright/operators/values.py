@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwright.functions import timestamps
 from tillwright.functions.amounts import number_in, total
+from tillwright.functions.records import OUTLINE, unquoted_json
 from tillwright.functions.text import kind_of, named
 from tillwright.operators.projection import Steps, with_steps
-from tillwright.sources.jsonl import OUTLINE, unquoted_json
 
 
 def with_outline(events: DataFrame) -> DataFrame:

@@ -1,8 +1 @@
-"""End-to-end batch jobs. Each takes a session and paths, and returns a report.
-
-A report maps names to counts, or to DataFrames where a result grows with the data.
-"""
-
-from typing import Any
-
-Report = dict[str, Any]
+"""End-to-end batch jobs. Each takes a session and paths, and returns a `jobs.Report`."""

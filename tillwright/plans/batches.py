@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tillwright.actions import cached, concurrently
 from tillwright.events import EVENT_LOG_SCHEMA
 from tillwright.functions.calendar import local_date
+from tillwright.jobs import Report, job
+from tillwright.literals import literal_table
 from tillwright.operators.dedupe import keep_first
 from tillwright.operators.validation import is_valid, with_error_code
-from tillwright.plans import Report
 from tillwright.sinks.parquet import append_rows, replace_partitions
-from tillwright.sources.literal import literal_table
 from tillwright.sources.parquet import read_event_log, read_table
 
 BATCH_SCHEMA = f"{EVENT_LOG_SCHEMA}, batch_date string"
@@ -105,6 +105,7 @@ class BatchLoad:
         )
 
 
+@job
 def resume_load(spark: SparkSession, input_path: str, output_path: str, days_per_pass: int = 31) -> Report:
     """Load the arrival days of an event log that are not finished yet, dropping ids that any earlier row had.
 

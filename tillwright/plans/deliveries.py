@@ -4,23 +4,28 @@ A store is a folder that holds:
 
 - `events/`: one row per event id, under its business date. Fields are stored as they came.
 - `quarantine/delivery=N/`: the rejects of each delivery.
-- `journal/delivery=N/`: what each delivery of corrections changed.
+- `journal/delivery=N/`: what each delivery changed.
 - `totals/`: each user's purchases.
 
-Deliveries are numbered from 1 and applied in that order, one at a time.
+Deliveries are numbered from 1 and applied in that order, one at a time. One that stopped is run again.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
 from tillwright.events import FIELDS
+from tillwright.functions.amounts import is_finite
+from tillwright.jobs import Report, job
 from tillwright.operators.changes import changed_fields, meaning
 from tillwright.operators.dedupe import clean_events, keep_first
 from tillwright.operators.event_time import event_date
+from tillwright.operators.joins import lookup
 from tillwright.operators.validation import is_valid, ledger_rules, with_error_code
 from tillwright.operators.values import count_of, of_kind, total_of, with_values
-from tillwright.plans import Report
 from tillwright.sinks.parquet import append_rows, replace_partitions, replace_table, replace_with_no_rows
 from tillwright.sinks.quarantine import as_line, replace_lines
 from tillwright.sinks.upsert import KeyedTable
@@ -32,9 +37,42 @@ STORED_SCHEMA = (
     "event_id string, user_id string, event string, amount string, ts string, "
     "source string, seq bigint, state string, date string"
 )
-_STORED = tuple(column.split()[0] for column in STORED_SCHEMA.split(", "))
+_STORED = (*FIELDS, "source", "seq", "state", "date")
 _CHANGE_SCHEMA = f"old struct<{STORED_SCHEMA}>, new struct<{STORED_SCHEMA}>"
-_STAGED, _APPLIED = "_STAGED", "_APPLIED"
+
+# Markers in a journal: its changes are complete; so is the new content of their dates; the table has it all.
+_RECORDED, _STAGED, _APPLIED = "_RECORDED", "_STAGED", "_APPLIED"
+
+# Taking back this many times more than what remains of a total would leave too few of its digits.
+_SWAMPING_FACTOR = 1e6
+
+
+@dataclass(frozen=True)
+class _Journal:
+    """What one delivery changes in a store, and how far it has got."""
+
+    spark: SparkSession
+    store_path: str
+    delivery: int
+
+    @property
+    def path(self) -> str:
+        return f"{self.store_path}/journal/delivery={self.delivery}"
+
+    def has(self, marker: str) -> bool:
+        return exists(self.spark, f"{self.path}/{marker}")
+
+    def mark(self, marker: str) -> None:
+        mark(self.spark, f"{self.path}/{marker}")
+
+    def changes(self) -> DataFrame:
+        return read_table(self.spark, f"{self.path}/changes", _CHANGE_SCHEMA)
+
+    def record(self, changes: DataFrame) -> None:
+        """Keep the first attempt's changes. A later attempt may find some of them made already."""
+        if not self.has(_RECORDED):
+            replace_table(changes, f"{self.path}/changes")
+            self.mark(_RECORDED)
 
 
 def stored_events(spark: SparkSession, store_path: str) -> DataFrame:
@@ -56,33 +94,74 @@ def _judge(delivery: DataFrame, source: str) -> DataFrame:
     return with_error_code(delivery, ledger_rules()).select(*_stored_columns(source, "inserted"), "error_code", line)
 
 
-def _quarantine(judged: DataFrame, store_path: str, delivery: int) -> None:
-    replace_lines(judged.where(~is_valid()), f"{store_path}/quarantine/delivery={delivery}")
+def _quarantine(judged: DataFrame, journal: _Journal) -> None:
+    replace_lines(judged.where(~is_valid()), f"{journal.store_path}/quarantine/delivery={journal.delivery}")
+
+
+def _dates_in(rows: DataFrame, *columns: str) -> set[str]:
+    return {row.date for row in rows.select(F.explode(F.array(*columns)).alias("date")).distinct().collect()} - {None}
+
+
+def _publish(journal: _Journal) -> None:
+    """Copy a staged delivery into the table. It reads nothing from the table, so it can be repeated at any point."""
+    table, staged = f"{journal.store_path}/events", read_table(journal.spark, f"{journal.path}/dates", STORED_SCHEMA)
+    _, left, filled = concurrently(
+        journal.spark,
+        lambda: replace_partitions(staged, table, ["date"]),
+        lambda: _dates_in(journal.changes(), "old.date"),
+        lambda: _dates_in(staged, "date"),
+    )
+    replace_with_no_rows(staged, table, "date", left - filled)
+    journal.mark(_APPLIED)
+
+
+def _applied_journals(spark: SparkSession, store_path: str) -> list[_Journal]:
+    """The deliveries that the table holds, after finishing any that a stop left half published."""
+    numbers = folder_numbers(spark, f"{store_path}/journal", "delivery")
+    journals = [_Journal(spark, store_path, delivery) for delivery in numbers]
+    for journal in journals:
+        if not journal.has(_APPLIED) and journal.has(_STAGED):
+            _publish(journal)
+    return [journal for journal in journals if journal.has(_APPLIED)]
 
 
-def start_store(spark: SparkSession, input_path: str, store_path: str, source: str) -> Report:
+def _open_journal(spark: SparkSession, store_path: str, delivery: int) -> _Journal:
+    applied = [journal.delivery for journal in _applied_journals(spark, store_path)]
+    if delivery not in applied and delivery <= max(applied, default=0):
+        raise ValueError(f"A new delivery needs a number above {max(applied, default=0)}, not {delivery}.")
+    return _Journal(spark, store_path, delivery)
+
+
+@job
+def start_store(spark: SparkSession, input_path: str, store_path: str, source: str) -> None:
     """Begin a store with the clean events of an event log, labelled with their `source`."""
+    if exists(spark, f"{store_path}/journal") or exists(spark, user_totals(store_path).path):
+        raise FileExistsError(f"The store {store_path} is already in use.")
     events = clean_events(read_event_log(spark, input_path))
     replace_table(events.select(*_stored_columns(source, "unchanged")), f"{store_path}/events", ["date"])
-    return {}
 
 
+@job
 def merge_new_events(spark: SparkSession, input_path: str, store_path: str, source: str, delivery: int) -> Report:
-    """Add the clean events of a delivery whose ids the store lacks, under whatever date. Stored rows never change.
+    """Add the clean events of a delivery whose ids the store lacks, under whatever date.
 
-    Running it again, also after a stop midway, adds only what is still missing.
+    Stored rows never change. Running it again, also after a stop midway, adds only what is still missing.
     """
+    journal = _open_journal(spark, store_path, delivery)
     known = stored_events(spark, store_path).selectExpr("event_id", "true AS known")
     outcome = F.when(~is_valid(), "rejected").when(F.col("known"), "already_present").otherwise("added")
     judged = _judge(keep_first(read_event_log(spark, input_path)), source)
     # Recomputing this after the append has begun would give another answer, so it is checkpointed, not cached.
     judged = checkpoint(judged.join(known, "event_id", "left").withColumn("outcome", outcome))
+    added = judged.where("outcome = 'added'").select(*_STORED)
     counts, *_ = concurrently(
         spark,
         judged.groupBy("outcome").count().collect,
-        lambda: append_rows(judged.where("outcome = 'added'").select(*_STORED), f"{store_path}/events", ["date"]),
-        lambda: _quarantine(judged, store_path, delivery),
+        lambda: journal.record(added.select(F.struct(*_STORED).alias("new"))),
+        lambda: _quarantine(judged, journal),
     )
+    append_rows(added, f"{store_path}/events", ["date"])
+    journal.mark(_APPLIED)
     return dict.fromkeys(("added", "already_present", "rejected"), 0) | dict(counts)
 
 
@@ -110,97 +189,71 @@ def _find_changes(stored: DataFrame, judged: DataFrame) -> DataFrame:
     )
 
 
-def _journal(store_path: str, delivery: int) -> str:
-    return f"{store_path}/journal/delivery={delivery}"
-
-
-def _changes(spark: SparkSession, journal: str) -> DataFrame:
-    return read_table(spark, f"{journal}/changes", _CHANGE_SCHEMA)
-
-
-def _dates_in(rows: DataFrame, *columns: str) -> set[str]:
-    return {row.date for row in rows.select(F.explode(F.array(*columns)).alias("date")).distinct().collect()} - {None}
-
-
-def _stage(spark: SparkSession, input_path: str, store_path: str, source: str, delivery: int) -> None:
+def _stage(delivery: DataFrame, source: str, journal: _Journal) -> None:
     """Write the changes, and the complete new content of the dates they affect, beside the table."""
-    journal, stored = _journal(store_path, delivery), stored_events(spark, store_path)
-    with cached(_judge(read_event_log(spark, input_path), source)) as judged:
+    stored = stored_events(journal.spark, journal.store_path)
+    with cached(_judge(delivery, source)) as judged:
         concurrently(
-            spark,
-            lambda: replace_table(_find_changes(stored, judged), f"{journal}/changes"),
-            lambda: _quarantine(judged, store_path, delivery),
+            journal.spark, lambda: journal.record(_find_changes(stored, judged)), lambda: _quarantine(judged, journal)
         )
-    changes = _changes(spark, journal)
+    changes = journal.changes()
     new_rows = changes.select("new.*")
     affected = stored.where(F.col("date").isin(*_dates_in(changes, "old.date", "new.date")))
-    replace_table(affected.join(new_rows, "event_id", "anti").unionByName(new_rows), f"{journal}/dates")
-    mark(spark, f"{journal}/{_STAGED}")
-
-
-def _publish(spark: SparkSession, store_path: str, delivery: int) -> None:
-    """Copy a staged delivery into the table. It reads nothing from the table, so it can be repeated at any point."""
-    journal, table = _journal(store_path, delivery), f"{store_path}/events"
-    staged = read_table(spark, f"{journal}/dates", STORED_SCHEMA)
-    _, left, filled = concurrently(
-        spark,
-        lambda: replace_partitions(staged, table, ["date"]),
-        lambda: _dates_in(_changes(spark, journal), "old.date"),
-        lambda: _dates_in(staged, "date"),
-    )
-    replace_with_no_rows(staged, table, "date", left - filled)
-    mark(spark, f"{journal}/{_APPLIED}")
-
-
-def _publish_staged(spark: SparkSession, store_path: str) -> None:
-    for delivery in folder_numbers(spark, f"{store_path}/journal", "delivery"):
-        journal = _journal(store_path, delivery)
-        if not exists(spark, f"{journal}/{_APPLIED}") and exists(spark, f"{journal}/{_STAGED}"):
-            _publish(spark, store_path, delivery)
+    replace_table(affected.join(new_rows, "event_id", "anti").unionByName(new_rows), f"{journal.path}/dates")
+    journal.mark(_STAGED)
 
 
+@job
 def upsert_corrections(spark: SparkSession, input_path: str, store_path: str, source: str, delivery: int) -> Report:
     """Update the stored events that a delivery corrects and insert the others, rewriting only the dates affected.
 
-    Replacing folders is not atomic, so their new content is staged first. A run that finds a staged delivery
+    Replacing folders is not atomic, so their new content is staged first. Any job that finds a staged delivery
     finishes it before doing anything else, and a delivery that was applied is not applied again.
     """
-    journal = _journal(store_path, delivery)
-    _publish_staged(spark, store_path)
-    if not exists(spark, f"{journal}/{_APPLIED}"):
-        _stage(spark, input_path, store_path, source, delivery)
-        _publish(spark, store_path, delivery)
-    return {"changes": _changes(spark, journal).groupBy("new.state").count()}
+    journal = _open_journal(spark, store_path, delivery)
+    if not journal.has(_APPLIED):
+        _stage(read_event_log(spark, input_path), source, journal)
+        _publish(journal)
+    return {"changes": journal.changes().groupBy("new.state").count()}
 
 
-def start_user_totals(spark: SparkSession, store_path: str) -> Report:
-    """Total each user's purchases over a store that has had no delivery yet."""
-    purchases = with_values(stored_events(spark, store_path)).where(of_kind("purchase"))
-    user_totals(store_path).apply(0, purchases.groupBy("user_id").agg(count_of("purchase"), total_of("purchase")))
-    return {}
+def _totals_of(stored: DataFrame) -> DataFrame:
+    purchases = with_values(stored).where(of_kind("purchase"))
+    return purchases.groupBy("user_id").agg(count_of("purchase"), total_of("purchase"))
 
 
-def refresh_user_totals(spark: SparkSession, input_path: str, store_path: str, source: str, delivery: int) -> Report:
-    """Apply a delivery of corrections, and bring the users' totals up to date from the changed events alone.
-
-    Each old row is taken back and each new one added. The totals take the delivery's number as their version, so
-    it cannot count twice.
-    """
-    report = upsert_corrections(spark, input_path, store_path, source, delivery)
-    changes = _changes(spark, _journal(store_path, delivery))
-    signed = changes.selectExpr("old.*", "-1 AS sign").unionByName(changes.selectExpr("new.*", "1 AS sign"))
-    deltas = (
-        with_values(signed)
-        .where(of_kind("purchase"))
-        .groupBy("user_id")
-        .agg(F.sum("sign").alias("purchases"), F.sum(F.col("sign") * F.col("amount_value")).alias("purchase_total"))
-    )
-    totals = user_totals(store_path)
-    updated = (
+def _adjusted_totals(totals: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The totals of the users that `changes` touch, with each old row taken back and each new one added."""
+    taken_back = _totals_of(changes.select("old.*")).selectExpr("user_id", "-purchases", "-purchase_total")
+    deltas = _totals_of(changes.select("new.*")).union(taken_back)
+    count, total = F.sum("purchases"), F.sum("purchase_total")
+    is_precise = is_finite(total) & (-F.min("purchase_total") < total * _SWAMPING_FACTOR)
+    return (
         totals.read_keys(deltas)
         .unionByName(deltas)
         .groupBy("user_id")
-        .agg(F.sum("purchases").alias("purchases"), F.sum("purchase_total").alias("purchase_total"))
+        .agg(count.alias("purchases"), total.alias("purchase_total"), ((count > 0) & ~is_precise).alias("swamped"))
     )
-    totals.apply(delivery, updated.withColumn("withdrawn", F.col("purchases") == 0))
-    return report
+
+
+@job
+def refresh_user_totals(spark: SparkSession, store_path: str) -> Report:
+    """Bring each user's stored purchase totals up to date with the deliveries applied since the last refresh.
+
+    The first refresh totals the whole store. Later ones read only the changed events, except for a user whose
+    total was dominated by an absurd amount that is now taken back. The totals take the number of the last
+    delivery as their version, so none can count twice.
+    """
+    totals, applied = user_totals(store_path), _applied_journals(spark, store_path)
+    counted, version = totals.latest_version(spark), applied[-1].delivery if applied else 0
+    pending = [journal for journal in applied if journal.delivery > (counted or 0)]
+    if counted is None:
+        totals.apply(version, _totals_of(stored_events(spark, store_path)))
+    elif pending:
+        changes = reduce(lambda rows, more: rows.union(more), (journal.changes() for journal in pending))
+        with cached(_adjusted_totals(totals, changes)) as adjusted:
+            users, swamped = adjusted.where("NOT swamped").drop("swamped"), adjusted.where("swamped").select("user_id")
+            if not swamped.isEmpty():
+                users = users.union(_totals_of(lookup(stored_events(spark, store_path), swamped, ["user_id"], "semi")))
+            totals.apply(version, users.withColumn("withdrawn", F.col("purchases") == 0))
+    return {"deliveries": [journal.delivery for journal in pending], "totals": totals.read(spark)}

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from tillwright.actions import cached, concurrently
 from tillwright.events import EVENT_LOG_SCHEMA, FIELDS, UNKNOWN_DATE
 from tillwright.functions.calendar import HOUR, local_date, period_no
+from tillwright.functions.records import EXTRA, MALFORMED
+from tillwright.jobs import Report, job
 from tillwright.operators.cleaning import coerced_fields
 from tillwright.operators.dedupe import keep_first, repeated_keys
 from tillwright.operators.event_time import date_and_hour
 from tillwright.operators.joins import lookup
 from tillwright.operators.profiling import profile
 from tillwright.operators.values import with_values
-from tillwright.plans import Report
 from tillwright.sinks.csv import write_csv
 from tillwright.sinks.jsonl import append_delivery, write_jsonl
 from tillwright.sinks.parquet import replace_partitions, replace_table
 from tillwright.sinks.quarantine import replace_lines
 from tillwright.sources.inference import FoundSchema, find_schema, inferred_table
-from tillwright.sources.jsonl import EXTRA, MALFORMED, malformed_lines, parse_lines, records_with_keys, unpack_extra
+from tillwright.sources.jsonl import malformed_lines, parse_lines, records_with_keys, unpack_extra
 from tillwright.sources.lines import read_lines
 from tillwright.sources.parquet import read_event_log, read_table
 
@@ -60,6 +61,7 @@ def _set_malformed_aside(parsed: DataFrame, schema: FoundSchema, output_path: st
         replace_lines(parsed.where(F.col("line").isNotNull()), f"{output_path}/malformed")
 
 
+@job
 def daily_export(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Store the first copy of each event, as it came, under the day that its own clock shows.
 
@@ -73,6 +75,7 @@ def daily_export(spark: SparkSession, input_path: str, output_path: str, strict:
     return {"columns": schema.type_names, "malformed": schema.malformed}
 
 
+@job
 def clean_and_profile(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Coerce the fields to proper types, report nulls and repeats, and replace `events/` with the first copies.
 
@@ -103,6 +106,7 @@ def clean_and_profile(spark: SparkSession, input_path: str, output_path: str, st
     }
 
 
+@job
 def jsonl_to_parquet(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Replace `events/` with all records, repeats included, in a table that has a column for every key.
 
@@ -116,6 +120,7 @@ def jsonl_to_parquet(spark: SparkSession, input_path: str, output_path: str, str
     return {"columns": schema.type_names, "malformed": malformed_lines(lines)}
 
 
+@job
 def export_csv(
     spark: SparkSession, input_path: str, output_path: str, columns: list[str], strict: bool = False
 ) -> Report:
@@ -125,20 +130,21 @@ def export_csv(
     return {"malformed": malformed_lines(lines)}
 
 
-def export_jsonl(spark: SparkSession, input_path: str, output_path: str) -> Report:
+@job
+def export_jsonl(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Replace the output with the rows of an event log as JSON lines."""
     write_jsonl(read_event_log(spark, input_path).select("seq", *FIELDS), output_path)
-    return {}
 
 
+@job
 def append_jsonl(spark: SparkSession, input_path: str, output_path: str, delivery: int | None = None) -> Report:
     """Add the rows of an event log to a JSON-lines dataset as one delivery, by default the next."""
     rows = read_event_log(spark, input_path).select("seq", *FIELDS)
     return {"delivery": append_delivery(rows, output_path, delivery)}
 
 
-def store_log_by_date(spark: SparkSession, input_path: str, output_path: str) -> Report:
+@job
+def store_log_by_date(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Store every row of an event log under the day that its own clock shows, so that one day can be read alone."""
     log = read_event_log(spark, input_path)
     replace_partitions(with_values(log).select(*log.columns, *_wall_dates()), output_path, ["date"])
-    return {}

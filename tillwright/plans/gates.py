@@ -1,15 +1,15 @@
 """Jobs that publish data only if it is good enough."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
 from tillwright.events import EVENT_LOG_SCHEMA
 from tillwright.functions.calendar import local_date
+from tillwright.jobs import Report, job
 from tillwright.operators.cleaning import normalize_strictly
 from tillwright.operators.dedupe import keep_first
 from tillwright.operators.validation import is_valid, with_error_code
-from tillwright.plans import Report
 from tillwright.sinks.parquet import replace_partitions, replace_table, replace_with_no_rows
 from tillwright.sources.parquet import read_event_log, read_table
 from tillwright.storage import checkpoint
@@ -17,6 +17,7 @@ from tillwright.storage import checkpoint
 GATED_SCHEMA = f"{EVENT_LOG_SCHEMA}, arrival_date string"
 
 
+@job
 def publish_normalized(spark: SparkSession, input_path: str, output_path: str) -> Report:
     """Replace the output with the strictly normalized event log, or write nothing at all if any row fails."""
     rows = normalize_strictly(read_event_log(spark, input_path))
@@ -26,6 +27,13 @@ def publish_normalized(spark: SparkSession, input_path: str, output_path: str) -
     return {"failed": bool(failures), "failures": failures, "rows": rows}
 
 
+def _replace_days(rows: DataFrame, path: str, dates: set[str], filled: set[str]) -> None:
+    """Of the arrival `dates`, give the `filled` ones their rows and leave the others with none."""
+    replace_partitions(rows.where(F.col("arrival_date").isin(*filled)), path, ["arrival_date"])
+    replace_with_no_rows(rows, path, "arrival_date", dates - filled)
+
+
+@job
 def gate_by_day(spark: SparkSession, input_path: str, output_path: str, max_reject_rate: float = 0.1) -> Report:
     """Publish the first copies that arrived on a day only if few enough of them are invalid.
 
@@ -42,23 +50,20 @@ def gate_by_day(spark: SparkSession, input_path: str, output_path: str, max_reje
             .withColumn("passed", F.col("reject_rate") <= max_reject_rate)
         )
         verdicts = days.collect()
-        valid = judged.where(is_valid()).drop("error_code")
-
-        def store(name, rows, has_rows) -> None:
-            dates = {day.arrival_date for day in verdicts if has_rows(day)}
-            path = f"{output_path}/{name}"
-            replace_partitions(rows.where(F.col("arrival_date").isin(*dates)), path, ["arrival_date"])
-            replace_with_no_rows(rows, path, "arrival_date", {day.arrival_date for day in verdicts} - dates)
-
+        dates = {day.arrival_date for day in verdicts}
+        passed = {day.arrival_date for day in verdicts if day.passed}
+        with_valid = {day.arrival_date for day in verdicts if day.rejected < day.checked}
+        with_rejects = {day.arrival_date for day in verdicts if day.rejected}
+        valid, invalid = judged.where(is_valid()).drop("error_code"), judged.where(~is_valid())
         concurrently(
             spark,
-            lambda: store("published", valid, lambda day: day.passed and day.rejected < day.checked),
-            lambda: store("held", valid, lambda day: not day.passed and day.rejected < day.checked),
-            lambda: store("quarantine", judged.where(~is_valid()), lambda day: day.rejected > 0),
+            lambda: _replace_days(valid, f"{output_path}/published", dates, with_valid & passed),
+            lambda: _replace_days(valid, f"{output_path}/held", dates, with_valid - passed),
+            lambda: _replace_days(invalid, f"{output_path}/quarantine", dates, with_rejects),
         )
     published = read_table(spark, f"{output_path}/published", GATED_SCHEMA).groupBy("arrival_date").count()
     return {
-        "held_dates": sorted(day.arrival_date for day in verdicts if not day.passed),
+        "held_dates": sorted(dates - passed),
         "days": days.join(published, "arrival_date", "left").select(
             *days.columns, F.coalesce("count", F.lit(0)).alias("published")
         ),

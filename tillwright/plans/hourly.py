@@ -1,16 +1,18 @@
 """Maintaining a table of clean events stored by date and hour: backfilling it, and compacting it to days."""
 
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached
+from tillwright.jobs import Report, job
+from tillwright.literals import literal_table
 from tillwright.operators.dedupe import clean_events
 from tillwright.operators.event_time import date_and_hour, local_hour_no
-from tillwright.plans import Report, intake
+from tillwright.plans import intake
 from tillwright.sinks.parquet import replace_partitions
-from tillwright.sources.literal import literal_table
 from tillwright.sources.parquet import read_event_log, read_table
 from tillwright.storage import child_names, exists, folder_numbers, mark
 
@@ -19,7 +21,8 @@ CLEAN_HOURLY_SCHEMA = (
     "date string, hour string"
 )
 
-ROWS_PER_FILE = 5_000_000
+# Files are as large as this allows while still giving every core one to write.
+MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 100_000, 5_000_000
 
 _PUBLISHED = "_PUBLISHED"
 
@@ -34,6 +37,7 @@ def hourly_rows(events: DataFrame, source: str) -> DataFrame:
     return clean_events(events).select(*intake.loaded_fields(), "kind", F.lit(source).alias("source"), *folders)
 
 
+@job
 def reload_hours(spark: SparkSession, input_path: str, table_path: str, source: str) -> Report:
     """Load the clean events of an event log, replacing each hour that it has an event in. Other hours stay."""
     with cached(hourly_rows(read_event_log(spark, input_path), source)) as rows:
@@ -52,6 +56,18 @@ def _rows_and_files(table: DataFrame) -> DataFrame:
     return per_file.groupBy("date").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
 
 
+def _one_task_per_file(table: DataFrame, sizes: dict[str, Row], rows_per_file: int | None) -> DataFrame:
+    """Deal the rows of each date out to as many tasks as it is to have files."""
+    rows_per_core = sum(size.rows for size in sizes.values()) // table.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = rows_per_file or min(max(rows_per_core, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    files = [min(size.files, math.ceil(size.rows / rows_per_file)) for size in sizes.values()]
+    layout = zip(sizes, accumulate(files, initial=0), files)
+    one_row_per_date = literal_table(table.sparkSession, layout, "date string, _first_file int, _files int")
+    file_no = (F.col("_first_file") + F.pmod(F.xxhash64("event_id"), "_files")).cast("int")
+    dealt = table.join(F.broadcast(one_row_per_date), "date").repartitionById(max(sum(files), 1), file_no)
+    return dealt.select(*table.columns)
+
+
 def published_version(spark: SparkSession, daily_path: str) -> str:
     """The path of the daily table that `compact_to_daily` published last."""
     for version in reversed(folder_numbers(spark, daily_path, "version")):
@@ -60,12 +76,13 @@ def published_version(spark: SparkSession, daily_path: str) -> str:
     raise FileNotFoundError(f"No daily table has been published in {daily_path}.")
 
 
+@job
 def compact_to_daily(
     spark: SparkSession,
     hourly_path: str,
     daily_path: str,
     schema: str = CLEAN_HOURLY_SCHEMA,
-    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_file: int | None = None,
 ) -> Report:
     """Rewrite an hourly table by date alone, in few large files, keeping the hour in the rows.
 
@@ -75,16 +92,8 @@ def compact_to_daily(
     """
     hourly = read_table(spark, hourly_path, schema)
     before = {row.date: row for row in _rows_and_files(hourly).collect()}
-    layout, files = [], 0
-    for date, row in before.items():
-        layout.append((date, files, min(row.files, math.ceil(row.rows / rows_per_file))))
-        files += layout[-1][-1]
-    one_row_per_date = literal_table(spark, layout, "date string, first_file int, files int")
-    file_no = (F.col("first_file") + F.pmod(F.xxhash64("event_id"), "files")).cast("int")
-    compacted = hourly.join(F.broadcast(one_row_per_date), "date").repartitionById(max(files, 1), file_no)
-
     target = f"{daily_path}/version={max(folder_numbers(spark, daily_path, 'version'), default=0) + 1}"
-    compacted.select(*hourly.columns).write.partitionBy("date").parquet(target)
+    _one_task_per_file(hourly, before, rows_per_file).write.partitionBy("date").parquet(target)
 
     after = {row.date: row for row in _rows_and_files(read_table(spark, target, schema)).collect()}
     if {date: row.rows for date, row in before.items()} != {date: row.rows for date, row in after.items()}:

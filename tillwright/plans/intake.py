@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.events import FIELDS
+from tillwright.functions.records import EXTRA, MALFORMED
 from tillwright.functions.timestamps import written_date
+from tillwright.jobs import Report
 from tillwright.operators.dedupe import keep_first_counted
 from tillwright.operators.validation import MALFORMED_CODE, is_valid, with_error_code
-from tillwright.plans import Report
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.jsonl import EXTRA, MALFORMED, MalformedInputError
+from tillwright.sources.jsonl import MalformedInputError
 
 # The columns of every table of loaded events. Keys beyond the event fields go into the map `extra`, so that the
 # table keeps one schema while those keys come, go and change their types.

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwright.analytics import sketches
 from tillwright.analytics.feed_health import events_per_hour
+from tillwright.jobs import Report, job
 from tillwright.models import repeat_purchase, segments, traffic, unusual_users
 from tillwright.models.store import load_model, save_model
 from tillwright.operators.dedupe import clean_events
-from tillwright.plans import Report
 from tillwright.sinks.parquet import replace_table
 from tillwright.sources.parquet import read_event_log, read_table
 from tillwright.storage import checkpoint
@@ -20,6 +20,7 @@ def _clean(spark: SparkSession, input_path: str) -> DataFrame:
     return clean_events(read_event_log(spark, input_path))
 
 
+@job
 def segment_users(spark: SparkSession, input_path: str, model_path: str, count: int = 4, seed: int = 0) -> Report:
     """Learn groups of users with similar habits, store the scaling and the centres, and assign every user."""
     habits = checkpoint(segments.user_habits(_clean(spark, input_path)))
@@ -27,6 +28,7 @@ def segment_users(spark: SparkSession, input_path: str, model_path: str, count:
     return {"users": load_model(spark, segments.SegmentModel, model_path).assign(habits)}
 
 
+@job
 def score_repeat_purchases(spark: SparkSession, input_path: str, model_path: str, cutoff: datetime) -> Report:
     """Learn from before the cutoff how likely each user is to buy in the week after it, and measure the result."""
     activity = checkpoint(repeat_purchase.daily_activity(_clean(spark, input_path), cutoff))
@@ -37,6 +39,7 @@ def score_repeat_purchases(spark: SparkSession, input_path: str, model_path: str
     return {"area_under_roc": repeat_purchase.area_under_roc(users), "users": users}
 
 
+@job
 def forecast_traffic(spark: SparkSession, input_path: str, cutoff: datetime, history_weeks: int = 8) -> Report:
     """Forecast the hourly volume of the week after the cutoff, and compare its error with copying last week."""
     first = traffic.hour_no_at(cutoff)
@@ -47,6 +50,7 @@ def forecast_traffic(spark: SparkSession, input_path: str, cutoff: datetime, his
     return {"mean_absolute_error": week.agg(*errors).first().asDict(), "hours": week}
 
 
+@job
 def rank_unusual_users(spark: SparkSession, input_path: str, model_path: str) -> Report:
     """Learn what normal accounts look like, store that, and rank all accounts by their distance from it."""
     users = checkpoint(unusual_users.user_traits(read_event_log(spark, input_path)))
@@ -55,6 +59,7 @@ def rank_unusual_users(spark: SparkSession, input_path: str, model_path: str) ->
     return {"users": model.rank(users)}
 
 
+@job
 def sketch_active_users(spark: SparkSession, input_path: str, summary_path: str) -> Report:
     """Store one small sketch of each day's users, and estimate days, weeks and the total from those alone."""
     daily = sketches.daily_user_sketches(_clean(spark, input_path))
@@ -62,12 +67,13 @@ def sketch_active_users(spark: SparkSession, input_path: str, summary_path: str)
     return {"periods": sketches.estimate_active_users(read_table(spark, summary_path, daily.schema))}
 
 
-def summarize_ids(spark: SparkSession, input_path: str, summary_path: str) -> Report:
+@job
+def summarize_ids(spark: SparkSession, input_path: str, summary_path: str) -> None:
     """Store a summary of the event ids in a log that takes about two bytes per id."""
     replace_table(sketches.summarize_ids(read_event_log(spark, input_path)), summary_path)
-    return {}
 
 
+@job
 def screen_delivery(spark: SparkSession, input_path: str, summary_path: str) -> Report:
     """Tell from a stored summary alone which ids of a delivery are certainly new, and which need a full check."""
     return {"ids": sketches.screen_ids(read_event_log(spark, input_path), spark.read.parquet(summary_path))}

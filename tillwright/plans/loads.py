@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tillwright.actions import cached, concurrently
 from tillwright.events import BUSINESS_ZONE, FIELDS
 from tillwright.functions.timestamps import written_date
+from tillwright.jobs import Report, job
 from tillwright.operators.dedupe import keep_first_counted
 from tillwright.operators.event_time import enriched_fields, local_hour_no
 from tillwright.operators.validation import is_valid, with_error_code
-from tillwright.plans import Report, intake
+from tillwright.plans import intake
 from tillwright.plans.intake import LOADED_SCHEMA
 from tillwright.sinks.parquet import replace_partitions
 from tillwright.sinks.quarantine import append_lines, as_line, replace_lines
@@ -34,6 +35,7 @@ def _replace_rejects(judged: DataFrame, counts: Report, output_path: str) -> Non
         replace_lines(intake.rejected_rows(judged), f"{output_path}/rejects")
 
 
+@job
 def daily_load(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Drop repeats, validate, and store each valid event under the date written in its timestamp.
 
@@ -51,6 +53,7 @@ def daily_load(spark: SparkSession, input_path: str, output_path: str, strict: b
     return counts
 
 
+@job
 def hourly_load(
     spark: SparkSession, input_path: str, output_path: str, zone: str = BUSINESS_ZONE, strict: bool = False
 ) -> Report:
@@ -77,6 +80,7 @@ def hourly_load(
     return counts | {"folders": folders}
 
 
+@job
 def route_by_date(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Validate every record, repeats included, and file it under its written date.
 
@@ -96,6 +100,7 @@ def route_by_date(spark: SparkSession, input_path: str, output_path: str, strict
     return {name: count for name, count in counts.items() if name != "deduped"}
 
 
+@job
 def csv_daily_load(spark: SparkSession, input_path: str, output_path: str) -> Report:
     """Run the daily load on CSV files, each read by its own header. Rows keep the `file_id` they came from.
 

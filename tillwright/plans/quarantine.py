@@ -11,10 +11,11 @@ from tillwright.events import BUSINESS_OFFSET_MINUTES
 from tillwright.functions.json_text import stripped_line
 from tillwright.functions.text import normalized, stripped
 from tillwright.functions.timestamps import DATE_LENGTH, clock_text, written_date
+from tillwright.jobs import Report, job
 from tillwright.operators.dedupe import keep_first
 from tillwright.operators.event_time import event_date
 from tillwright.operators.validation import is_valid, with_error_code
-from tillwright.plans import Report, intake
+from tillwright.plans import intake
 from tillwright.sinks.parquet import replace_partitions
 from tillwright.sinks.quarantine import replace_lines
 from tillwright.sources.jsonl import parse_lines, parse_whole_lines
@@ -24,6 +25,7 @@ from tillwright.storage import checkpoint
 RECOVERED_SCHEMA = f"{intake.LOADED_SCHEMA}, date string"
 
 
+@job
 def compact_quarantine(spark: SparkSession, input_path: str, output_path: str) -> Report:
     """Write each distinct line once, under its written date, and report its copies, its files and why it is there."""
     distinct = (
@@ -54,6 +56,7 @@ def repair(records: DataFrame, offset_minutes: int = BUSINESS_OFFSET_MINUTES) ->
     return records.withColumns(tidied).withColumn("ts", _with_offset(F.col("ts"), offset_minutes))
 
 
+@job
 def replay_quarantine(
     spark: SparkSession, input_path: str, output_path: str, offset_minutes: int = BUSINESS_OFFSET_MINUTES
 ) -> Report:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
+from tillwright.jobs import Report, job
 from tillwright.operators.aggregates import counts_per_minute, kind_stats_by_user
 from tillwright.operators.dedupe import repeated_keys, totals_before_and_after
 from tillwright.operators.filters import is_event
 from tillwright.operators.values import value_at
-from tillwright.plans import Report, intake
+from tillwright.plans import intake
 from tillwright.sinks.parquet import replace_table
 from tillwright.sinks.quarantine import append_lines
 from tillwright.sources.inference import find_schema
@@ -21,6 +22,7 @@ from tillwright.sources.parquet import read_table
 from tillwright.storage import checkpoint
 
 
+@job
 def validated_revenue(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Total each user's purchases, counting each valid event once.
 
@@ -67,6 +69,7 @@ def _as_metrics(overall: DataFrame, by_user: DataFrame, value: str) -> DataFrame
     return users.unionByName(figures.unpivot([], None, "metric", "value"), allowMissingColumns=True)
 
 
+@job
 def purchase_report(spark: SparkSession, input_path: str, strict: bool = False) -> Report:
     """Report record counts and purchase amounts, overall and per user, after dropping repeats without validating."""
     lines = read_lines(spark, input_path)
@@ -78,6 +81,7 @@ def purchase_report(spark: SparkSession, input_path: str, strict: bool = False)
     return {"metrics": _as_metrics(overall, buyers, "total_after"), "malformed": malformed_lines(lines)}
 
 
+@job
 def purchase_activity(spark: SparkSession, input_path: str, strict: bool = False) -> Report:
     """Report the purchase total without repeats, beside the number of purchase records each user sent with them."""
     lines = read_lines(spark, input_path)
@@ -87,6 +91,7 @@ def purchase_activity(spark: SparkSession, input_path: str, strict: bool = False
     return {"metrics": _as_metrics(overall, senders, "rows_before"), "malformed": malformed_lines(lines)}
 
 
+@job
 def duplicate_audit(spark: SparkSession, input_path: str, strict: bool = False) -> Report:
     """Show what repeated ids add to the counts and amounts of each user and event, and list those ids."""
     lines = read_lines(spark, input_path)
@@ -104,12 +109,14 @@ def duplicate_audit(spark: SparkSession, input_path: str, strict: bool = False)
     }
 
 
+@job
 def minute_counts(spark: SparkSession, input_path: str, strict: bool = False) -> Report:
     """Count all records per date, hour and minute as their timestamps show them."""
     lines = read_lines(spark, input_path)
     return {"minutes": counts_per_minute(parse_records(lines, strict=strict)), "malformed": malformed_lines(lines)}
 
 
+@job
 def user_stats(spark: SparkSession, kind: str, input_path: str, strict: bool = False) -> Report:
     """Count and total each user's events of one kind, however it is spelled, and report the feed's columns."""
     lines = read_lines(spark, input_path)

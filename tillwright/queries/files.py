@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillwright.events import FIELDS
 from tillwright.operators.dedupe import flag_first
-from tillwright.operators.profiling import filled_counts, inspect_lines
+from tillwright.operators.profiling import filled_counts
 from tillwright.plans import exports
 from tillwright.queries.data import event_lines, table_path
 from tillwright.sources.csv import read_csv
 from tillwright.sources.inference import describe_drift, describe_keys
-from tillwright.sources.jsonl import read_jsonl_table
+from tillwright.sources.jsonl import inspect_lines, read_jsonl_table
 from tillwright.sources.parquet import read_day
 from tillwright.storage import scratch_folder
 

@@ -85,9 +85,9 @@ def upsert_corrected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's stored purchase totals after they were updated from the corrections alone."""
     store = _new_store(spark, data_dir)
-    deliveries.start_user_totals(spark, store)
-    deliveries.refresh_user_totals(spark, _resends(spark, data_dir), store, "event_resends", delivery=1)
-    return deliveries.user_totals(store).read(spark)
+    deliveries.refresh_user_totals(spark, store)
+    deliveries.upsert_corrections(spark, _resends(spark, data_dir), store, "event_resends", delivery=1)
+    return deliveries.refresh_user_totals(spark, store)["totals"]
 
 
 def resume_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.literals import literal_table
 from tillwright.sinks.parquet import appending_writer, partitioned_writer
-from tillwright.sources.literal import literal_table
 from tillwright.storage import child_names
 
 

@@ -43,6 +43,9 @@ class KeyedTable:
                 live.append(version)
         return live
 
+    def latest_version(self, spark: SparkSession) -> int | None:
+        return max(self._live_versions(spark), default=None)
+
     def _history(self, spark: SparkSession, versions: list[int]) -> DataFrame:
         schema = f"{self.schema}, withdrawn boolean, version bigint"
         return read_folders(spark, self.path, schema, [f"version={version}" for version in versions])

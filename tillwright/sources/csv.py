@@ -10,9 +10,9 @@ from tillwright.operators.joins import lookup
 from tillwright.operators.ordered import with_running_sum
 from tillwright.operators.projection import with_column_once
 from tillwright.sources.inference import MAX_COLUMNS
-from tillwright.sources.lines import TEXT_OPTIONS, is_archive, line_order, located
+from tillwright.sources.lines import TEXT_OPTIONS, in_order, is_archive, located
 
-# A file up to this size is split into records by one task, without a shuffle. Larger ones are read in blocks.
+# A file up to this size is split into records by one task, without a shuffle. Larger ones go line by line.
 WHOLE_FILE_BYTES = 32 * 2**20
 
 
@@ -45,14 +45,13 @@ def parse_csv(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _select_fields(records, columns)
 
 
-def _parse_in_blocks(text: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`parse_csv` for a text scan, so that no task needs a whole file.
+def _parse_by_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`parse_csv` for `lines` (`file_id`, `seq`, `line`), so that no task needs a whole file.
 
     A line starts a record unless an odd number of quotes precedes it in its file. Counting those starts numbers
     the records, and the lines of a record with line breaks in its fields are then put together again.
     """
     line = F.col("line")
-    lines = located(text).select(F.col("file_name").alias("file_id"), line_order().alias("seq"), line)
     quotes = csv_text.quote_count(line)
     outside_quotes = (F.col("quotes") - quotes) % 2 == 0
     filled = with_running_sum(lines, ["file_id"], ["seq"], quotes, "quotes").where(
@@ -68,12 +67,30 @@ def _parse_in_blocks(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _select_fields(lookup(records, headers, ["file_id"]), columns)
 
 
-def _header_names(headers: DataFrame) -> list[str]:
-    names = headers.select(F.posexplode(_names_in(F.get(csv_text.records_in(F.col("csv_text")), 0))))
-    found = names.groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").limit(MAX_COLUMNS + 1).collect()
+def _header_names(lines: DataFrame) -> list[str]:
+    first_line = F.regexp_replace(F.min_by("line", "seq"), r"\A\x{FEFF}|\r\z", "")
+    headers = lines.where(~F.col("line").isin("", "\r")).groupBy("file_id").agg(first_line.alias("header"))
+    names = headers.select(F.posexplode(_names_in(F.col("header"))).alias("place", "name"))
+    found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The headers have more than {MAX_COLUMNS} different names; say which columns to read.")
-    return [row.col for row in found]
+    return [row.name for row in found]
+
+
+def _archived(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The files of an archive, whole and as lines, both with the file's `size`."""
+    files = spark.read.parquet(path).select("file_id", "csv_text", F.octet_length("csv_text").alias("size"))
+    return files, files.select("file_id", "size", F.posexplode(F.split("csv_text", "\n")).alias("seq", "line"))
+
+
+def _stored(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Like `_archived`, for the files themselves. A filter on `size` keeps the other files from being opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    lines = located(spark.read.options(**TEXT_OPTIONS).text(path), F.col("_metadata.file_size").alias("size"))
+    return (
+        files.selectExpr("path AS file_id", "CAST(content AS string) AS csv_text", "length AS size"),
+        lines.withColumn("file_id", F.col("file_name")),
+    )
 
 
 def read_csv(
@@ -84,17 +101,12 @@ def read_csv(
     `path` is a file, a folder or a glob, whose paths serve as `file_id`, or an archive with one row per file.
     Input order is `file_id`, then `record_no`.
     """
-    if is_archive(path):
-        files = spark.read.parquet(path)
-        return parse_csv(files, columns or _header_names(files))
-    text = spark.read.options(**TEXT_OPTIONS).text(path)
+    files, lines = (_archived if is_archive(path) else _stored)(spark, path)
     if columns is None:
-        filled = located(text).where(~F.col("line").isin("", "\r")).withColumn("seq", line_order())
-        first_line = F.concat(F.min_by("line", "seq"), F.lit("\n"))
-        columns = _header_names(filled.groupBy("file_name").agg(first_line.alias("csv_text")))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    small = files.where(F.col("length") <= whole_file_bytes)
-    records = parse_csv(small.selectExpr("path AS file_id", "CAST(content AS string) AS csv_text"), columns)
-    if files.where(F.col("length") > whole_file_bytes).isEmpty():
+        columns = _header_names(in_order(lines))
+    is_large = F.col("size") > whole_file_bytes
+    records = parse_csv(files.where(~is_large), columns)
+    if files.where(is_large).isEmpty():
         return records
-    return records.unionByName(_parse_in_blocks(text.where(F.col("_metadata.file_size") > whole_file_bytes), columns))
+    large = in_order(lines.where(is_large)).select("file_id", "seq", "line")
+    return records.unionByName(_parse_by_lines(large, columns))

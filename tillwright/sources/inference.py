@@ -8,8 +8,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Long
 
 from tillwright.events import FIELDS
 from tillwright.functions import json_text
+from tillwright.functions.records import EXTRA, MALFORMED
 from tillwright.operators.projection import with_column_once
-from tillwright.sources.jsonl import EXTRA, MALFORMED, MalformedInputError, non_blank, parse_records, unpack_extra
+from tillwright.sources.jsonl import MalformedInputError, non_blank, parse_records, unpack_extra
 from tillwright.storage import checkpoint
 
 # Beyond this, keys are data (ids, say) rather than columns, and belong in a map.

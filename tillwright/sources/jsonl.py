@@ -11,16 +11,9 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillwright.events import FIELDS, REQUIRED_FIELDS
 from tillwright.functions import json_text
+from tillwright.functions.records import EXTRA, MALFORMED, OUTLINE, absent_keys
 from tillwright.operators.projection import Steps, with_column_once, with_steps
-
-MALFORMED = "_malformed"
-
-# The keys beyond the event fields: a struct of those that were asked for, or a map of all of them.
-EXTRA = "_extra"
-
-# The record's `json_text.outline`, on the few records whose text leaves a doubt. Elsewhere it is null, and a record
-# is treated like a row of a table: null means absent and text is text.
-OUTLINE = "_outline"
+from tillwright.operators.values import value_at
 
 # How Spark spells a JSON number that has no finite value when it reads it as text.
 _NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
@@ -35,22 +28,6 @@ class MalformedInputError(ValueError):
         self.lines = lines
 
 
-def is_absent(key: str) -> Column:
-    """Whether the record lacks the key. A key that holds JSON null is present."""
-    return F.col(key).isNull() & ~F.map_contains_key(OUTLINE, key).eqNullSafe(True)
-
-
-def unquoted_json(key: str) -> Column:
-    """The JSON text of a value that reads like a string but is none, such as `true` or `20260301`; else null."""
-    value = F.col(OUTLINE)[key]
-    return F.when(value != "", value)
-
-
-def absent_keys(keys: Sequence[str] = REQUIRED_FIELDS) -> Column:
-    """Those of `keys` that the record lacks, joined by commas."""
-    return F.concat_ws(",", *(F.when(is_absent(key), key) for key in keys))
-
-
 def _struct_type(names: Iterable[str], types: Iterable[DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
 
@@ -142,6 +119,25 @@ def parse_records(lines: DataFrame, extra: Mapping[str, DataType] | None = None,
     return parse_lines(lines, extra).where(~F.col(MALFORMED)).drop(MALFORMED)
 
 
+def inspect_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Show how each line that is not blank is read: its fields, its `absent_keys` and its `extra_keys`.
+
+    All of these are null on a `malformed` line. With `strict`, such a line fails the call instead.
+    """
+    if strict:
+        require_well_formed(lines)
+    of_record = {
+        "amount": value_at("amount"),
+        "absent_keys": absent_keys(),
+        "extra_keys": F.array_join(F.sort_array(F.array_distinct(F.map_keys(EXTRA))), ","),
+    }
+    return (
+        parse_whole_lines(lines)
+        .withColumns({name: F.when(~F.col(MALFORMED), value) for name, value in of_record.items()})
+        .select("seq", F.col(MALFORMED).alias("malformed"), *FIELDS, "absent_keys", "extra_keys")
+    )
+
+
 def _free_names(keys: Iterable[str], taken: Iterable[str]) -> list[str]:
     used = {"", *(name.lower() for name in taken)}
     names = []

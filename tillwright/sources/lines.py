@@ -17,22 +17,26 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def located(text: DataFrame) -> DataFrame:
-    """The `file_name`, `block_start` and `line` of each row of a text scan."""
+def located(text: DataFrame, *more: Column) -> DataFrame:
+    """The `file_name`, `block_start` and `line` of each row of a text scan, and any `more` columns."""
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
+        *more,
     )
 
 
-def line_order() -> Column:
-    """A value that sorts `located` lines by file name and place in the file. It must be taken before any shuffle.
+def in_order(rows: DataFrame) -> DataFrame:
+    """Give `located` lines a `seq` that sorts them by file name and place in the file, before any shuffle.
 
     A block is always read from its start by one task, so the order needs no extra pass, does not depend on how
-    files are split, and is the same when a task is retried.
+    files are split, and is the same when a task is retried. Rows that have a `seq` already keep it.
     """
-    return F.struct("file_name", "block_start", F.monotonically_increasing_id().alias("row"))
+    if "seq" in rows.columns:
+        return rows
+    seq = F.struct("file_name", "block_start", F.monotonically_increasing_id().alias("row"))
+    return rows.select(seq.alias("seq"), "*").drop("block_start")
 
 
 def _spread_if_small(lines: DataFrame, size: int) -> DataFrame:
@@ -49,5 +53,4 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     if is_archive(path):
         archive = spark.read.parquet(path)
         return _spread_if_small(archive, stored_bytes(archive))
-    lines = located(spark.read.options(**TEXT_OPTIONS).text(path))
-    return lines.select(line_order().alias("seq"), "file_name", "line")
+    return in_order(located(spark.read.options(**TEXT_OPTIONS).text(path)))

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from tillwright.events import EVENT_LOG_SCHEMA
 from tillwright.functions.text import named
-from tillwright.sources.literal import as_struct, literal_table
+from tillwright.literals import as_struct, literal_table
 from tillwright.storage import exists
 
 

@@ -2,7 +2,7 @@
 
 Each job takes the input, output and state paths. It handles the files that have arrived and returns, or keeps
 looking for new ones `every_seconds`. Results do not depend on how the files fall into batches, nor on a stop and
-restart.
+restart. The output and the state belong together: neither may be reused without the other.
 
 No job has a watermark. Events arrive weeks late, and one clock that shows 2037 would make all others late.
 """

@@ -1,4 +1,8 @@
-"""Folders of arriving files as streams. A file must be complete when it appears."""
+"""Folders of arriving files as streams.
+
+A file must be complete when it appears. Its modification time must be that of its arrival, because Spark skips files
+that are a week older than the newest one it has seen.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

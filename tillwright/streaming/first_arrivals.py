@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwright.sources.lines import line_order
+from tillwright.sources.lines import in_order
 from tillwright.streaming.runner import BatchCheck, BatchHandler, for_each_batch
 
 
@@ -23,8 +23,7 @@ def for_first_arrivals(
     counts = stream.where(~is_exempt).groupBy("event_id").agg(F.count("*").alias("_ever"))
 
     def keep_new(batch: DataFrame, number: int) -> None:
-        if "seq" not in batch.columns:
-            batch = batch.withColumn("seq", line_order()).drop("file_name", "block_start")
+        batch = in_order(batch).drop("file_name")
         is_row = F.col("_ever").isNull()
         row = F.struct(*(name for name in batch.columns if name not in ("event_id", "_ever")))
         ids = batch.groupBy("event_id", F.when(is_exempt, F.col("seq"))).agg(

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
+from tillwright.functions.records import MALFORMED
+from tillwright.jobs import job
 from tillwright.operators.event_time import date_and_hour, local_hour_no
 from tillwright.operators.validation import is_valid
 from tillwright.plans import intake
 from tillwright.sinks.parquet import append_rows, replace_partitions, replace_table
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.jsonl import MALFORMED, parse_whole_lines
+from tillwright.sources.jsonl import parse_whole_lines
 from tillwright.sources.parquet import read_table
 from tillwright.storage import exists, mark
 from tillwright.streaming.feeds import event_stream, line_stream
@@ -23,6 +25,7 @@ from tillwright.streaming.runner import for_each_batch, run_streams
 STREAMED_HOURLY_SCHEMA = f"{intake.LOADED_SCHEMA}, event_time timestamp, date string, hour string"
 
 
+@job
 def dedupe_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:
@@ -41,6 +44,7 @@ def _not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
     return rows.join(stored, "event_id", "anti")
 
 
+@job
 def hourly_load_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:
@@ -66,6 +70,7 @@ def hourly_load_stream(
     run_streams({"hourly_load": writer}, state_path, every_seconds)
 
 
+@job
 def route_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:

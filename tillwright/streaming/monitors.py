@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwright.functions.calendar import MINUTE, micros, micros_between, period_no, period_start
+from tillwright.jobs import job
 from tillwright.operators.projection import with_column_once
 from tillwright.operators.validation import with_error_code
 from tillwright.operators.values import count_of, with_values
@@ -32,6 +33,7 @@ def _upsert_into(table: KeyedTable, updates: DataFrame) -> DataStreamWriter:
     return for_each_batch(updates, store, done=table.has_version)
 
 
+@job
 def minute_counts_stream(
     spark: SparkSession,
     input_path: str,
@@ -61,6 +63,7 @@ def minute_counts_stream(
     run_streams(writers, state_path, every_seconds)
 
 
+@job
 def reject_alerts_stream(
     spark: SparkSession,
     input_path: str,

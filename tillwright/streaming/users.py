@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwright.actions import cached
 from tillwright.functions.calendar import WEEK, micros, micros_between, period_no
+from tillwright.jobs import job
 from tillwright.operators.filters import is_event
 from tillwright.operators.joins import lookup
 from tillwright.operators.sessions import SESSION_GAP, merge_spans, spans_of
@@ -53,6 +54,7 @@ def _summed_by_user(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def user_revenue_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:
@@ -89,6 +91,7 @@ def _session_changes(stored: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sessions_stream(
     spark: SparkSession,
     input_path: str,
@@ -144,6 +147,7 @@ def _list_changes(new: DataFrame, listed: DataFrame, purchases: DataFrame) -> Da
     return _with_covered(refunds, purchases).where("withdrawn = covered").drop("covered")
 
 
+@job
 def unmatched_refunds_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:
