@@ -201,15 +201,15 @@ def test_batches_come_out_the_same_in_small_passes_with_a_stop(spark, odd_data,
 
 
 def test_a_day_moves_between_held_and_published(spark, tmp_path):
-    next_day = datetime(2026, 3, 1, 17, tzinfo=UTC)
+    next_day, output = datetime(2026, 3, 1, 17, tzinfo=UTC), str(tmp_path / "gated")
     log = write_log(tmp_path / "log.parquet", [event("e1"), event("x2"), event("e3", received_at=next_day)])
 
     def ids_in(name: str) -> list[str]:
-        return sorted(row.event_id for row in read_table(spark, f"{tmp_path}/{name}", gates.GATED_SCHEMA).collect())
+        return sorted(row.event_id for row in read_table(spark, f"{output}/{name}", gates.GATED_SCHEMA).collect())
 
-    assert gates.gate_by_day(spark, log, str(tmp_path))["held_dates"] == ["2026-03-01"]
+    assert gates.gate_by_day(spark, log, output)["held_dates"] == ["2026-03-01"]
     assert (ids_in("published"), ids_in("held"), ids_in("quarantine")) == (["e3"], ["e1"], ["x2"])
-    gates.gate_by_day(spark, log, str(tmp_path), max_reject_rate=0.5)
+    gates.gate_by_day(spark, log, output, max_reject_rate=0.5)
     assert (ids_in("published"), ids_in("held"), ids_in("quarantine")) == (["e1", "e3"], [], ["x2"])
 
 

@@ -38,12 +38,26 @@ def test_outlier_limits(spark, data_dir):
     assert_same_rows(estimates.amount_outlier_limits(spark, data_dir), [clipped(*group) for group in sizes.items()])
 
 
+def purchases_of(spark, sizes: list[float]):
+    return clean_events(log_frame(spark, [event(f"e{n}", amount=str(size)) for n, size in enumerate(sizes)]))
+
+
+@pytest.mark.parametrize("odd_size", [0.7, 12.0, 977.0])
+def test_a_size_at_exactly_three_deviations_stays(spark, odd_size):
+    assert outlier_limits(purchases_of(spark, [5.0] * 9 + [odd_size])).first().outliers == 0
+
+
 def test_outliers_that_hide_each_other_are_peeled_off_in_turn(spark):
-    sizes = [0.1] * 60 + [1.0, 1e6, 1e40]
-    events = clean_events(log_frame(spark, [event(f"e{n}", amount=str(size)) for n, size in enumerate(sizes)]))
+    events = purchases_of(spark, [0.1] * 60 + [1.0, 1e6, 1e40])
     assert_same_rows(outlier_limits(events), [("purchase", 63, 3, 3, 0.1, 0.1)])
 
 
+def test_an_overflowing_total_does_not_stop_the_segments(spark, tmp_path):
+    events = [event("e1", amount="1.7e308"), event("e2", amount="1.7e308"), event("e3", user_id="u2")]
+    report = learning.segment_users(spark, write_log(tmp_path / "log.parquet", events), str(tmp_path / "model"))
+    assert_same_rows(report["users"].select("user_id", "segment"), [("u1", 1), ("u2", 0)])
+
+
 def test_segments_are_tighter_than_spending_quartiles(spark, medium_data, tmp_path):
     users = learning.segment_users(spark, f"{medium_data}/shop_events.parquet", str(tmp_path))["users"]
     table = users.toPandas().sort_values(["purchase_total", "user_id"])

@@ -1,6 +1,10 @@
 """The command line, the session's defaults and the shared folder."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -25,6 +29,14 @@ def test_a_failed_gate_sets_the_exit_status(tmp_path):
     assert cli.main(["publish-normalized", log, str(tmp_path / "out")]) == 1
 
 
+@pytest.mark.parametrize("output", ["feed", "feed/", ".", "feed/csv", "elsewhere/../feed"])
+def test_an_output_that_overlaps_the_input_is_refused(tmp_path, capsys, output):
+    write_lines(tmp_path / "feed" / "1.jsonl", [event()])
+    assert cli.main(["export-csv", f"{tmp_path}/feed", f"{tmp_path}/{output}", "ts"]) == 1
+    assert "must not overlap" in capsys.readouterr().err
+    assert (tmp_path / "feed" / "1.jsonl").exists()
+
+
 def test_arguments_take_the_types_of_the_parameters():
     parse = cli.build_parser().parse_args
     export = parse(["export-csv", "in", "out", "ts", "note", "--strict"])
@@ -43,6 +55,13 @@ def test_defaults_never_override_the_callers_settings(spark, settings):
     assert spark.conf.get("spark.sql.session.timeZone") == zone
 
 
+def test_startup_defaults_yield_to_those_of_the_launcher():
+    script = "from tillwright.session import start_session; print(start_session().sparkContext.appName)"
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": "--master local[1] --name nightly pyspark-shell"}
+    output = subprocess.check_output([sys.executable, "-c", script], env=environment, cwd=Path(__file__).parents[1])
+    assert output.split()[-1] == b"nightly"
+
+
 def cluster_session(settings: dict[str, str], chosen: list[str]) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     return SimpleNamespace(conf=settings, sparkContext=context)

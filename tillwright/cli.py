@@ -7,10 +7,12 @@ options.
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillwright.jobs import Report, figures
@@ -112,7 +114,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _present(report: Report, tables_path: str | None) -> None:
     tables = {name: value for name, value in report.items() if isinstance(value, DataFrame)}
-    print(json.dumps(figures(report), ensure_ascii=False))
+    if counts := figures(report):
+        print(json.dumps(counts, ensure_ascii=False))
     for name, table in tables.items():
         if tables_path:
             replace_table(table, f"{tables_path}/{name}")
@@ -125,6 +128,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, print its counts as JSON and the first rows of its tables, and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
     job, tables_path = arguments.pop("job"), arguments.pop("save_tables")
-    report = job(start_session(), **arguments) or {}
+    try:
+        report = job(start_session(), **arguments) or {}
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
+        print(f"tillwright: {refusal}", file=sys.stderr)
+        return 1
     _present(report, tables_path)
     return 1 if report.get("failed") else 0

@@ -1,5 +1,6 @@
 """What all batch and streaming jobs have in common."""
 
+import inspect
 import logging
 from collections.abc import Callable
 from functools import wraps
@@ -8,6 +9,7 @@ from typing import Any, Concatenate, ParamSpec, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.session import configure
+from tillwright.storage import overlap
 
 # Maps names to figures, or to DataFrames where a result grows with the data. A true `failed` marks a refused run.
 Report = dict[str, Any]
@@ -22,11 +24,21 @@ def figures(report: Report) -> Report:
     return {name: value for name, value in report.items() if not isinstance(value, DataFrame)}
 
 
+def _require_separate_paths(spark: SparkSession, arguments: dict[str, Any]) -> None:
+    """An output around the input could replace it, and one inside it would be read as input by the next run."""
+    others = {name: path for name, path in arguments.items() if name.endswith("_path")}
+    input_path = others.pop("input_path", None)
+    for name, path in others.items():
+        if input_path and overlap(spark, input_path, path):
+            raise ValueError(f"input_path {input_path} and {name} {path} must not overlap.")
+
+
 def job(function: _Job[_Arguments, _Result]) -> _Job[_Arguments, _Result]:
-    """Give the job's session its default settings before it runs, and log the figures of its report afterwards."""
+    """Check a job's paths and give its session the default settings, then run it and log its figures."""
 
     @wraps(function)
     def run(spark: SparkSession, *args: _Arguments.args, **kwargs: _Arguments.kwargs) -> _Result:
+        _require_separate_paths(spark, inspect.signature(function).bind(spark, *args, **kwargs).arguments)
         report = function(configure(spark), *args, **kwargs)
         reported = figures(report or {})
         level = logging.WARNING if reported.get("failed") else logging.INFO

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillwright.operators.values import of_kind
 from tillwright.storage import checkpoint
 
+# One odd value in ten lies at exactly three deviations. Rounding must not push it over the edge.
+_SLACK = 1 + 1e-12
+
 
 class _Range(NamedTuple):
     """The logarithms of one kind that remain, a value near their mean, and the passes that removed some so far."""
@@ -61,7 +64,8 @@ def outlier_limits(events: DataFrame, deviations: float = 3.0) -> DataFrame:
         summary = _summarize(sizes, ranges)
         narrowed = {}
         for row in summary.collect():
-            low, high = row.mean - deviations * row.deviation, row.mean + deviations * row.deviation
+            radius = deviations * row.deviation * _SLACK
+            low, high = row.mean - radius, row.mean + radius
             if row.deviation and (row.lowest < low or row.highest > high):
                 old = ranges[row.kind]
                 narrowed[row.kind] = _Range(max(low, old.low), min(high, old.high), row.mean, old.passes + 1)

@@ -1,5 +1,6 @@
 """Groups of users with similar viewing, buying and refunding habits, found by k-means."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -35,10 +36,15 @@ class SegmentModel:
         )
 
 
+def _logarithm(habit: str) -> Column:
+    """Finite amounts can still add up to infinity, which would spoil the scaling for everyone."""
+    return F.log1p(F.least(habit, F.lit(sys.float_info.max)))
+
+
 def _point(means: list[float], deviations: list[float]) -> Column:
     return F.array(
         *(
-            (F.log1p(habit) - mean) / deviation if deviation else F.lit(0.0)
+            (_logarithm(habit) - mean) / deviation if deviation else F.lit(0.0)
             for habit, mean, deviation in zip(HABITS, means, deviations)
         )
     )
@@ -51,7 +57,7 @@ def user_habits(events: DataFrame) -> DataFrame:
 
 def fit_segments(habits: DataFrame, segments: int = 4, seed: int = 0) -> SegmentModel:
     """Learn the scaling and the centres. Logarithms keep the few very busy users from taking a segment each."""
-    logs = [F.log1p(habit) for habit in HABITS]
+    logs = [_logarithm(habit) for habit in HABITS]
     users, means, deviations = habits.agg(
         F.count("*"), F.array(*map(F.mean, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
@@ -59,5 +65,6 @@ def fit_segments(habits: DataFrame, segments: int = 4, seed: int = 0) -> Segment
         origin = [0.0] * len(HABITS)
         return SegmentModel(origin, origin, [origin])
     points = habits.select(array_to_vector(_point(means, deviations)).alias("features"))
-    fitted = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    fitted = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(points)
     return SegmentModel(means, deviations, sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum))

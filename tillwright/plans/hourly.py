@@ -79,7 +79,7 @@ def published_version(spark: SparkSession, daily_path: str) -> str:
 @job
 def compact_to_daily(
     spark: SparkSession,
-    hourly_path: str,
+    input_path: str,
     daily_path: str,
     schema: str = CLEAN_HOURLY_SCHEMA,
     rows_per_file: int | None = None,
@@ -90,14 +90,14 @@ def compact_to_daily(
     many tasks. The result goes to a new `version=N` folder, which is published only if every date has kept its
     number of rows. Readers find it with `published_version`.
     """
-    hourly = read_table(spark, hourly_path, schema)
+    hourly = read_table(spark, input_path, schema)
     before = {row.date: row for row in _rows_and_files(hourly).collect()}
     target = f"{daily_path}/version={max(folder_numbers(spark, daily_path, 'version'), default=0) + 1}"
     _one_task_per_file(hourly, before, rows_per_file).write.partitionBy("date").parquet(target)
 
     after = {row.date: row for row in _rows_and_files(read_table(spark, target, schema)).collect()}
     if {date: row.rows for date, row in before.items()} != {date: row.rows for date, row in after.items()}:
-        raise CompactionError(f"The row counts of {target} differ from those of {hourly_path}.")
+        raise CompactionError(f"The row counts of {target} differ from those of {input_path}.")
     mark(spark, f"{target}/{_PUBLISHED}")
     return {
         "published": target,

@@ -62,20 +62,21 @@ def hourly_load(
     One instant lands in one folder, whatever offset it was written in. A run that has rejects replaces `rejects/`.
     """
     parsed = parse_whole_lines(read_lines(spark, input_path))
-    with cached(intake.judge_first_copies(parsed, [*intake.loaded_columns(), "instant"])) as judged:
+    columns = [*intake.loaded_columns(), "instant", local_hour_no(zone).alias("hour_no")]
+    with cached(intake.judge_first_copies(parsed, columns)) as judged:
         counts = intake.count_outcomes(judged, strict)
         valid = intake.valid_rows(judged)
         rows = (
             valid.select("*", *enriched_fields(zone))
             .withColumns({"date": F.col("event_date"), "hour": F.col("event_hour")})
-            .drop("instant")
+            .drop("instant", "hour_no")
         )
         *_, folders = concurrently(
             spark,
             lambda: replace_partitions(rows, f"{output_path}/events", ["date", "hour"]),
             lambda: _replace_rejects(judged, counts, output_path),
             lambda: intake.set_malformed_aside(judged, counts, output_path),
-            valid.select(local_hour_no(zone)).distinct().count,
+            valid.select("hour_no").distinct().count,
         )
     return counts | {"folders": folders}
 

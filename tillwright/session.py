@@ -1,6 +1,6 @@
 """Spark settings that the jobs are designed for. Whatever the cluster or the caller has set always wins."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Can be changed on a running session.
@@ -64,7 +64,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a configured session. `settings` override both the defaults and those of `spark-submit`."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    explicit = list((settings or {}).items())
+    # What `spark-submit` and `spark-defaults.conf` have set can be seen only once the JVM is attached.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(explicit))
+    conf = SparkConf().setAll(explicit)
     for key, value in STARTUP_DEFAULTS.items():
         conf.setIfMissing(key, value)
     return configure(SparkSession.builder.config(conf=conf).getOrCreate())

@@ -53,6 +53,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def overlap(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether the two paths are the same, or one lies inside the other."""
+    located = (_locate(spark, path) for path in (first, second))
+    outer, inner = sorted(system.makeQualified(path).toString().rstrip("/") + "/" for system, path in located)
+    return inner.startswith(outer)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`, which need not exist."""
     file_system, location = _locate(spark, folder)
