@@ -9,7 +9,7 @@ import pytest
 from tests import plain
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.made_up import data_files, event, stored_lines, write_lines, write_log
-from tillwright.plans import batches, deliveries, gates, hourly, quarantine
+from tillwright.plans import batches, deliveries, gates, hourly, loads, quarantine
 from tillwright.queries import maintenance
 from tillwright.queries.restated import restated_queries
 from tillwright.sinks.parquet import replace_table
@@ -93,8 +93,10 @@ def test_upsert_recovers_a_date_that_a_stop_left_empty(spark, store, corrections
     assert_same_rows(deliveries.stored_events(spark, store).select("event_id", "date", "state"), CORRECTED)
 
 
-def test_deliveries_cannot_come_out_of_order(spark, store, corrections):
+def test_delivery_numbers_cannot_go_back_or_be_reused(spark, store, corrections, tmp_path):
     deliveries.merge_new_events(spark, corrections, store, "later", 2)
+    with pytest.raises(ValueError, match="other rows"):
+        deliveries.merge_new_events(spark, write_log(tmp_path / "other.parquet", [event("e9")]), store, "later", 2)
     with pytest.raises(ValueError, match="above 2"):
         deliveries.upsert_corrections(spark, corrections, store, "later", 1)
     with pytest.raises(FileExistsError):
@@ -180,7 +182,7 @@ def test_compaction_splits_a_busy_date_and_publishes_only_what_it_checked(spark,
     assert report["files_after"] == {"2026-03-01": 4, "2026-03-02": 1}
 
     def read_with_a_row_missing(session, path, schema):
-        return read_table(session, path, schema).where("true" if path == source else "event_id != 'e7'")
+        return read_table(session, path, schema).where("event_id != 'e7'")
 
     monkeypatch.setattr(hourly, "read_table", read_with_a_row_missing)
     with pytest.raises(hourly.CompactionError):
@@ -188,6 +190,14 @@ def test_compaction_splits_a_busy_date_and_publishes_only_what_it_checked(spark,
     assert hourly.published_version(spark, daily) == report["published"]
 
 
+def test_compaction_keeps_every_column_of_any_hourly_table(spark, tmp_path):
+    feed = write_lines(tmp_path / "feed.jsonl", [event("e1", channel="web"), event("e2", ts=on(1, 10))])
+    loads.hourly_load(spark, feed, str(tmp_path / "hourly"))
+    source = str(tmp_path / "hourly" / "events")
+    published = hourly.compact_to_daily(spark, source, str(tmp_path / "daily"))["published"]
+    assert_same_rows(*(read_table(spark, path, loads.HOURLY_SCHEMA) for path in (published, source)))
+
+
 def test_batches_come_out_the_same_in_small_passes_with_a_stop(spark, odd_data, tmp_path, monkeypatch):
     log, output = f"{odd_data}/shop_events.parquet", str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):

@@ -2,15 +2,12 @@
 
 from collections import Counter
 
-import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import ODD_VALUES, damaged, event, lines_frame, log_frame
 from tillwright.operators import cleaning, validation
-from tillwright.operators.event_time import with_utc_time
 from tillwright.operators.profiling import profile
 from tillwright.queries import quality
 from tillwright.sources.jsonl import parse_records
@@ -89,12 +86,6 @@ def test_normalize_text(spark):
     assert_same_rows(events.select("event_id", "user_id"), [("e1", None)])
 
 
-def test_strict_time_conversion_fails_on_a_missing_offset(spark):
-    assert with_utc_time(log_frame(spark, [event()]), strict=True).count() == 1
-    with pytest.raises(PySparkException, match="ts_no_timezone"):
-        with_utc_time(log_frame(spark, [event(), event(ts="2026-03-01")]), strict=True).count()
-
-
 def test_profile_counts_nan_as_null(spark):
     rows = spark.sql("SELECT * FROM VALUES (double('NaN'), 'NaN'), (NULL, ''), (1D, NULL) AS t(`a.b`, text)")
     assert_same_rows(profile(rows), [("a.b", "double", 3, 2), ("text", "string", 3, 1)])

@@ -94,6 +94,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each of the `JOBS`."""
     parser = argparse.ArgumentParser(prog="tillwright", description="Run a job over commerce events.")
     parser.add_argument("--save-tables", metavar="PATH", help="write the report's tables here as Parquet, in full")
     commands = parser.add_subparsers(required=True, metavar="job")

@@ -26,6 +26,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
+    """The time from `start` to `end` in seconds, fraction included."""
     return micros_between(start, end) / 1e6
 
 
@@ -44,6 +45,7 @@ def period_start(number: Column, length: timedelta) -> Column:
 
 
 def local_date(instant: Column, zone: str = BUSINESS_ZONE) -> Column:
+    """The instant's date in the zone."""
     return F.date_from_unix_date(period_no(instant, DAY, zone).cast("int"))
 
 

@@ -34,6 +34,7 @@ class PurchaseModel:
     weights: list[float]
 
     def score(self, users: DataFrame) -> DataFrame:
+        """Add the chance of a purchase, as `score`, to the rows of `users_as_of`."""
         log_odds = weighted_sum(map(F.log1p, FEATURES), self.weights, self.intercept)
         return users.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 

@@ -17,6 +17,7 @@ def save_model(spark: SparkSession, model: object, path: str) -> None:
 
 
 def load_model(spark: SparkSession, model_type: type[Model], path: str) -> Model:
+    """Read back what `save_model` stored."""
     return model_type(**json.loads(spark.read.text(path).first().value))
 
 

@@ -31,6 +31,7 @@ class TrafficModel:
     hour_shares: list[float]
 
     def predict(self, hour_no: Column) -> Column:
+        """The expected number of events in an hour."""
         weekday, hour = _place_in_week(hour_no, self.first_hour_no)
         return F.lit(self.day_volumes)[weekday] * F.lit(self.hour_shares)[hour]
 

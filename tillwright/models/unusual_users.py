@@ -43,6 +43,7 @@ class NormalUsers:
         return [F.col(trait) - mean for trait, mean in zip(TRAITS, self.means)]
 
     def distance(self) -> Column:
+        """The Mahalanobis distance of a row of `user_traits` from the normal user."""
         offsets = self._offsets()
         return F.sqrt(sum(weighted_sum(offsets, row) ** 2 for row in self.whitening))
 

@@ -14,6 +14,7 @@ from tillwright.functions.timestamps import DATE_LENGTH, at_offset, date_prefix
 from tillwright.operators.dedupe import keep_first
 from tillwright.operators.joins import lookup
 from tillwright.operators.ordered import with_position
+from tillwright.operators.projection import with_column_once
 from tillwright.operators.validation import is_valid, with_error_code
 from tillwright.operators.values import lenient_time, with_clock
 from tillwright.storage import checkpoint
@@ -34,23 +35,39 @@ def event_date(zone: str = BUSINESS_ZONE) -> Column:
     return calendar.local_date(F.col("instant"), zone).alias("event_date")
 
 
+def enriched_fields(zone: str = BUSINESS_ZONE) -> list[Column]:
+    """What the hourly table adds to a row's `instant`: its UTC text `event_dt_utc`, and the zone's date and hour."""
+    return [calendar.utc_text(F.col("instant")).alias("event_dt_utc"), *date_and_hour(local_hour_no(zone))]
+
+
+def _local_fields(zone: str) -> list[Column]:
+    local_time = calendar.local_time(F.col("instant"), zone)
+    return [local_time.alias("local_time"), event_date(zone).cast("string").alias("local_date")]
+
+
+def wall_minute_no() -> Column:
+    """The number of the minute that a row's `wall_clock` shows."""
+    return calendar.period_no(F.col("wall_clock"), MINUTE)
+
+
+def minute_fields(minute_no: Column) -> list[Column]:
+    """The text columns `event_date`, `event_hour` and `event_minute` of a minute's `period_no`."""
+    return [*date_and_hour(F.floor(minute_no / 60)), calendar.minute_text(minute_no).alias("event_minute")]
+
+
 def with_utc_time(events: DataFrame, strict: bool = False) -> DataFrame:
     """Put mixed offsets on one timeline.
 
     Adds `status` (`ok`, `ts_no_timezone` or `ts_format`), `event_time` (the instant) and `lenient_time`, which also
     reads a time without offset as UTC. With `strict`, any status but `ok` fails the run.
     """
-    status = F.when(F.col("instant").isNotNull(), "ok").when(F.col("wall_clock").isNotNull(), "ts_no_timezone")
-    timed = with_clock(events).select(
-        *events.columns,
-        status.otherwise("ts_format").alias("status"),
-        F.col("instant").alias("event_time"),
-        lenient_time().alias("lenient_time"),
-    )
+    fault = F.when(F.col("wall_clock").isNull(), "ts_format").otherwise("ts_no_timezone")
     if strict:
-        complaint = F.format_string("%s: '%s' is not a timestamp with an offset", "status", "ts")
-        return timed.where(F.assert_true(F.col("status") == "ok", complaint).isNull())
-    return timed
+        fault = F.raise_error(F.format_string("%s: '%s' is not a timestamp with an offset", fault, "ts"))
+    status = F.when(F.col("instant").isNotNull(), "ok").otherwise(fault)
+    return with_column_once(with_clock(events), "status", status).select(
+        *events.columns, "status", F.col("instant").alias("event_time"), lenient_time().alias("lenient_time")
+    )
 
 
 def with_local_time(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -70,24 +87,10 @@ def with_time_fields(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     return with_clock(events).select(*events.columns, *fields)
 
 
-def enriched_fields(zone: str = BUSINESS_ZONE) -> list[Column]:
-    """What the hourly table adds to a row's `instant`: its UTC text `event_dt_utc`, and the zone's date and hour."""
-    return [calendar.utc_text(F.col("instant")).alias("event_dt_utc"), *date_and_hour(local_hour_no(zone))]
-
-
-def _local_fields(zone: str) -> list[Column]:
-    local_time = calendar.local_time(F.col("instant"), zone)
-    return [local_time.alias("local_time"), event_date(zone).cast("string").alias("local_date")]
-
-
-def wall_minute_no() -> Column:
-    """The number of the minute that a row's `wall_clock` shows."""
-    return calendar.period_no(F.col("wall_clock"), MINUTE)
-
-
-def minute_fields(minute_no: Column) -> list[Column]:
-    """The text columns `event_date`, `event_hour` and `event_minute` of a minute's `period_no`."""
-    return [*date_and_hour(F.floor(minute_no / 60)), calendar.minute_text(minute_no).alias("event_minute")]
+def enrich_time(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Add the `enriched_fields`. A timestamp that names no instant fails the run."""
+    timed = with_utc_time(events, strict=True).withColumn("instant", F.col("event_time"))
+    return timed.select(*events.columns, *enriched_fields(zone))
 
 
 def bucket_by_hour(events: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:

@@ -76,10 +76,12 @@ class _Journal:
 
 
 def stored_events(spark: SparkSession, store_path: str) -> DataFrame:
+    """The store's events, one row per id."""
     return read_table(spark, f"{store_path}/events", STORED_SCHEMA)
 
 
 def user_totals(store_path: str) -> KeyedTable:
+    """The table that `refresh_user_totals` keeps."""
     return KeyedTable(f"{store_path}/totals", "user_id string, purchases bigint, purchase_total double", ["user_id"])
 
 
@@ -154,6 +156,8 @@ def merge_new_events(spark: SparkSession, input_path: str, store_path: str, sour
     # Recomputing this after the append has begun would give another answer, so it is checkpointed, not cached.
     judged = checkpoint(judged.join(known, "event_id", "left").withColumn("outcome", outcome))
     added = judged.where("outcome = 'added'").select(*_STORED)
+    if journal.has(_APPLIED) and not added.isEmpty():
+        raise ValueError(f"Delivery {delivery} was already applied, with other rows.")
     counts, *_ = concurrently(
         spark,
         judged.groupBy("outcome").count().collect,

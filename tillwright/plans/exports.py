@@ -4,13 +4,13 @@ The Parquet exports find their columns from the data. With `strict`, a malformed
 is written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
 from tillwright.events import EVENT_LOG_SCHEMA, FIELDS, UNKNOWN_DATE
 from tillwright.functions.calendar import HOUR, local_date, period_no
-from tillwright.functions.records import EXTRA, MALFORMED
+from tillwright.functions.records import MALFORMED
 from tillwright.jobs import Report, job
 from tillwright.operators.cleaning import coerced_fields
 from tillwright.operators.dedupe import keep_first, repeated_keys
@@ -23,7 +23,7 @@ from tillwright.sinks.jsonl import append_delivery, write_jsonl
 from tillwright.sinks.parquet import replace_partitions, replace_table
 from tillwright.sinks.quarantine import replace_lines
 from tillwright.sources.inference import FoundSchema, find_schema, inferred_table
-from tillwright.sources.jsonl import malformed_lines, parse_lines, records_with_keys, unpack_extra
+from tillwright.sources.jsonl import extra_if_any, malformed_lines, parse_lines, records_with_keys, unpack_extra
 from tillwright.sources.lines import read_lines
 from tillwright.sources.parquet import read_event_log, read_table
 
@@ -39,17 +39,17 @@ CLEANED_SCHEMA = (
 )
 
 
-def _wall_dates() -> list:
+def _wall_dates() -> list[Column]:
     """`event_date` by the wall clock of a row of `with_values`, and the `date` of its folder."""
     event_date = local_date(F.col("wall_clock"), "UTC").cast("string")
     return [event_date.alias("event_date"), F.coalesce(event_date, F.lit(UNKNOWN_DATE)).alias("date")]
 
 
-def _parse_once(lines: DataFrame, schema: FoundSchema, columns: list) -> DataFrame:
+def _parse_once(lines: DataFrame, schema: FoundSchema, columns: list[Column | str]) -> DataFrame:
     """The `columns` and extra keys of each record, in the same frame as the `line` of each malformed line."""
     parsed = with_values(parse_lines(lines, schema.types))
     line = F.when(F.col(MALFORMED), F.col("line")).alias("line")
-    return parsed.select("seq", *columns, *({EXTRA} & set(parsed.columns)), line)
+    return parsed.select("seq", *columns, *extra_if_any(parsed), line)
 
 
 def _records(parsed: DataFrame) -> DataFrame:
@@ -66,6 +66,7 @@ def daily_export(spark: SparkSession, input_path: str, output_path: str, strict:
     """Store the first copy of each event, as it came, under the day that its own clock shows.
 
     Only the days in the input are replaced in `events/`. Records without a readable date go to `date=unknown`.
+    Types are found per run, so a key that changes its type may be stored differently on different days.
     """
     lines = read_lines(spark, input_path)
     schema = find_schema(lines, strict)

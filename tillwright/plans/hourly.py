@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached
+from tillwright.functions.calendar import hour_text
 from tillwright.jobs import Report, job
 from tillwright.literals import literal_table
 from tillwright.operators.dedupe import clean_events
@@ -51,6 +52,14 @@ def reload_hours(spark: SparkSession, input_path: str, table_path: str, source:
     }
 
 
+def read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    """Any table stored by date and hour, with every column that some file has, and the folder values as text."""
+    if not any(name.startswith("date=") for name in child_names(spark, path)):
+        return spark.read.schema(CLEAN_HOURLY_SCHEMA).parquet(path)
+    folders = {"date": F.col("date").cast("string"), "hour": hour_text(F.col("hour").cast("int"))}
+    return spark.read.parquet(path, mergeSchema=True).withColumns(folders)
+
+
 def _rows_and_files(table: DataFrame) -> DataFrame:
     per_file = table.groupBy("date", "_metadata.file_path").count()
     return per_file.groupBy("date").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
@@ -77,25 +86,19 @@ def published_version(spark: SparkSession, daily_path: str) -> str:
 
 
 @job
-def compact_to_daily(
-    spark: SparkSession,
-    input_path: str,
-    daily_path: str,
-    schema: str = CLEAN_HOURLY_SCHEMA,
-    rows_per_file: int | None = None,
-) -> Report:
+def compact_to_daily(spark: SparkSession, input_path: str, daily_path: str, rows_per_file: int | None = None) -> Report:
     """Rewrite an hourly table by date alone, in few large files, keeping the hour in the rows.
 
     A date gets one file per `rows_per_file` rows and never more than it had, so a busy date is still written by
     many tasks. The result goes to a new `version=N` folder, which is published only if every date has kept its
     number of rows. Readers find it with `published_version`.
     """
-    hourly = read_table(spark, input_path, schema)
+    hourly = read_hourly(spark, input_path)
     before = {row.date: row for row in _rows_and_files(hourly).collect()}
     target = f"{daily_path}/version={max(folder_numbers(spark, daily_path, 'version'), default=0) + 1}"
     _one_task_per_file(hourly, before, rows_per_file).write.partitionBy("date").parquet(target)
 
-    after = {row.date: row for row in _rows_and_files(read_table(spark, target, schema)).collect()}
+    after = {row.date: row for row in _rows_and_files(read_table(spark, target, hourly.schema)).collect()}
     if {date: row.rows for date, row in before.items()} != {date: row.rows for date, row in after.items()}:
         raise CompactionError(f"The row counts of {target} differ from those of {input_path}.")
     mark(spark, f"{target}/{_PUBLISHED}")

@@ -32,6 +32,7 @@ class KeyedTable:
         return exists(spark, f"{self.path}/version={version}/{marker}")
 
     def has_version(self, spark: SparkSession, version: int) -> bool:
+        """Whether that batch was applied in full."""
         return self._has(spark, version, _CHANGES) or self._has(spark, version, _SNAPSHOT)
 
     def _live_versions(self, spark: SparkSession) -> list[int]:
@@ -44,6 +45,7 @@ class KeyedTable:
         return live
 
     def latest_version(self, spark: SparkSession) -> int | None:
+        """The last batch that was applied in full, if any."""
         return max(self._live_versions(spark), default=None)
 
     def _history(self, spark: SparkSession, versions: list[int]) -> DataFrame:

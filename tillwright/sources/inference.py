@@ -8,9 +8,9 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Long
 
 from tillwright.events import FIELDS
 from tillwright.functions import json_text
-from tillwright.functions.records import EXTRA, MALFORMED
+from tillwright.functions.records import MALFORMED
 from tillwright.operators.projection import with_column_once
-from tillwright.sources.jsonl import MalformedInputError, non_blank, parse_records, unpack_extra
+from tillwright.sources.jsonl import MalformedInputError, extra_if_any, non_blank, parse_records, unpack_extra
 from tillwright.storage import checkpoint
 
 # Beyond this, keys are data (ids, say) rather than columns, and belong in a map.
@@ -106,7 +106,7 @@ def inferred_table(lines: DataFrame, schema: FoundSchema | None = None) -> DataF
         for name in FIELDS
         if name in types
     ]
-    return unpack_extra(records.select(*fields, *({EXTRA} & set(records.columns))))
+    return unpack_extra(records.select(*fields, *extra_if_any(records)))
 
 
 def describe_drift(lines: DataFrame) -> DataFrame:

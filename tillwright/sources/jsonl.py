@@ -148,6 +148,11 @@ def _free_names(keys: Iterable[str], taken: Iterable[str]) -> list[str]:
     return names
 
 
+def extra_if_any(records: DataFrame) -> list[str]:
+    """`EXTRA` for a selection, or nothing if no keys beyond the event fields were read."""
+    return [EXTRA] if EXTRA in records.columns else []
+
+
 def unpack_extra(records: DataFrame) -> DataFrame:
     """Turn `EXTRA` into one column per key. A name that is taken, in any case, gets a suffix: `note_2`."""
     if EXTRA not in records.columns:

@@ -17,11 +17,13 @@ from tillwright.streaming.runner import for_each_batch, run_streams
 
 
 def minute_counts(output_path: str) -> KeyedTable:
+    """The table that `minute_counts_stream` keeps."""
     schema = "minute_start timestamp, events bigint, purchases bigint"
     return KeyedTable(f"{output_path}/minutes", schema, ["minute_start"])
 
 
 def reject_windows(output_path: str) -> KeyedTable:
+    """The table that `reject_alerts_stream` keeps."""
     schema = "window_start timestamp, received bigint, rejected bigint, alert boolean"
     return KeyedTable(f"{output_path}/windows", schema, ["window_start"])
 

@@ -29,11 +29,13 @@ _PURCHASES_SCHEMA = "user_id string, week bigint, earliest timestamp, latest tim
 
 
 def user_revenue(output_path: str) -> KeyedTable:
+    """The table that `user_revenue_stream` keeps."""
     schema = "user_id string, purchases bigint, purchase_total double, last_seq bigint"
     return KeyedTable(f"{output_path}/revenue", schema, ["user_id"])
 
 
 def live_sessions(output_path: str) -> KeyedTable:
+    """The table that `sessions_stream` keeps. Both ends are in the key, so a batch reads only recent sessions."""
     schema = (
         "user_id string, session_start timestamp, session_end timestamp, "
         "events bigint, purchases bigint, purchase_total double"
@@ -42,6 +44,7 @@ def live_sessions(output_path: str) -> KeyedTable:
 
 
 def unmatched_refunds(output_path: str) -> KeyedTable:
+    """The list that `unmatched_refunds_stream` keeps."""
     schema = "event_id string, user_id string, amount double, event_time timestamp"
     return KeyedTable(f"{output_path}/refunds", schema, ["event_id"])
 
