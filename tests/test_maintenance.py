@@ -210,6 +210,14 @@ def test_batches_come_out_the_same_in_small_passes_with_a_stop(spark, odd_data,
     assert data_files(tmp_path) == files
 
 
+def test_rows_that_join_a_finished_batch_are_reported(spark, tmp_path):
+    reports = [
+        batches.resume_load(spark, write_log(tmp_path / f"{rows}.parquet", [event()] * rows), str(tmp_path / "out"))
+        for rows in (1, 2)
+    ]
+    assert [(report["failed"], report["outgrown_dates"]) for report in reports] == [(False, []), (True, ["2026-03-01"])]
+
+
 def test_a_day_moves_between_held_and_published(spark, tmp_path):
     next_day, output = datetime(2026, 3, 1, 17, tzinfo=UTC), str(tmp_path / "gated")
     log = write_log(tmp_path / "log.parquet", [event("e1"), event("x2"), event("e3", received_at=next_day)])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwright.session import configure
 from tillwright.storage import overlap
 
-# Maps names to figures, or to DataFrames where a result grows with the data. A true `failed` marks a refused run.
+# Maps names to figures, or to DataFrames where a result grows with the data. A true `failed` marks a failed run.
 Report = dict[str, Any]
 
 _Arguments = ParamSpec("_Arguments")

@@ -45,7 +45,7 @@ class BatchLoad:
             F.count("*").alias("received"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
         )
         self._days = {day.batch_date: day for day in days.collect()}
-        self._finished = {row.batch_date for row in self._ledger().collect()}
+        self._finished = {row.batch_date: row.received for row in self._ledger().collect()}
 
     def _ledger(self) -> DataFrame:
         return read_table(self._spark, f"{self._path}/ledger", _LEDGER_SCHEMA)
@@ -60,7 +60,11 @@ class BatchLoad:
 
     def pending(self) -> list[str]:
         """The dates of the batches that are not finished, earliest first."""
-        return sorted(self._days.keys() - self._finished)
+        return sorted(self._days.keys() - self._finished.keys())
+
+    def outgrown(self) -> list[str]:
+        """The dates of finished batches that have gained rows since, because they were loaded too early."""
+        return sorted(date for date, day in self._days.items() if day.received > self._finished.get(date, day.received))
 
     def write(self, dates: Sequence[str]) -> list[Batch]:
         """Write the rows of the next pending batches, without recording them.
@@ -89,7 +93,7 @@ class BatchLoad:
         """Enter written batches in the ledger, as one file, so that all of them count or none does."""
         if batches:
             append_rows(literal_table(self._spark, batches, _LEDGER_SCHEMA), f"{self._path}/ledger")
-            self._finished.update(batch.batch_date for batch in batches)
+            self._finished |= {batch.batch_date: batch.received for batch in batches}
 
     def summary(self) -> DataFrame:
         """The ledger, with the `rejected` and `loaded` rows that are actually found for each batch."""
@@ -110,10 +114,12 @@ def resume_load(spark: SparkSession, input_path: str, output_path: str, days_per
     """Load the arrival days of an event log that are not finished yet, dropping ids that any earlier row had.
 
     A backlog is worked off `days_per_pass` days at a time. Fewer days lose less work to a stop; more days read the
-    earlier ids less often. The outcome is the same. Pass only days that are over: a finished day is not reopened.
+    earlier ids less often. The outcome is the same. A finished day is not reopened, so pass only days that are over.
+    The run is reported as failed if such a day has gained rows.
     """
     load = BatchLoad(read_event_log(spark, input_path), output_path)
     dates = load.pending()
     for start in range(0, len(dates), days_per_pass):
         load.record(load.write(dates[start : start + days_per_pass]))
-    return {"loaded_dates": dates, "batches": load.summary()}
+    outgrown = load.outgrown()
+    return {"loaded_dates": dates, "outgrown_dates": outgrown, "failed": bool(outgrown), "batches": load.summary()}

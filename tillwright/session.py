@@ -3,7 +3,7 @@
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Can be changed on a running session.
+# Can be changed on a running session. They affect how fast a query runs, never what it returns or writes.
 SQL_DEFAULTS = {
     # Split the hot key of a join even if the aggregation that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -12,8 +12,6 @@ SQL_DEFAULTS = {
     # Event rows compress very well, so even a small shuffle partition is a lot of parsing or many folders to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Unlike the default INT96, this type has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams remember every event id, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,8 +30,12 @@ LOCAL_DEFAULTS = {
     ),
 }
 
-# Only take effect when the session starts.
+# Unlike the default INT96, this type has statistics, so time filters skip row groups.
+PARQUET_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# Only for a session that the library starts itself.
 STARTUP_DEFAULTS = {
+    **PARQUET_TIMESTAMPS,
     "spark.app.name": "tillwright",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

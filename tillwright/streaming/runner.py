@@ -1,40 +1,46 @@
 """Starting streaming queries and handing their batches to ordinary DataFrame code."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwright.session import PARQUET_TIMESTAMPS
+
 BatchHandler = Callable[[DataFrame, int], None]
 BatchCheck = Callable[[SparkSession, int], bool]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
+@contextmanager
+def _using(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    with ExitStack() as stack:
+        for key, value in settings.items():
+            stack.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
+        yield
+
+
 def for_each_batch(stream: DataFrame, handle: BatchHandler, done: BatchCheck | None = None) -> DataStreamWriter:
     """Call `handle` with the new or updated rows of each batch and the batch's number.
 
     After a stop the last batch may come again, with the same rows and number, so `handle` must be repeatable,
     unless `done` recognizes such a batch. It is then only read, which the stream needs to update its own state.
     """
-    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
-
-    def with_adaptive_execution(batch: DataFrame, number: int) -> None:
-        # Spark turns it off in a stream's private session. The handler runs batch queries, which need it to split
-        # hot keys and large folders.
-        settings = batch.sparkSession.conf
-        for_streams = settings.get(_ADAPTIVE)
-        settings.set(_ADAPTIVE, adaptive)
-        try:
+    # Spark turns adaptive execution off in a stream's private session. The handler runs batch queries, which need
+    # it to split hot keys and large folders.
+    batch_settings = {_ADAPTIVE: stream.sparkSession.conf.get(_ADAPTIVE), **PARQUET_TIMESTAMPS}
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with _using(batch.sparkSession, batch_settings):
             if done and done(batch.sparkSession, number):
                 batch.write.format("noop").mode("append").save()
             else:
                 handle(batch, number)
-        finally:
-            settings.set(_ADAPTIVE, for_streams)
 
-    return stream.writeStream.outputMode("update").foreachBatch(with_adaptive_execution)
+    return stream.writeStream.outputMode("update").foreachBatch(run_batch)
 
 
 def run_streams(writers: dict[str, DataStreamWriter], state_path: str, every_seconds: float | None = None) -> None:
