@@ -36,8 +36,11 @@ def test_daily_load(spark, data_dir):
     assert_same_rows(jobs.csv_daily_load(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 5_000, 10**9], ids=["by lines", "mixed", "whole"])
-def test_files_read_the_same_whole_and_by_lines(spark, settings, odd_data, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize(("whole_file_bytes", "chunk_lines"), [(0, 1), (0, 3), (5_000, 1000), (10**9, 1000)])
+def test_files_read_the_same_whole_and_in_chunks(
+    spark, settings, monkeypatch, odd_data, tmp_path, whole_file_bytes, chunk_lines
+):
+    monkeypatch.setattr("tillwright.sources.csv.CHUNK_LINES", chunk_lines)
     settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     for file in plain.table(odd_data, "csv_files"):
         (tmp_path / f"{file['file_id']:03}").write_bytes(file["csv_text"].encode())

@@ -2,34 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions import csv_text
-from tillwright.operators.joins import lookup
-from tillwright.operators.ordered import with_running_sum
 from tillwright.operators.projection import with_column_once
 from tillwright.sources.inference import MAX_COLUMNS
-from tillwright.sources.lines import TEXT_OPTIONS, in_order, is_archive, located
+from tillwright.sources.lines import TEXT_OPTIONS, is_archive
+from tillwright.storage import checkpoint
 
-# A file up to this size is split into records by one task, without a shuffle. Larger ones go line by line.
+# A file up to this size is split into records by one task, without a shuffle. Larger ones are cut into chunks.
 WHOLE_FILE_BYTES = 32 * 2**20
+CHUNK_LINES = 8192
 
 
 def _names_in(header: Column) -> Column:
     return F.transform(csv_text.fields_in(header), csv_text.unquoted)
 
 
-def _places(header: Column, columns: Sequence[str]) -> Column:
-    """The index of each column in the header; -1 if it is not there."""
-    names = _names_in(header)
-    return F.array(*((F.array_position(names, name) - 1).cast("int") for name in columns))
+def _split_records(texts: DataFrame) -> DataFrame:
+    return with_column_once(texts, "records", csv_text.records_in(F.col("csv_text"))).drop("csv_text")
 
 
-def _select_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _select_fields(pieces: DataFrame, columns: Sequence[str], header: Column, records_before: Column) -> DataFrame:
+    """One row for each of the `records` of a file, or of a piece of one, except the header."""
+    places = F.array(*((F.array_position(_names_in(header), name) - 1).cast("int") for name in columns))
+    records = (
+        pieces.select("file_id", "records", places.alias("places"), records_before.cast("bigint").alias("before"))
+        .select("file_id", "places", "before", F.posexplode("records").alias("offset", "record"))
+        .withColumn("record_no", F.col("before") + F.col("offset"))
+    )
     fields = with_column_once(records.where("record_no > 0"), "fields", csv_text.fields_in(F.col("record")))
     values = (csv_text.unquoted(F.get("fields", F.col("places")[i])).alias(name) for i, name in enumerate(columns))
-    return fields.select("file_id", F.col("record_no").cast("bigint"), *values)
+    return fields.select("file_id", "record_no", *values)
 
 
 def parse_csv(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -37,38 +42,59 @@ def parse_csv(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     An empty field is ''. A field that the header or a short record lacks is null. Surplus fields are dropped.
     """
-    records = (
-        with_column_once(files, "records", csv_text.records_in(F.col("csv_text")))
-        .withColumn("places", _places(F.get("records", 0), columns))
-        .select("file_id", "places", F.posexplode("records").alias("record_no", "record"))
+    return _select_fields(_split_records(files), columns, F.get("records", 0), F.lit(0))
+
+
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Runs of up to `CHUNK_LINES` lines, with the number and the first place of those that open or close a quote."""
+    line_no, toggles = F.col("line_no"), csv_text.quote_count(F.col("line")) % 2 == 1
+    ended = F.struct(line_no, F.concat("line", F.lit("\n")).alias("line"))
+    return lines.groupBy("file_id", "block_start", F.expr(f"line_no div {CHUNK_LINES}").alias("chunk_no")).agg(
+        F.sort_array(F.collect_list(ended))["line"].alias("lines"),
+        F.count_if(toggles).alias("toggles"),
+        (F.min(F.when(toggles, line_no)) - F.min(line_no) + 1).cast("int").alias("first_toggle"),
     )
-    return _select_fields(records, columns)
 
 
-def _parse_by_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`parse_csv` for `lines` (`file_id`, `seq`, `line`), so that no task needs a whole file.
+def _pieces(chunks: DataFrame) -> DataFrame:
+    """Move the cuts between chunks to the ends of records, giving each file as numbered pieces of `csv_text`.
 
-    A line starts a record unless an odd number of quotes precedes it in its file. Counting those starts numbers
-    the records, and the lines of a record with line breaks in its fields are then put together again.
+    A chunk begins inside a quoted field if an odd number of lines before it opened or closed one. Its lines up to
+    the one that closes the field then belong to the piece before. The window sees only the counts, not the text.
     """
-    line = F.col("line")
-    quotes = csv_text.quote_count(line)
-    outside_quotes = (F.col("quotes") - quotes) % 2 == 0
-    filled = with_running_sum(lines, ["file_id"], ["seq"], quotes, "quotes").where(
-        ~(outside_quotes & line.isin("", "\r"))
+    key = ["file_id", "block_start", "chunk_no"]
+    earlier = Window.partitionBy("file_id").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+    inside, cut, piece = F.col("inside"), F.col("cut"), F.col("piece")
+    cuts = chunks.withColumn("inside", F.coalesce(F.sum("toggles").over(earlier), F.lit(0)) % 2 == 1).select(
+        *key,
+        F.when(inside, F.coalesce("first_toggle", F.lit(CHUNK_LINES))).otherwise(0).alias("cut"),
+        F.count_if(~inside | (F.col("toggles") > 0)).over(earlier).alias("piece"),
     )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("seq", line)))["line"], "\n")
-    records = (
-        with_running_sum(filled, ["file_id"], ["seq"], outside_quotes.cast("int"), "starts")
-        .groupBy("file_id", (F.col("starts") - 1).alias("record_no"))
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+    halves = F.stack(F.lit(2), piece, F.slice("lines", 1, cut), piece + 1, F.slice("lines", cut + 1, CHUNK_LINES))
+    in_order = F.sort_array(F.collect_list(F.struct(*key, F.array_join("lines", "").alias("text"))))
+    return (
+        chunks.join(cuts, key)
+        .select(*key, halves.alias("piece", "lines"))
+        .groupBy("file_id", "piece")
+        .agg(F.array_join(in_order["text"], "").alias("csv_text"))
     )
-    headers = records.where("record_no = 0").select("file_id", _places(F.col("record"), columns).alias("places"))
-    return _select_fields(lookup(records, headers, ["file_id"]), columns)
+
+
+def _parse_in_pieces(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`parse_csv` for the lines of files that are too large for one task."""
+    pieces = checkpoint(_split_records(_pieces(checkpoint(_chunks(lines)))))
+    so_far, count = Window.partitionBy("file_id").orderBy("piece"), F.col("count")
+    starts = pieces.selectExpr("file_id", "piece", "size(records) AS count", "get(records, 0) AS first").select(
+        "file_id",
+        "piece",
+        F.first("first", ignorenulls=True).over(so_far).alias("header"),
+        (F.sum(count).over(so_far) - count).alias("records_before"),
+    )
+    return _select_fields(pieces.join(starts, ["file_id", "piece"]), columns, F.col("header"), F.col("records_before"))
 
 
 def _header_names(lines: DataFrame) -> list[str]:
-    first_line = F.regexp_replace(F.min_by("line", "seq"), r"\A\x{FEFF}|\r\z", "")
+    first_line = F.regexp_replace(F.min_by("line", F.struct("block_start", "line_no")), r"\A\x{FEFF}|\r\z", "")
     headers = lines.where(~F.col("line").isin("", "\r")).groupBy("file_id").agg(first_line.alias("header"))
     names = headers.select(F.posexplode(_names_in(F.col("header"))).alias("place", "name"))
     found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").take(MAX_COLUMNS + 1)
@@ -77,19 +103,26 @@ def _header_names(lines: DataFrame) -> list[str]:
     return [row.name for row in found]
 
 
-def _archived(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The files of an archive, whole and as lines, both with the file's `size`."""
-    files = spark.read.parquet(path).select("file_id", "csv_text", F.octet_length("csv_text").alias("size"))
-    return files, files.select("file_id", "size", F.posexplode(F.split("csv_text", "\n")).alias("seq", "line"))
-
-
-def _stored(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Like `_archived`, for the files themselves. A filter on `size` keeps the other files from being opened."""
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's `file_id`, `csv_text` and `size`. A real file is not opened if a filter on its size rejects it."""
+    if is_archive(path):
+        return spark.read.parquet(path).select("file_id", "csv_text", F.octet_length("csv_text").alias("size"))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    lines = located(spark.read.options(**TEXT_OPTIONS).text(path), F.col("_metadata.file_size").alias("size"))
-    return (
-        files.selectExpr("path AS file_id", "CAST(content AS string) AS csv_text", "length AS size"),
-        lines.withColumn("file_id", F.col("file_name")),
+    return files.selectExpr("_metadata.file_path AS file_id", "CAST(content AS string) AS csv_text", "length AS size")
+
+
+def _lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+    """The lines of the files above a size. `line_no` counts on without gaps within each block of a file."""
+    if is_archive(path):
+        files = _whole_files(spark, path).where(F.col("size") > larger_than)
+        lines = F.posexplode(F.split("csv_text", "\n")).alias("line_no", "line")
+        return files.select("file_id", F.lit(0).alias("block_start"), lines)
+    text = spark.read.options(**TEXT_OPTIONS).text(path).where(F.col("_metadata.file_size") > larger_than)
+    return text.selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
     )
 
 
@@ -99,14 +132,12 @@ def read_csv(
     """Read UTF-8 CSV files as `parse_csv` does. `columns` defaults to every name that some header has.
 
     `path` is a file, a folder or a glob, whose paths serve as `file_id`, or an archive with one row per file.
-    Input order is `file_id`, then `record_no`.
+    Input order is `file_id`, then `record_no`. In a large file, quotes may stand only in quoted fields.
     """
-    files, lines = (_archived if is_archive(path) else _stored)(spark, path)
+    files, is_large = _whole_files(spark, path), F.col("size") > whole_file_bytes
     if columns is None:
-        columns = _header_names(in_order(lines))
-    is_large = F.col("size") > whole_file_bytes
+        columns = _header_names(_lines(spark, path))
     records = parse_csv(files.where(~is_large), columns)
     if files.where(is_large).isEmpty():
         return records
-    large = in_order(lines.where(is_large)).select("file_id", "seq", "line")
-    return records.unionByName(_parse_by_lines(large, columns))
+    return records.union(_parse_in_pieces(_lines(spark, path, whole_file_bytes), columns))
