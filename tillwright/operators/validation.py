@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +103,7 @@ def ledger_rules() -> tuple[Rule, ...]:
     return (*event_rules(), finite)
 
 
-@cache
+@lru_cache(maxsize=8)
 def _first_broken(rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*(F.when(~rule.passed, rule.code) for rule in rules))
 

@@ -6,7 +6,7 @@ gathered in one task, as they would be for a stateful function per key.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached
@@ -19,7 +19,6 @@ from tillwright.operators.validation import is_valid, usable_events, with_error_
 from tillwright.operators.values import of_kind
 from tillwright.sinks.parquet import replace_table
 from tillwright.sinks.upsert import KeyedTable
-from tillwright.sources.parquet import read_table
 from tillwright.streaming.feeds import event_stream
 from tillwright.streaming.first_arrivals import for_first_arrivals
 from tillwright.streaming.runner import run_streams
@@ -120,28 +119,37 @@ def sessions_stream(
     run_streams({"sessions": writer}, state_path, every_seconds)
 
 
+def _week() -> Column:
+    return period_no(F.col("event_time"), WEEK).alias("week")
+
+
+def _purchase_weeks(stored: KeyedTable, payments: DataFrame) -> DataFrame:
+    """The `earliest` and `latest` purchase so far of each user and week that a batch's payments can bear on."""
+    weeks = F.when(of_kind("refund"), F.array(_week(), _week() - 1)).otherwise(F.array(_week()))
+    time = F.col("event_time")
+    return (
+        stored.read_keys(payments.select("user_id", F.explode(weeks).alias("week")).distinct())
+        .union(payments.where(of_kind("purchase")).select("user_id", _week(), time, time))
+        .groupBy("user_id", "week")
+        .agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    )
+
+
 def _with_covered(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
     """Add whether the user bought anything in the week up to each refund.
 
     That week overlaps two numbered weeks, so it is enough to know the earliest purchase of the refund's own week
     and the latest of the week before.
     """
-    time = F.col("event_time")
-    weekly = refunds.withColumn("week", period_no(time, WEEK))
     bounds = (
-        lookup(purchases, refunds.select("user_id").distinct(), ["user_id"], "semi")
-        .selectExpr("user_id", "stack(2, week, earliest, NULL, week + 1, NULL, latest) AS (week, own, prior)")
+        purchases.selectExpr("user_id", "stack(2, week, earliest, NULL, week + 1, NULL, latest) AS (week, own, prior)")
         .groupBy("user_id", "week")
         .agg(F.min("own").alias("own"), F.max("prior").alias("prior"))
     )
-    covered = ((F.col("own") <= time) | (micros_between(F.col("prior"), time) <= micros(WEEK))).eqNullSafe(True)
-    return lookup(weekly, bounds, ["user_id", "week"]).select(*refunds.columns, covered.alias("covered"))
-
-
-def _purchase_weeks(payments: DataFrame) -> DataFrame:
     time = F.col("event_time")
-    weeks = payments.where(of_kind("purchase")).groupBy("user_id", period_no(time, WEEK).alias("week"))
-    return weeks.agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+    covered = ((F.col("own") <= time) | (micros_between(F.col("prior"), time) <= micros(WEEK))).eqNullSafe(True)
+    weekly = lookup(refunds.select("*", _week()), bounds, ["user_id", "week"])
+    return weekly.select(*refunds.columns, covered.alias("covered"))
 
 
 def _list_changes(new: DataFrame, listed: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -155,15 +163,16 @@ def unmatched_refunds_stream(
     spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
 ) -> None:
     """Keep a list of clean refunds whose user bought nothing in the week before. A late purchase withdraws them."""
-    table, purchases_path = unmatched_refunds(output_path), f"{state_path}/purchases"
+    table = unmatched_refunds(output_path)
+    purchases = KeyedTable(f"{state_path}/purchases", _PURCHASES_SCHEMA, ["user_id", "week"])
 
     def update(firsts: DataFrame, batch: int) -> None:
         columns = ("event_id", "user_id", "amount_value AS amount", "instant AS event_time", "kind")
-        with cached(usable_events(firsts).where(~of_kind("view")).selectExpr(*columns)) as payments:
-            replace_table(_purchase_weeks(payments), f"{purchases_path}/batch={batch}")
-            purchases = read_table(firsts.sparkSession, purchases_path, _PURCHASES_SCHEMA)
+        payments = usable_events(firsts).where(~of_kind("view")).selectExpr(*columns)
+        with cached(payments), cached(_purchase_weeks(purchases, payments)) as weeks:
+            purchases.apply(batch, weeks)
             refunds = payments.where(of_kind("refund")).drop("kind")
-            table.apply(batch, _list_changes(refunds, table.read(firsts.sparkSession), purchases))
+            table.apply(batch, _list_changes(refunds, table.read(firsts.sparkSession), weeks))
 
     writer = for_first_arrivals(event_stream(spark, input_path), update, done=table.has_version)
     run_streams({"refunds": writer}, state_path, every_seconds)
