@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.storage import stored_bytes
+from tillwright.sources.parquet import spread_if_small
 
 # Only a line feed ends a line. A carriage return before it is white space, and is kept in the quarantine.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-_SMALL_INPUT_BYTES = 32 * 2**20
-_BYTES_WORTH_A_TASK = 256 * 2**10
-
 
 def is_archive(path: str) -> bool:
     """Whether the path names raw files that were packed into a Parquet table, rather than the files themselves."""
@@ -38,18 +35,11 @@ def in_order(rows: DataFrame) -> DataFrame:
     return rows.select(seq.alias("seq"), "*").drop("block_start")
 
 
-def _spread_if_small(lines: DataFrame, size: int) -> DataFrame:
-    """Deal a small archive out to several tasks. It has few row groups, and parsing costs more than this shuffle."""
-    tasks = min(lines.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return lines.repartition(tasks) if tasks > 1 and size <= _SMALL_INPUT_BYTES else lines
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the files at `path`, with `seq` (its place in the input), `file_name` and `line`.
 
     `path` is a file, a folder, a glob, or an archive with those columns.
     """
     if is_archive(path):
-        archive = spark.read.parquet(path)
-        return _spread_if_small(archive, stored_bytes(archive))
+        return spread_if_small(spark.read.parquet(path))
     return in_order(located(spark.read.options(**TEXT_OPTIONS).text(path)))

@@ -6,7 +6,17 @@ from pyspark.sql.types import StructType
 from tillwright.events import EVENT_LOG_SCHEMA
 from tillwright.functions.text import named
 from tillwright.literals import as_struct, literal_table
-from tillwright.storage import exists
+from tillwright.storage import exists, stored_bytes
+
+_SMALL_INPUT_BYTES = 32 * 2**20
+_BYTES_WORTH_A_TASK = 256 * 2**10
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal a table of a few small files out to all cores, for work that costs more per row than this shuffle."""
+    size = stored_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks) if size <= _SMALL_INPUT_BYTES and tasks > len(scan.inputFiles()) else scan
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:

@@ -7,6 +7,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +76,14 @@ def folder_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     return sorted(int(child.removeprefix(prefix)) for child in child_names(spark, folder) if child.startswith(prefix))
 
 
+@contextmanager
+def new_file(spark: SparkSession, path: str) -> Iterator[Callable[[bytes], None]]:
+    """Create a file that does not exist yet, and give the function that appends to it."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        yield stream.write
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It appears atomically on every store, so it can commit what was written before."""
     file_system, location = _locate(spark, path)
