@@ -1,15 +1,20 @@
 """Reading and writing CSV agrees with Python's `csv` module."""
 
+import gzip
+import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import plain
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import AWKWARD_TEXT, column_frame, damaged, data_files
 from tillwright.queries import files, jobs
 from tillwright.sinks.csv import write_csv
+from tillwright.sources import csv
 from tillwright.sources.csv import read_csv
+from tillwright.sources.lines import text_files
 
 COLUMNS = [*plain.FIELDS, "note"]
 
@@ -36,18 +41,46 @@ def test_daily_load(spark, data_dir):
     assert_same_rows(jobs.csv_daily_load(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("whole_file_bytes", "chunk_lines"), [(0, 1), (0, 3), (5_000, 1000), (10**9, 1000)])
-def test_files_read_the_same_whole_and_in_chunks(
-    spark, settings, monkeypatch, odd_data, tmp_path, whole_file_bytes, chunk_lines
+@pytest.mark.parametrize(("split_bytes", "chunk_lines"), [("1500", 1), ("1500", 3), ("700", 1000), ("128m", 1000)])
+def test_files_read_the_same_at_every_split_and_chunk_size(
+    spark, settings, monkeypatch, odd_data, tmp_path, split_bytes, chunk_lines
 ):
-    monkeypatch.setattr("tillwright.sources.csv.CHUNK_LINES", chunk_lines)
-    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    for file in plain.table(odd_data, "csv_files"):
-        (tmp_path / f"{file['file_id']:03}").write_bytes(file["csv_text"].encode())
-    records = rows_of(read_csv(spark, str(tmp_path), COLUMNS, whole_file_bytes))
-    assert_same_rows([(int(path[-3:]), *rest) for path, *rest in records], expected_records(odd_data))
-    archived = read_csv(spark, f"{odd_data}/csv_files.parquet", COLUMNS, whole_file_bytes)
-    assert_same_rows(archived, expected_records(odd_data))
+    monkeypatch.setattr(csv, "CHUNK_LINES", chunk_lines)
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": "0"})
+    # Made-up files with deliberately stray, doubled and unclosed quotes.
+    draw = random.Random(chunk_lines)
+    scraps = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "é", '12" pipe']
+    texts = [file["csv_text"] for file in plain.table(odd_data, "csv_files")]
+    texts += ["event_id,note,ts\n" + "".join(draw.choices(scraps, k=400)) + "\n" for _ in range(12)]
+    for number, text in enumerate(texts):
+        name, pack = (f"{number}.csv.gz", gzip.compress) if number % 3 == 0 else (f"{number}.csv", bytes)
+        (tmp_path / name).write_bytes(pack(text.encode()))
+    expected = [
+        (number, record_no, *map(record.get, COLUMNS))
+        for number, text in enumerate(texts)
+        for record_no, record in enumerate(plain.csv_records(text), 1)
+    ]
+    records = rows_of(read_csv(spark, str(tmp_path), COLUMNS))
+    assert_same_rows([(int(path.split("/")[-1].split(".")[0]), *rest) for path, *rest in records], expected)
+    archive = spark.createDataFrame(enumerate(texts), "file_id bigint, csv_text string")
+    assert_same_rows(csv.parse_csv(archive, COLUMNS), expected)
+
+
+def test_a_stray_quote_leaves_the_pieces_bounded(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv, "CHUNK_LINES", 50)
+    (tmp_path / "a.csv").write_text('event_id,note\ne0,12" pipe\n' + 'e1,plain\n' * 1000 + 'e2,"two\nlines"\n' * 1000)
+    pieces = csv.record_pieces(text_files(spark, str(tmp_path))).collect()
+    assert max(piece.csv_text.count("\n") for piece in pieces) <= 51
+    counts = read_csv(spark, str(tmp_path)).groupBy("event_id", "note").count()
+    assert_same_rows(counts, [("e0", '12" pipe', 1), ("e1", "plain", 1000), ("e2", "two\nlines", 1000)])
+
+
+def test_a_quote_that_swallows_too_much_fails_the_read(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv, "CHUNK_LINES", 50)
+    monkeypatch.setattr(csv, "MAX_RECORD_BYTES", 2000)
+    (tmp_path / "a.csv").write_text('event_id,note\ne0,"never closed\n' + "e1,plain\n" * 1000)
+    with pytest.raises(PySparkException, match="a.csv is open for over 2000 bytes"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_columns_default_to_all_headers(spark, tmp_path):

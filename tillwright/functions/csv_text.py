@@ -2,18 +2,24 @@
 
 Spark's CSV reader applies one header to all files, cannot tell an empty field from a missing one, and misreads
 some fields in which a comma follows a doubled quote. CSV is therefore split with these expressions.
+
+A quote opens a field only at the field's start. Anywhere else, as in `12" pipe`, it is an ordinary character. Text
+after the closing quote still belongs to the field, and a quote that is never closed runs to the end of the file.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\ufeff)?+((?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+)"
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,\n]*+'
+_ENDED_RECORD = rf"(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}\n"
 
 
 def records_in(text: Column) -> Column:
-    """The text of each record, header included. Empty lines and a byte order mark are skipped."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    """The text of each record, header included. Empty lines are skipped."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def fields_in(record: Column) -> Column:
@@ -24,9 +30,18 @@ def fields_in(record: Column) -> Column:
 
 def unquoted(field: Column) -> Column:
     """The value of a field."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED})', 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, rf'\A"{_QUOTED}"?', "")
+    return F.when(field.startswith('"'), F.concat(inner, after)).otherwise(field)
+
+
+def ends_in_quotes(lines: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open after some whole lines."""
+    text = F.concat(F.lit('"' * starts_in_quotes), lines)
+    return F.when(lines.contains('"'), ~text.rlike(rf"\A(?:{_ENDED_RECORD})*+\z")).otherwise(starts_in_quotes)
 
 
-def quote_count(text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def open_record_length(lines: Column) -> Column:
+    """How many characters of some lines that start in a quoted field finish that record. Null if it goes on."""
+    rest = F.regexp_substr(F.concat(F.lit('"'), lines), F.lit(rf"\A{_ENDED_RECORD}"))
+    return F.length(rest) - 1

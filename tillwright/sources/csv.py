@@ -1,4 +1,8 @@
-"""CSV files as text columns, each file by its own header."""
+"""CSV files as text columns, each file by its own header.
+
+Files of every size, compressed or not, are read as lines and cut into chunks. A chunk is summed up for both ways in
+which it could begin, inside a quoted field or outside. Those summaries alone tell where the records begin.
+"""
 
 from collections.abc import Sequence
 
@@ -7,28 +11,42 @@ from pyspark.sql import functions as F
 
 from tillwright.functions import csv_text
 from tillwright.operators.projection import with_column_once
-from tillwright.sources.inference import MAX_COLUMNS
-from tillwright.sources.lines import TEXT_OPTIONS, is_archive
+from tillwright.sources.lines import is_archive, located, text_files
 from tillwright.storage import checkpoint
 
-# A file up to this size is split into records by one task, without a shuffle. Larger ones are cut into chunks.
-WHOLE_FILE_BYTES = 32 * 2**20
 CHUNK_LINES = 8192
 
+# A record has to fit into one task. One this long comes from a quote that is never closed, and fails the read.
+MAX_RECORD_BYTES = 256 * 2**20
+
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_CHUNK = ["file_id", "block_start", "chunk_no"]
+
 
 def _names_in(header: Column) -> Column:
     return F.transform(csv_text.fields_in(header), csv_text.unquoted)
 
 
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def _split_records(texts: DataFrame) -> DataFrame:
     return with_column_once(texts, "records", csv_text.records_in(F.col("csv_text"))).drop("csv_text")
 
 
-def _select_fields(pieces: DataFrame, columns: Sequence[str], header: Column, records_before: Column) -> DataFrame:
-    """One row for each of the `records` of a file, or of a piece of one, except the header."""
-    places = F.array(*((F.array_position(_names_in(header), name) - 1).cast("int") for name in columns))
+def _header_names(pieces: DataFrame) -> list[str]:
+    names = pieces.select("header").distinct().select(F.posexplode(_names_in(F.col("header"))).alias("place", "name"))
+    found = names.groupBy("name").agg(F.min("place").alias("place"))
+    return [row.name for row in found.orderBy("place", "name").collect()]
+
+
+def _select_fields(pieces: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    """One row for each of the `records` of a piece of a file, except the `header`. `before` counts earlier records."""
+    columns = _header_names(pieces) if columns is None else columns
+    places = F.array(*((F.array_position(_names_in(F.col("header")), name) - 1).cast("int") for name in columns))
     records = (
-        pieces.select("file_id", "records", places.alias("places"), records_before.cast("bigint").alias("before"))
+        pieces.select("file_id", "records", places.alias("places"), "before")
         .select("file_id", "places", "before", F.posexplode("records").alias("offset", "record"))
         .withColumn("record_no", F.col("before") + F.col("offset"))
     )
@@ -37,107 +55,84 @@ def _select_fields(pieces: DataFrame, columns: Sequence[str], header: Column, re
     return fields.select("file_id", "record_no", *values)
 
 
-def parse_csv(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_csv(files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Split `files` (`file_id`, `csv_text`) into rows of `file_id`, `record_no` (from 1) and the named columns.
 
     An empty field is ''. A field that the header or a short record lacks is null. Surplus fields are dropped.
+    `columns` defaults to every name that some header has.
     """
-    return _select_fields(_split_records(files), columns, F.get("records", 0), F.lit(0))
+    ending = F.when(F.col("csv_text").endswith("\n"), "").otherwise("\n")
+    texts = files.select("file_id", F.concat(_without_byte_order_mark(F.col("csv_text")), ending).alias("csv_text"))
+    return _select_fields(_split_records(texts).selectExpr("*", "get(records, 0) AS header", "0L AS before"), columns)
 
 
-def _chunks(lines: DataFrame) -> DataFrame:
-    """Runs of up to `CHUNK_LINES` lines, with the number and the first place of those that open or close a quote."""
-    line_no, toggles = F.col("line_no"), csv_text.quote_count(F.col("line")) % 2 == 1
-    ended = F.struct(line_no, F.concat("line", F.lit("\n")).alias("line"))
-    return lines.groupBy("file_id", "block_start", F.expr(f"line_no div {CHUNK_LINES}").alias("chunk_no")).agg(
-        F.sort_array(F.collect_list(ended))["line"].alias("lines"),
-        F.count_if(toggles).alias("toggles"),
-        (F.min(F.when(toggles, line_no)) - F.min(line_no) + 1).cast("int").alias("first_toggle"),
+def _chunks(text: DataFrame) -> DataFrame:
+    """Runs of up to `CHUNK_LINES` lines, and whether each leaves a quoted field open, by how it begins."""
+    lines = located(text).withColumnRenamed("file_name", "file_id").withColumn("no", F.monotonically_increasing_id())
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("no", "line")))["line"], "\n")
+    chunks = lines.groupBy("file_id", "block_start", F.expr(f"no div {CHUNK_LINES}").alias("chunk_no")).agg(
+        F.concat(joined, F.lit("\n")).alias("text")
+    )
+    body = F.col("text")
+    return chunks.select(
+        "*",
+        csv_text.ends_in_quotes(body, False).alias("opens"),
+        F.when(body.startswith(_BYTE_ORDER_MARK), csv_text.ends_in_quotes(F.substr(body, F.lit(2)), False)).alias("if_first"),
+        csv_text.ends_in_quotes(body, True).alias("stays_open"),
+        csv_text.open_record_length(body).alias("rest_of_record"),
+        F.octet_length(body).alias("bytes"),
     )
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
-    """Move the cuts between chunks to the ends of records, giving each file as numbered pieces of `csv_text`.
-
-    A chunk begins inside a quoted field if an odd number of lines before it opened or closed one. Its lines up to
-    the one that closes the field then belong to the piece before. The window sees only the counts, not the text.
-    """
-    key = ["file_id", "block_start", "chunk_no"]
-    earlier = Window.partitionBy("file_id").orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
-    inside, cut, piece = F.col("inside"), F.col("cut"), F.col("piece")
-    cuts = chunks.withColumn("inside", F.coalesce(F.sum("toggles").over(earlier), F.lit(0)) % 2 == 1).select(
-        *key,
-        F.when(inside, F.coalesce("first_toggle", F.lit(CHUNK_LINES))).otherwise(0).alias("cut"),
-        F.count_if(~inside | (F.col("toggles") > 0)).over(earlier).alias("piece"),
-    )
-    halves = F.stack(F.lit(2), piece, F.slice("lines", 1, cut), piece + 1, F.slice("lines", cut + 1, CHUNK_LINES))
-    in_order = F.sort_array(F.collect_list(F.struct(*key, F.array_join("lines", "").alias("text"))))
+def _cuts(chunks: DataFrame) -> DataFrame:
+    """For each chunk, the `piece` that it continues, and the `cut` at which the next begins. Windows see no text."""
+    in_order = Window.partitionBy("file_id").orderBy(*_CHUNK)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, inside, cut = map(F.col, ("opens", "stays_open", "inside", "cut"))
+    # A chunk keeps the state, flips it, or settles it whatever it was. So a state is the last settled one, flipped
+    # as often as it has been since.
+    flips = F.col("flips")
+    settled = F.last(F.when(opens == stays_open, opens.cast("int") + flips), ignorenulls=True).over(earlier)
+    swallowed = F.sum(F.when(cut.isNull(), F.col("bytes"))).over(Window.partitionBy("file_id", "piece"))
+    refusal = F.raise_error(F.format_string(f"A quote in %s is open for over {MAX_RECORD_BYTES} bytes.", "file_id"))
     return (
-        chunks.join(cuts, key)
-        .select(*key, halves.alias("piece", "lines"))
-        .groupBy("file_id", "piece")
-        .agg(F.array_join(in_order["text"], "").alias("csv_text"))
+        chunks.drop("text")
+        .withColumn("opens", F.coalesce(F.when(F.row_number().over(in_order) == 1, F.col("if_first")), opens))
+        .withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+        .withColumn("inside", (F.coalesce(settled, F.lit(0)) + flips) % 2 == 1)
+        .withColumn("cut", F.when(inside, F.col("rest_of_record")).otherwise(0))
+        .withColumn("piece", F.count(cut).over(earlier))
+        .withColumn("cut", F.when(swallowed > MAX_RECORD_BYTES, refusal).otherwise(F.coalesce(cut, "bytes")))
+        .select(*_CHUNK, "piece", "cut")
     )
 
 
-def _parse_in_pieces(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`parse_csv` for the lines of files that are too large for one task."""
-    pieces = checkpoint(_split_records(_pieces(checkpoint(_chunks(lines)))))
-    so_far, count = Window.partitionBy("file_id").orderBy("piece"), F.col("count")
-    starts = pieces.selectExpr("file_id", "piece", "size(records) AS count", "get(records, 0) AS first").select(
-        "file_id",
-        "piece",
-        F.first("first", ignorenulls=True).over(so_far).alias("header"),
-        (F.sum(count).over(so_far) - count).alias("records_before"),
-    )
-    return _select_fields(pieces.join(starts, ["file_id", "piece"]), columns, F.col("header"), F.col("records_before"))
-
-
-def _header_names(lines: DataFrame) -> list[str]:
-    first_line = F.regexp_replace(F.min_by("line", F.struct("block_start", "line_no")), r"\A\x{FEFF}|\r\z", "")
-    headers = lines.where(~F.col("line").isin("", "\r")).groupBy("file_id").agg(first_line.alias("header"))
-    names = headers.select(F.posexplode(_names_in(F.col("header"))).alias("place", "name"))
-    found = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The headers have more than {MAX_COLUMNS} different names; say which columns to read.")
-    return [row.name for row in found]
-
-
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's `file_id`, `csv_text` and `size`. A real file is not opened if a filter on its size rejects it."""
-    if is_archive(path):
-        return spark.read.parquet(path).select("file_id", "csv_text", F.octet_length("csv_text").alias("size"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.selectExpr("_metadata.file_path AS file_id", "CAST(content AS string) AS csv_text", "length AS size")
-
-
-def _lines(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
-    """The lines of the files above a size. `line_no` counts on without gaps within each block of a file."""
-    if is_archive(path):
-        files = _whole_files(spark, path).where(F.col("size") > larger_than)
-        lines = F.posexplode(F.split("csv_text", "\n")).alias("line_no", "line")
-        return files.select("file_id", F.lit(0).alias("block_start"), lines)
-    text = spark.read.options(**TEXT_OPTIONS).text(path).where(F.col("_metadata.file_size") > larger_than)
-    return text.selectExpr(
-        "_metadata.file_path AS file_id",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
+def record_pieces(text: DataFrame) -> DataFrame:
+    """Each file of a text scan as numbered pieces of `csv_text` that hold whole records, about a chunk each."""
+    chunks = checkpoint(_chunks(text))
+    halves = "stack(2, piece, left(text, cut), piece + 1, substr(text, cut + 1)) AS (piece, text)"
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct(*_CHUNK, "text")))["text"], "")
+    pieces = chunks.join(_cuts(chunks), _CHUNK).selectExpr(*_CHUNK, halves).groupBy("file_id", "piece")
+    body = F.col("csv_text")
+    return pieces.agg(joined.alias("csv_text")).withColumn(
+        "csv_text", F.when(F.col("piece") == 1, _without_byte_order_mark(body)).otherwise(body)
     )
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read UTF-8 CSV files as `parse_csv` does. `columns` defaults to every name that some header has.
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read UTF-8 CSV files as `parse_csv` does. Input order is `file_id`, then `record_no`.
 
     `path` is a file, a folder or a glob, whose paths serve as `file_id`, or an archive with one row per file.
-    Input order is `file_id`, then `record_no`. In a large file, quotes may stand only in quoted fields.
     """
-    files, is_large = _whole_files(spark, path), F.col("size") > whole_file_bytes
-    if columns is None:
-        columns = _header_names(_lines(spark, path))
-    records = parse_csv(files.where(~is_large), columns)
-    if files.where(is_large).isEmpty():
-        return records
-    return records.union(_parse_in_pieces(_lines(spark, path, whole_file_bytes), columns))
+    text = text_files(spark, path)
+    if is_archive(text):
+        return parse_csv(spark.read.parquet(path), columns)
+    pieces = checkpoint(_split_records(record_pieces(text)))
+    so_far, count = Window.partitionBy("file_id").orderBy("piece"), F.col("count")
+    starts = pieces.selectExpr("file_id", "piece", "size(records) AS count", "get(records, 0) AS first").select(
+        "file_id",
+        "piece",
+        F.first("first", ignorenulls=True).over(so_far).alias("header"),
+        (F.sum(count).over(so_far) - count).alias("before"),
+    )
+    return _select_fields(pieces.join(starts, ["file_id", "piece"]), columns)

@@ -1,28 +1,44 @@
 """Text files as a table of lines that remembers their order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.sources.parquet import spread_if_small
+from tillwright.storage import first_bytes
 
 # Only a line feed ends a line. A carriage return before it is white space, and is kept in the quarantine.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# The magic number of a Parquet file, and the control character with which both a page and the footer begin.
+_PARQUET_START = "PAR1\x15"
 
-def is_archive(path: str) -> bool:
-    """Whether the path names raw files that were packed into a Parquet table, rather than the files themselves."""
-    return path.rstrip("/").endswith(".parquet")
+
+def text_files(spark: SparkSession, path: str) -> DataFrame:
+    """A text scan of a file, a folder or a glob."""
+    return spark.read.options(**TEXT_OPTIONS).text(path)
+
+
+def is_archive(text: DataFrame) -> bool:
+    """Whether `text_files` found raw files packed into a Parquet table. Their content decides, not their names."""
+    return first_bytes(text, len(_PARQUET_START)) == _PARQUET_START.encode()
 
 
 def located(text: DataFrame) -> DataFrame:
-    """The `file_name`, `block_start` and `line` of each row of a text scan."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
+    """The `file_name`, `block_start` and `line` of each row of a text scan. A Parquet file among them fails it."""
+    file_name, line = F.col("_metadata.file_path"), F.col("value")
+    refusal = F.raise_error(F.concat(file_name, F.lit(" is a Parquet file, where text was expected.")))
+    return text.where(F.when(line.startswith(_PARQUET_START), refusal).otherwise(True)).select(
+        file_name.alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"), line.alias("line")
     )
 
 
+def _file_order(file_name: Column) -> Column:
+    """The name, with the numbers of appended deliveries padded so that `delivery=2` sorts before `delivery=10`."""
+    padded = F.replace(file_name, F.lit("/delivery="), F.lit("/delivery=" + "0" * 10))
+    cut_to_size = F.regexp_replace(padded, r"(?<=/delivery=)0+(?=\d{10}/)", "")
+    return F.when(file_name.contains("/delivery="), cut_to_size).otherwise(file_name)
+
+
 def in_order(rows: DataFrame) -> DataFrame:
     """Give `located` lines a `seq` that sorts them by file name and place in the file, before any shuffle.
 
@@ -31,8 +47,8 @@ def in_order(rows: DataFrame) -> DataFrame:
     """
     if "seq" in rows.columns:
         return rows
-    seq = F.struct("file_name", "block_start", F.monotonically_increasing_id().alias("row"))
-    return rows.select(seq.alias("seq"), "*").drop("block_start")
+    file, row = _file_order(F.col("file_name")).alias("file"), F.monotonically_increasing_id().alias("row")
+    return rows.select(F.struct(file, "block_start", row).alias("seq"), "*").drop("block_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,6 +56,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     `path` is a file, a folder, a glob, or an archive with those columns.
     """
-    if is_archive(path):
-        return spread_if_small(spark.read.parquet(path))
-    return in_order(located(spark.read.options(**TEXT_OPTIONS).text(path)))
+    text = text_files(spark, path)
+    return spread_if_small(spark.read.parquet(path)) if is_archive(text) else in_order(located(text))
