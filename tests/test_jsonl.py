@@ -4,7 +4,9 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tests import plain
 from tests.compare import assert_same_rows
@@ -19,11 +21,20 @@ from tests.made_up import (
     stored_lines,
     write_lines,
 )
+from tillwright.functions.records import MALFORMED
 from tillwright.operators.validation import with_error_code
 from tillwright.sinks.jsonl import append_delivery, write_jsonl
-from tillwright.sources import inference
-from tillwright.sources.jsonl import MalformedInputError, inspect_lines, parse_lines, parse_records, read_jsonl_table
-from tillwright.sources.lines import read_lines
+from tillwright.sources import inference, jsonl
+from tillwright.sources.jsonl import (
+    MalformedInputError,
+    inspect_lines,
+    parse_ids,
+    parse_lines,
+    parse_records,
+    parse_whole_lines,
+    read_jsonl_table,
+)
+from tillwright.sources.lines import located, read_lines, text_files
 
 
 @pytest.fixture(scope="module")
@@ -102,10 +113,25 @@ def test_inferred_table_loses_no_value(spark):
     ]
 
 
-def test_keys_that_are_data_are_refused_as_columns(spark):
-    lines = lines_frame(spark, [{f"id-{number}": 1} for number in range(inference.MAX_COLUMNS + 1)])
-    with pytest.raises(ValueError, match="too many"):
-        inference.find_schema(lines)
+def test_reading_only_ids_agrees_with_reading_whole_lines(spark, damaged_lines):
+    lines = lines_frame(spark, [*damaged_lines, '{"event_id": 1.50}', '{"event_id": 1, "event_id": [1e3]}'])
+    assert_same_rows(*(parse(lines).select("seq", "event_id", MALFORMED) for parse in (parse_ids, parse_whole_lines)))
+
+
+def test_only_lines_with_a_doubtful_number_are_read_again(spark, monkeypatch):
+    monkeypatch.setattr(jsonl, "_WORKING_COLUMNS", ())
+    lines = lines_frame(spark, [event(amount=19.9, points=3, note="v1.2", basket=[{"qty": 2}]), event(points=2.5)])
+    for parsed in (parse_whole_lines(lines), parse_lines(lines, dict.fromkeys(["points", "note"], StringType()))):
+        assert_same_rows(parsed.where("_spelled IS NOT NULL").select("seq"), [(2,)])
+
+
+def test_an_archive_is_known_by_its_content(spark, tmp_path):
+    lines_frame(spark, [event("e1")]).write.parquet(str(tmp_path / "any name %20"))
+    write_lines(tmp_path / "text.parquet" / "feed.jsonl", [event("e2")])
+    for name, event_id in [("any name %20", "e1"), ("text.parquet", "e2")]:
+        assert_same_rows(parse_records(read_lines(spark, str(tmp_path / name))).select("event_id"), [(event_id,)])
+    with pytest.raises(PySparkException, match="is a Parquet file, where text was expected"):
+        located(text_files(spark, str(tmp_path))).collect()
 
 
 def test_written_lines_keep_nulls_and_unescaped_text(spark, tmp_path):

@@ -18,6 +18,14 @@ ALL_KEYS = MapType(StringType(), StringType())
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 _REST_OF_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _KEY_OR_STRING = rf'("{_REST_OF_STRING}\s*+:)|("){_REST_OF_STRING}'
+_NEXT_NUMBER = rf'\G((?:"{_REST_OF_STRING}|[^"\d-]++|-(?!\d))*+)(-?\d[\d.eE+-]*+)'
+_RESPELLED = r"\A(?:-?\d++\.\d++(?:E-?\d++)?\z|[\[{])"
+
+# Tells a number that was put in quotes from a string. It is a random text, so that no real string begins with it.
+_NUMBER_TAG = "7c1e0b5a94d3f268:"
+
+# How Spark spells a JSON number that has no finite value when it reads it as text.
+NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 
 def stripped_line(line: Column) -> Column:
@@ -49,6 +57,39 @@ def outline(line: Column) -> Column:
     return F.from_json(stripped(_without_strings(line)), ALL_KEYS)
 
 
+def type_by_start(text: Column) -> Column:
+    """The JSON type of a value of an `outline`. For a value read as text, the type it has unless it is a string."""
+    start = F.substring(text, 1, 1)
+    return (
+        F.when(start == "{", "object")
+        .when(start == "[", "array")
+        .when(text.isin("true", "false"), "boolean")
+        .when(start.isin(*'-0123456789"'), "number")
+        .otherwise("string")
+    )
+
+
+def may_be_respelled(text: Column) -> Column:
+    """Whether a value read as text could be, or hold, a number that Spark has passed through a double or an integer."""
+    return text.contains(".") & text.rlike(_RESPELLED) | text.contains('Infinity"') | (text == "0")
+
+
+def spellings(line: Column) -> Column:
+    """`ALL_KEYS` of a record with every number turned into a tagged string, which the parser leaves as it is."""
+    return F.from_json(stripped(F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')), ALL_KEYS)
+
+
+def as_written(text: Column) -> Column:
+    """A value of `spellings` with its numbers bare again."""
+    return F.regexp_replace(text, rf'"?{_NUMBER_TAG}([\d.eE+-]++)"?', "$1")
+
+
+def last_value(entries: Column, key: Column) -> Column:
+    """A key's value in a parsed map. Of repeated keys the last wins, as it does when they are read into a struct."""
+    place = F.array_position(F.reverse(F.map_keys(entries)), key)
+    return F.get(F.map_values(entries), (F.size(entries) - place).cast("int"))
+
+
 def _apply_once(function: Callable[[Column], Column], value: Column) -> Column:
     """`function(value)`, computing `value` once however often the function mentions it."""
     return F.transform(F.array(value), function)[0]

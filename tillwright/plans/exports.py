@@ -6,26 +6,38 @@ is written.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillwright.actions import cached, concurrently
 from tillwright.events import EVENT_LOG_SCHEMA, FIELDS, UNKNOWN_DATE
 from tillwright.functions.calendar import HOUR, local_date, period_no
-from tillwright.functions.records import MALFORMED
+from tillwright.functions.records import EXTRA, MALFORMED
 from tillwright.jobs import Report, job
+from tillwright.literals import literal_table
 from tillwright.operators.cleaning import coerced_fields
 from tillwright.operators.dedupe import keep_first, repeated_keys
 from tillwright.operators.event_time import date_and_hour
 from tillwright.operators.joins import lookup
 from tillwright.operators.profiling import profile
-from tillwright.operators.values import with_values
+from tillwright.operators.values import value_at, with_values
 from tillwright.sinks.csv import write_csv
 from tillwright.sinks.jsonl import append_delivery, write_jsonl
 from tillwright.sinks.parquet import replace_partitions, replace_table
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.inference import FoundSchema, find_schema, inferred_table
-from tillwright.sources.jsonl import extra_if_any, malformed_lines, parse_lines, records_with_keys, unpack_extra
+from tillwright.sources.inference import KEYS_SCHEMA, FoundSchema, find_schema, inferred_table
+from tillwright.sources.jsonl import (
+    extra_if_any,
+    malformed_lines,
+    matching_records,
+    parse_lines,
+    parse_whole_lines,
+    records_with_keys,
+    text_at,
+    unpack_extra,
+)
 from tillwright.sources.lines import read_lines
 from tillwright.sources.parquet import read_event_log, read_table
+from tillwright.storage import checkpoint
 
 JSONL_SCHEMA = "seq bigint, event_id string, user_id string, event string, amount string, ts string"
 DATED_LOG_SCHEMA = f"{EVENT_LOG_SCHEMA}, event_date string, date string"
@@ -45,11 +57,10 @@ def _wall_dates() -> list[Column]:
     return [event_date.alias("event_date"), F.coalesce(event_date, F.lit(UNKNOWN_DATE)).alias("date")]
 
 
-def _parse_once(lines: DataFrame, schema: FoundSchema, columns: list[Column | str]) -> DataFrame:
+def _parse_once(parsed: DataFrame, columns: list[Column | str]) -> DataFrame:
     """The `columns` and extra keys of each record, in the same frame as the `line` of each malformed line."""
-    parsed = with_values(parse_lines(lines, schema.types))
     line = F.when(F.col(MALFORMED), F.col("line")).alias("line")
-    return parsed.select("seq", *columns, *extra_if_any(parsed), line)
+    return with_values(parsed).select("seq", *columns, *extra_if_any(parsed), line)
 
 
 def _records(parsed: DataFrame) -> DataFrame:
@@ -62,16 +73,22 @@ def _set_malformed_aside(parsed: DataFrame, schema: FoundSchema, output_path: st
 
 
 @job
-def daily_export(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
+def daily_export(
+    spark: SparkSession, input_path: str, output_path: str, strict: bool = False, keys_as_map: bool = False
+) -> Report:
     """Store the first copy of each event, as it came, under the day that its own clock shows.
 
     Only the days in the input are replaced in `events/`. Records without a readable date go to `date=unknown`.
-    Types are found per run, so a key that changes its type may be stored differently on different days.
+    Extra keys are stored as text, so the days of all runs read as one table however a key changes its type. Each
+    has a column, which `mergeSchema` finds if only some days have it. With `keys_as_map` they share the map `extra`.
     """
     lines = read_lines(spark, input_path)
     schema = find_schema(lines, strict)
-    with cached(_parse_once(lines, schema, [*FIELDS, *_wall_dates()])) as parsed:
-        replace_partitions(unpack_extra(keep_first(_records(parsed)).drop("seq")), f"{output_path}/events", ["date"])
+    as_text = parse_whole_lines(lines) if keys_as_map else parse_lines(lines, dict.fromkeys(schema.types, StringType()))
+    with cached(_parse_once(as_text, [*FIELDS, *_wall_dates()])) as parsed:
+        firsts = keep_first(_records(parsed)).drop("seq")
+        table = firsts.withColumnRenamed(EXTRA, "extra") if keys_as_map else unpack_extra(firsts)
+        replace_partitions(table, f"{output_path}/events", ["date"])
         _set_malformed_aside(parsed, schema, output_path)
     return {"columns": schema.type_names, "malformed": schema.malformed}
 
@@ -87,7 +104,8 @@ def clean_and_profile(spark: SparkSession, input_path: str, output_path: str, st
     schema = find_schema(lines, strict)
     coerced = coerced_fields()
     fields = [coerced.get(name, F.col(name)).alias(name) for name in FIELDS]
-    with cached(_parse_once(lines, schema, [*fields, *date_and_hour(period_no(F.col("wall_clock"), HOUR))])) as parsed:
+    times = date_and_hour(period_no(F.col("wall_clock"), HOUR))
+    with cached(_parse_once(parse_lines(lines, schema.types), [*fields, *times])) as parsed:
         records = _records(parsed)
         columns = profile(unpack_extra(records.drop("seq"))).collect()
         repeats = lookup(records.select("seq", *FIELDS), repeated_keys(records), ["event_id"], "semi")
@@ -118,7 +136,8 @@ def jsonl_to_parquet(spark: SparkSession, input_path: str, output_path: str, str
     schema = find_schema(lines, strict)
     if schema.types:
         replace_table(inferred_table(lines, schema), f"{output_path}/events")
-    return {"columns": schema.type_names, "malformed": malformed_lines(lines)}
+    keys = literal_table(spark, schema.keys, KEYS_SCHEMA)
+    return {"columns": schema.type_names, "keys": keys, "malformed": malformed_lines(lines)}
 
 
 @job
@@ -131,6 +150,24 @@ def export_csv(
     return {"malformed": malformed_lines(lines)}
 
 
+@job
+def extract_records(
+    spark: SparkSession, input_path: str, output_path: str, where: str | Column, keys: list[str], strict: bool = False
+) -> Report:
+    """Replace the output with the records that meet a condition on any of their keys, whole and in input order.
+
+    The report lists their `seq` and chosen `keys` as text, except that `amount` is its value. A key whose name is
+    taken, in any case, gets a suffix there.
+    """
+    lines = read_lines(spark, input_path)
+    records = matching_records(lines, keys, where, strict)
+    chosen = (value_at(key) if key == "amount" else text_at(records, key) for key in keys)
+    chosen = F.struct(*(value.alias(key) for key, value in zip(keys, chosen)))
+    matches = checkpoint(records.select("seq", "line", chosen.alias(EXTRA)))
+    matches.orderBy("seq").select("line").write.mode("overwrite").text(output_path)
+    return {"matches": unpack_extra(matches.drop("line")), "malformed": malformed_lines(lines)}
+
+
 @job
 def export_jsonl(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Replace the output with the rows of an event log as JSON lines."""
@@ -139,8 +176,8 @@ def export_jsonl(spark: SparkSession, input_path: str, output_path: str) -> None
 
 @job
 def append_jsonl(spark: SparkSession, input_path: str, output_path: str, delivery: int | None = None) -> Report:
-    """Add the rows of an event log to a JSON-lines dataset as one delivery, by default the next."""
-    rows = read_event_log(spark, input_path).select("seq", *FIELDS)
+    """Add the rows of an event log to a JSON-lines dataset as one delivery, by default the next, in `seq` order."""
+    rows = read_event_log(spark, input_path).select("seq", *FIELDS).orderBy("seq")
     return {"delivery": append_delivery(rows, output_path, delivery)}
 
 

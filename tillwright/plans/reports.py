@@ -15,7 +15,7 @@ from tillwright.operators.values import value_at
 from tillwright.plans import intake
 from tillwright.sinks.parquet import replace_table
 from tillwright.sinks.quarantine import append_lines
-from tillwright.sources.inference import find_schema
+from tillwright.sources.inference import describe_keys
 from tillwright.sources.jsonl import malformed_lines, parse_lines, parse_records
 from tillwright.sources.lines import read_lines
 from tillwright.sources.parquet import read_table
@@ -120,9 +120,8 @@ def minute_counts(spark: SparkSession, input_path: str, strict: bool = False) ->
 def user_stats(spark: SparkSession, kind: str, input_path: str, strict: bool = False) -> Report:
     """Count and total each user's events of one kind, however it is spelled, and report the feed's columns."""
     lines = read_lines(spark, input_path)
-    schema = find_schema(lines, strict)
     return {
-        "columns": schema.type_names,
-        "users": kind_stats_by_user(parse_records(lines), kind),
+        "columns": describe_keys(lines),
+        "users": kind_stats_by_user(parse_records(lines, strict=strict), kind),
         "malformed": malformed_lines(lines),
     }

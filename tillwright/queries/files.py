@@ -9,7 +9,7 @@ from tillwright.operators.profiling import filled_counts
 from tillwright.plans import exports
 from tillwright.queries.data import event_lines, table_path
 from tillwright.sources.csv import read_csv
-from tillwright.sources.inference import describe_drift, describe_keys
+from tillwright.sources.inference import describe_drift
 from tillwright.sources.jsonl import inspect_lines, read_jsonl_table
 from tillwright.sources.parquet import read_day
 from tillwright.storage import scratch_folder
@@ -21,8 +21,9 @@ def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_jsonl_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns and types of the JSON-lines feed, found from all its records."""
-    return describe_keys(event_lines(spark, data_dir))
+    """The columns and types of the JSON-lines feed, found from all its records, which are stored as such a table."""
+    feed = table_path(spark, data_dir, "event_lines")
+    return exports.jsonl_to_parquet(spark, feed, scratch_folder(spark, "inferred"))["keys"]
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,13 @@ from tillwright.events import FIELDS
 from tillwright.functions.calendar import local_date
 from tillwright.operators import aggregates, filters
 from tillwright.operators.values import with_values
-from tillwright.queries.data import event_lines, shop_events
+from tillwright.plans import exports
+from tillwright.queries.data import event_lines, shop_events, table_path
 from tillwright.sources.jsonl import records_with_keys
+from tillwright.storage import scratch_folder
 
 LARGE_PAYMENTS = "kind IN ('purchase', 'refund') AND abs(nanvl(amount_value, 0D)) >= 500"
+COUPONS_OUTSIDE_STORES = "coupon IS NOT NULL AND store IS NULL AND channel IN ('app', 'kiosk')"
 
 
 def filter_rows(spark: SparkSession, data_dir: str, condition: Column | str = LARGE_PAYMENTS) -> DataFrame:
@@ -46,5 +49,16 @@ def group_totals_by_key(
     value_key: str = "amount",
 ) -> DataFrame:
     """The number and the total of matching records by any key, by default of purchases by sales channel."""
-    records = records_with_keys(event_lines(spark, data_dir), [key, value_key])
-    return aggregates.group_totals(records, [key], value_key, where)
+    records = records_with_keys(event_lines(spark, data_dir), [key, value_key], where=where)
+    return aggregates.group_totals(records, [key], value_key)
+
+
+def extract_records(
+    spark: SparkSession,
+    data_dir: str,
+    where: Column | str = COUPONS_OUTSIDE_STORES,
+    keys: Sequence[str] = ("event_id", "user_id", "amount", "coupon"),
+) -> DataFrame:
+    """Chosen keys of the records that are copied out by a condition, by default coupons used in the app or at kiosks."""
+    feed, output = table_path(spark, data_dir, "event_lines"), scratch_folder(spark, "extract")
+    return exports.extract_records(spark, feed, output, where, list(keys))["matches"]

@@ -13,8 +13,7 @@ from tillwright.operators.projection import with_column_once
 from tillwright.sources.jsonl import MalformedInputError, extra_if_any, non_blank, parse_records, unpack_extra
 from tillwright.storage import checkpoint
 
-# Beyond this, keys are data (ids, say) rather than columns, and belong in a map.
-MAX_COLUMNS = 2_000
+KEYS_SCHEMA = "field string, records bigint, nulls bigint, json_types string, column_type string"
 
 # Values inside arrays and objects are kept as text, so a change of type in there can lose nothing.
 _STORAGE_TYPES = {
@@ -29,11 +28,15 @@ _STORAGE_TYPES = {
 
 @dataclass(frozen=True)
 class FoundSchema:
-    """The type of each key of a feed, and the number of malformed lines met on the way."""
+    """The rows of `describe_keys` for a feed, and the number of malformed lines met on the way."""
 
-    types: dict[str, DataType]
+    keys: list[tuple]
     malformed: int
 
+    @property
+    def types(self) -> dict[str, DataType]:
+        return {key: _STORAGE_TYPES[column_type] for key, *_, column_type in self.keys}
+
     @property
     def type_names(self) -> dict[str, str]:
         return {key: data_type.simpleString() for key, data_type in self.types.items()}
@@ -85,15 +88,12 @@ def describe_keys(lines: DataFrame) -> DataFrame:
 
 def find_schema(lines: DataFrame, strict: bool = False) -> FoundSchema:
     """Read every line and return the feed's columns in code point order. `strict` refuses malformed lines."""
-    keyless_rows = 2
-    found = _describe_keys(lines).orderBy("field").limit(MAX_COLUMNS + keyless_rows + 1).collect()
-    types = {row.field: _STORAGE_TYPES[row.column_type] for row in found if row.field is not None}
-    if len(types) > MAX_COLUMNS:
-        raise ValueError(f"The records have more than {MAX_COLUMNS} different keys, too many to become columns.")
+    found = sorted(_describe_keys(lines).collect(), key=lambda row: row.field or "")
+    keys = [row[1:] for row in found if row.field is not None]
     malformed = sum(row.records for row in found if row[MALFORMED])
     if strict and malformed:
         raise MalformedInputError(malformed)
-    return FoundSchema(types, malformed)
+    return FoundSchema(keys, malformed)
 
 
 def inferred_table(lines: DataFrame, schema: FoundSchema | None = None) -> DataFrame:

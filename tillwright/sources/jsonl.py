@@ -4,7 +4,9 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, lru_cache, reduce
 from itertools import count
+from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
@@ -15,10 +17,12 @@ from tillwright.functions.records import EXTRA, MALFORMED, OUTLINE, absent_keys
 from tillwright.operators.projection import Steps, with_column_once, with_steps
 from tillwright.operators.values import value_at
 
-# How Spark spells a JSON number that has no finite value when it reads it as text.
-_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
+_WORKING_COLUMNS = ("_parsed", "_spelled", "_written", "_keys", "_values", "_record")
 _STARTS_OF_NON_STRINGS = tuple('-0123456789{["tf')
 
+# An amount counts by its value, so it is read again for its spelling only if a double may have cut it short.
+_LONGEST_EXACT_AMOUNT = 15
+
 
 class MalformedInputError(ValueError):
     """A strict run met lines that are not JSON objects."""
@@ -28,6 +32,14 @@ class MalformedInputError(ValueError):
         self.lines = lines
 
 
+class _Reading(NamedTuple):
+    """The `steps` up to the `parsed` content of a line, and those that `unpack` it from the column `_record`."""
+
+    steps: Steps
+    parsed: Column
+    unpack: Steps
+
+
 def _struct_type(names: Iterable[str], types: Iterable[DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in zip(names, types)])
 
@@ -39,12 +51,12 @@ def _field_steps(extra: Column | None = None, extra_doubts: Iterable[Column] = (
     doubts = [
         *(values[key].isNull() for key in REQUIRED_FIELDS),
         F.substring(values["event"], 1, 1).isin(*_STARTS_OF_NON_STRINGS),
-        values["amount"].isin("true", *_NON_FINITE),
+        values["amount"].isin("true", *json_text.NON_FINITE),
         F.octet_length(values["ts"]) == len("YYYYMMDD"),
         *extra_doubts,
     ]
     outline = F.when(record.isNotNull() & reduce(operator.or_, doubts), json_text.outline(F.col("line")))
-    is_non_finite = F.col(OUTLINE)["amount"].isin(*_NON_FINITE)
+    is_non_finite = F.col(OUTLINE)["amount"].isin(*json_text.NON_FINITE)
     amount = F.when(is_non_finite, F.btrim(values["amount"], F.lit('"'))).otherwise(values["amount"])
     return [
         {OUTLINE: outline} if extra is None else {OUTLINE: outline, EXTRA: extra},
@@ -52,53 +64,109 @@ def _field_steps(extra: Column | None = None, extra_doubts: Iterable[Column] = (
     ]
 
 
+def _in_doubt(key: Column, text: Column) -> Column:
+    matters = (key != "amount") | (F.octet_length(text) > _LONGEST_EXACT_AMOUNT) | text.contains("E")
+    return matters & json_text.may_be_respelled(text)
+
+
+def _read_again(doubt: Column) -> dict[str, Column]:
+    return {"_spelled": F.when(doubt, json_text.spellings(F.col("line")))}
+
+
+def _as_written(key: Column, text: Column) -> Column:
+    spelled = F.col("_spelled")
+    written = json_text.as_written(json_text.last_value(spelled, key))
+    return F.when(spelled.isNotNull() & _in_doubt(key, text), written).otherwise(text)
+
+
 @lru_cache(maxsize=32)
-def _reading_of_keys(extra: tuple[tuple[str, DataType], ...]) -> tuple[Column, Steps]:
+def _reading_of_keys(extra: tuple[tuple[str, DataType], ...]) -> _Reading:
     types = dict.fromkeys(FIELDS, StringType()) | dict(extra)
     # Keys may differ only in case, which Spark's field lookup ignores, so the fields go by their positions.
-    positional = _struct_type((f"_{place}" for place in count()), types.values())
-    values = {key: F.col("_record")[f"_{place}"] for place, (key, _) in enumerate(extra, len(FIELDS))}
-    packed = F.struct(*(value.alias(key) for key, value in values.items())) if extra else None
-    doubts = (value == "true" for key, value in values.items() if types[key] == StringType())
-    steps = [{"_record": json_text.object_of(F.col("_parsed")).cast(positional)}, *_field_steps(packed, doubts)]
-    return json_text.parse_line(F.col("line"), _struct_type(types, types.values())), steps
+    places = {key: f"_{place}" for place, key in enumerate(types)}
+    record = F.col("_record")
+    values = {key: record[place] for key, place in places.items()}
+    texts = {key: number for number, key in enumerate(key for key in types if types[key] == StringType())}
+    # One loop over the extra keys, rather than an expression for each, keeps the plan small for any number of them.
+    more = list(texts)[len(FIELDS) :]
+    more_texts = F.array(*(values[key] for key in more))
+    doubts = [_in_doubt(F.lit(key), values[key]) for key in FIELDS]
+    if more:
+        doubts.append(F.exists(more_texts, json_text.may_be_respelled))
+    written = F.zip_with(F.lit(list(texts)), F.array(*(values[key] for key in texts)), _as_written)
+    mended = (F.col("_written")[texts[key]] if key in texts else value for key, value in values.items())
+    mended = F.struct(*(value.alias(place) for value, place in zip(mended, places.values())))
+    packed = F.struct(*(values[key].alias(key) for key, _ in extra)) if extra else None
+    steps = [
+        {"_parsed": json_text.parse_line(F.col("line"), _struct_type(types, types.values()))},
+        {"_record": json_text.object_of(F.col("_parsed")).cast(_struct_type(places.values(), types.values()))},
+        _read_again(reduce(operator.or_, doubts)),
+        {"_written": F.when(F.col("_spelled").isNotNull(), written)},
+    ]
+    unpack = _field_steps(packed, [F.array_contains(more_texts, "true")] if more else [])
+    return _Reading(steps, F.when(F.col("_written").isNull(), record).otherwise(mended), unpack)
 
 
 @cache
-def _reading_of_all_keys() -> tuple[Column, Steps]:
+def _reading_of_all_keys() -> _Reading:
     entries = F.col("_parsed")
     # Searching from the end lets the last of repeated keys win, as it does when they are read into a struct.
     fields = (F.get("_values", (F.array_position("_keys", key) - 1).cast("int")) for key in FIELDS)
     record = F.struct(*(field.alias(f"_{place}") for place, field in enumerate(fields)))
-    return json_text.parse_line(F.col("line"), json_text.ALL_KEYS), [
+    steps = [
+        {"_parsed": json_text.parse_line(F.col("line"), json_text.ALL_KEYS)},
         {"_parsed": json_text.object_of(entries)},
+        _read_again(F.size(F.map_filter(entries, _in_doubt)) > 0),
+    ]
+    unpack = [
+        {"_parsed": F.col("_record")},
         {"_keys": F.reverse(F.map_keys(entries)), "_values": F.reverse(F.map_values(entries))},
         {"_record": F.when(entries.isNotNull(), record)},
         *_field_steps(F.map_filter(entries, lambda key, _: ~key.isin(*FIELDS))),
     ]
+    mended = F.when(F.col("_spelled").isNull(), entries).otherwise(F.transform_values(entries, _as_written))
+    return _Reading(steps, mended, unpack)
+
+
+@cache
+def _reading_of_ids() -> _Reading:
+    record, event_id = F.col("_record"), F.col("_record.event_id")
+    steps = [
+        {"_parsed": json_text.parse_line(F.col("line"), _struct_type(["event_id"], [StringType()]))},
+        {"_record": json_text.object_of(F.col("_parsed"))},
+        _read_again(json_text.may_be_respelled(event_id)),
+    ]
+    mended = record.withField("event_id", _as_written(F.lit("event_id"), event_id))
+    return _Reading(steps, mended, [{MALFORMED: record.isNull(), "event_id": event_id}])
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(json_text.stripped_line(F.col("line")) != "")
 
 
-def _parse(lines: DataFrame, parsed: Column, steps: Steps) -> DataFrame:
-    rows = with_steps(with_column_once(non_blank(lines), "_parsed", parsed), steps)
-    return rows.drop("_parsed", "_keys", "_values", "_record")
+def _parse(lines: DataFrame, reading: _Reading) -> DataFrame:
+    parsed = with_column_once(with_steps(non_blank(lines), reading.steps), "_record", reading.parsed)
+    return with_steps(parsed, reading.unpack).drop(*_WORKING_COLUMNS)
+
+
+def parse_ids(lines: DataFrame) -> DataFrame:
+    """Add only the `event_id` and `MALFORMED` of `parse_lines`. The other values are checked, but not built."""
+    return _parse(lines, _reading_of_ids())
 
 
 def parse_lines(lines: DataFrame, extra: Mapping[str, DataType] | None = None) -> DataFrame:
     """Add the event fields, `MALFORMED`, `OUTLINE` and any typed `EXTRA` keys to the lines that are not blank.
 
-    An event field is null if it is absent or JSON null, and its JSON text if it is not a string. Each line is
-    parsed once; only the doubtful ones are read a second time for their outline.
+    An event field is null if it is absent or JSON null, and its JSON text if it is not a string. Numbers stay as
+    they were written, except that an `amount` may be spelled differently with the same value. Each line is parsed
+    once; only the doubtful ones are read again, for their outline or the spelling of their numbers.
     """
-    return _parse(lines, *_reading_of_keys(tuple(item for item in (extra or {}).items() if item[0] not in FIELDS)))
+    return _parse(lines, _reading_of_keys(tuple(item for item in (extra or {}).items() if item[0] not in FIELDS)))
 
 
 def parse_whole_lines(lines: DataFrame) -> DataFrame:
     """Like `parse_lines`, with `EXTRA` as a map from every other key of the record to its value as text."""
-    return _parse(lines, *_reading_of_all_keys())
+    return _parse(lines, _reading_of_all_keys())
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -163,14 +231,57 @@ def unpack_extra(records: DataFrame) -> DataFrame:
     return records.withColumn(EXTRA, F.col(EXTRA).cast(renamed)).select(*kept, f"{EXTRA}.*")
 
 
-def records_with_keys(lines: DataFrame, keys: Sequence[str], strict: bool = False) -> DataFrame:
-    """The records with their event fields and `keys`, all as text. A key that no record has is a null column.
+def keys_in(spark: SparkSession, condition: Column | str) -> list[str]:
+    """The names that a condition uses, as it spells them. Spark's analysis points them out one by one."""
+    session, keys = spark.newSession(), []
+    session.conf.set("spark.sql.caseSensitive", "true")
+    while True:
+        try:
+            session.range(0).select(*(F.lit(None).cast("string").alias(key) for key in keys)).where(condition)
+            return keys
+        except AnalysisException as error:
+            if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+                raise
+            key = error.getMessageParameters()["objectName"][1:-1].replace("``", "`")
+            if key in keys:
+                raise
+            keys.append(key)
+
+
+def text_at(records: DataFrame, key: str) -> Column:
+    """An event field, or the extra key with exactly this name among those that `parse_lines` was asked for."""
+    if key in FIELDS:
+        return F.col(key)
+    packed = records.schema[EXTRA].dataType
+    positional = _struct_type((f"_{place}" for place in count()), (field.dataType for field in packed))
+    return F.col(EXTRA).cast(positional)[f"_{packed.names.index(key)}"]
+
+
+def matching_records(
+    lines: DataFrame, keys: Sequence[str], where: Column | str | None = None, strict: bool = False
+) -> DataFrame:
+    """`parse_records` with `keys` as text, for the records that meet a condition on any of their top-level keys.
+
+    The condition sees each key as text, which is null if the record lacks the key or holds null there.
+    """
+    tested = [] if where is None else keys_in(lines.sparkSession, where)
+    records = parse_records(lines, dict.fromkeys([*keys, *tested], StringType()), strict)
+    if where is None:
+        return records
+    row = _free_names(["_row"], tested)[0]
+    view = records.select(F.struct("*").alias(row), *(text_at(records, key).alias(key) for key in tested))
+    return view.where(where).select(f"{row}.*")
+
+
+def records_with_keys(
+    lines: DataFrame, keys: Sequence[str], strict: bool = False, where: Column | str | None = None
+) -> DataFrame:
+    """The `matching_records` with their event fields and `keys` as columns. A key that no record has is null.
 
     A key such as `TS` takes the place of the event field that Spark would confuse it with.
     """
-    records = parse_records(lines, dict.fromkeys(keys, StringType()), strict)
     outranked = {key.lower() for key in keys} & set(FIELDS) - set(keys)
-    return unpack_extra(records.drop(*lines.columns, *outranked))
+    return unpack_extra(matching_records(lines, keys, where, strict).drop(*lines.columns, *outranked))
 
 
 def read_jsonl_table(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
