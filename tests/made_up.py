@@ -122,6 +122,11 @@ def data_files(folder: Path) -> list[Path]:
     return sorted(path for path in folder.rglob("part-*") if path.is_file())
 
 
+def spoil(paths: Iterable[Path]) -> int:
+    """Make files unreadable on purpose, so that a job which opens one fails. Returns their number."""
+    return sum(path.write_bytes(b"?" * path.stat().st_size) > 0 for path in paths)
+
+
 def stored_lines(folder: Path) -> list[str]:
     """The sorted lines of all part files under a folder."""
     return sorted(line for path in data_files(folder) for line in path.read_bytes().decode().split("\n")[:-1])

@@ -1,5 +1,7 @@
 """Streaming jobs neither lose nor repeat rows when a batch is run again, and let late rows change earlier results."""
 
+import os
+import time
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -7,11 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_same_rows, plan_of, run_sql
-from tests.made_up import event, stored_lines, write_lines, write_log
+from tests.made_up import data_files, event, spoil, stored_lines, write_lines, write_log
 from tillwright.queries import streams
 from tillwright.queries.restated import restated_queries
 from tillwright.streaming import first_arrivals, loads, monitors, runner, users
-from tillwright.streaming.feeds import event_stream
+from tillwright.streaming.feeds import event_stream, line_stream
 
 
 @pytest.fixture
@@ -124,3 +126,47 @@ def test_batch_handlers_run_with_adaptive_execution(spark, tmp_path):
     writer = first_arrivals.for_first_arrivals(event_stream(spark, str(tmp_path / "arriving")), record_plan)
     runner.run_streams({"plans": writer}, str(tmp_path / "state"))
     assert "AdaptiveSparkPlan" in plans[0]
+
+
+@pytest.mark.parametrize(("stream", "write"), [(event_stream, write_log), (line_stream, write_lines)])
+def test_a_file_dated_long_ago_arrives_exactly_once(spark, tmp_path, stream, write):
+    sizes = []
+    for rows, days_old in [(1, 0), (2, 60), (3, 0)]:
+        path = write(tmp_path / "arriving" / str(rows), [event()] * rows)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
+        arrivals = stream(spark, str(tmp_path / "arriving"))
+        writer = runner.for_each_batch(arrivals, lambda batch, _: sizes.append(batch.count()))
+        runner.run_streams({"sizes": writer}, str(tmp_path / "state"))
+    assert sizes == [1, 2, 3]
+
+
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, tmp_path):
+    for number in range(3):
+        write_log(tmp_path / "in" / f"{number}.parquet", [event(f"e{number}"), event("e9")], number * 2)
+    loads.dedupe_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state", max_batch_bytes=1)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").groupBy("batch").count(), [(0, 2), (1, 1), (2, 1)])
+
+
+def test_a_batch_of_payments_opens_only_its_own_weeks(spark, tmp_path):
+    refund = {"event": "refund", "amount": "-1"}
+    feed = Feed(spark, tmp_path, users.unmatched_refunds_stream)
+    feed.deliver(event("e1", ts="2026-01-20T00Z"), event("e2", ts="2026-01-10T00Z", **refund))
+    old = {path: path.read_bytes() for path in data_files(tmp_path) if path.parent.name.startswith("bucket=")}
+    assert spoil(old) == 2
+    feed.deliver(event("e3", ts="2026-03-20T00Z"), event("e4", ts="2026-03-10T00Z", **refund))
+    for path, content in old.items():
+        path.write_bytes(content)
+    assert_same_rows(users.unmatched_refunds(feed.output).read(spark).select("event_id"), [("e2",), ("e4",)])
+
+
+def test_valid_lines_lose_their_text_before_the_shuffle(spark, tmp_path, monkeypatch):
+    texts = []
+
+    def look_only(stream, *_):
+        return runner.for_each_batch(stream, lambda batch, _: texts.extend(row.line for row in batch.collect()))
+
+    monkeypatch.setattr(first_arrivals, "for_each_batch", look_only)
+    feed = Feed(spark, tmp_path, loads.hourly_load_stream)
+    write_lines(feed.arriving / "0.jsonl", [event("e1"), "{}"])
+    feed.run()
+    assert set(texts) == {None, "{}"}

@@ -48,15 +48,19 @@ def judge_all(parsed: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     return with_error_code(parsed).select(*columns, "error_code", line_unless_valid(), F.lit(1).alias("copies"))
 
 
+def first_copies(judged: DataFrame) -> DataFrame:
+    """Reduce judged lines to the lowest `seq` of each `event_id`, with the number of its `copies`."""
+    # Malformed lines have no id, yet none is a repeat of another.
+    apart = judged.drop("copies").withColumn("_apart", F.when(F.col("error_code") == MALFORMED_CODE, F.col("seq")))
+    return keep_first_counted(apart, ["event_id", "_apart"]).drop("seq", "_apart")
+
+
 def judge_first_copies(parsed: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """`judge_all` without the repeats of an `event_id`, which must be among the `columns`.
 
     The first copy is kept whatever its verdict. Judging comes first only so that valid lines need not be shuffled.
     """
-    # Malformed lines have no id, yet none is a repeat of another.
-    apart = F.when(F.col(MALFORMED), F.col("seq")).alias("_apart")
-    judged = judge_all(parsed, [*columns, "seq", apart]).drop("copies")
-    return keep_first_counted(judged, ["event_id", "_apart"]).drop("seq", "_apart")
+    return first_copies(judge_all(parsed, [*columns, "seq"]))
 
 
 def valid_rows(judged: DataFrame) -> DataFrame:

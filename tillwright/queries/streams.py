@@ -66,7 +66,8 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds whose user bought nothing in the week before."""
-    return users.unmatched_refunds(_over_events(spark, data_dir, users.unmatched_refunds_stream)).read(spark)
+    output = _over_events(spark, data_dir, users.unmatched_refunds_stream)
+    return users.unmatched_refunds(output).read(spark).drop("week")
 
 
 def stream_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:

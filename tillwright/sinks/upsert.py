@@ -1,9 +1,9 @@
 """A keyed Parquet table that takes numbered batches of changes, each exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.dedupe import keep_first
@@ -15,17 +15,26 @@ from tillwright.storage import exists, folder_numbers, mark
 _CHANGES, _SNAPSHOT = "_CHANGES", "_SNAPSHOT"
 
 
-@dataclass(frozen=True)
+def hash_bucket(key: str, buckets: int = 32) -> Column:
+    """A `KeyedTable.bucket` for keys that have no order worth keeping."""
+    return F.pmod(F.xxhash64(key), buckets)
+
+
+@dataclass(frozen=True, eq=False)
 class KeyedTable:
     """Each batch writes only its changed rows, to a folder `version=N`; readers take the latest row of each key.
 
     A folder counts once it has its marker file, so a batch that stops midway changes nothing and can be run again.
     Every `snapshot_every` batches the whole table is written, and readers need nothing older than that.
+
+    `bucket` is an integer that follows from a row's keys, such as its week. Rows are then stored in a folder for
+    each bucket, and a batch opens only those of its own keys. It must stay the same for the life of the table.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
+    bucket: Column | None = None
     snapshot_every: int = 20
 
     def _has(self, spark: SparkSession, version: int, marker: str) -> bool:
@@ -48,9 +57,10 @@ class KeyedTable:
         """The last batch that was applied in full, if any."""
         return max(self._live_versions(spark), default=None)
 
-    def _history(self, spark: SparkSession, versions: list[int]) -> DataFrame:
-        schema = f"{self.schema}, withdrawn boolean, version bigint"
-        return read_folders(spark, self.path, schema, [f"version={version}" for version in versions])
+    def _history(self, spark: SparkSession, versions: list[int], buckets: Collection[int] | None = None) -> DataFrame:
+        schema = f"{self.schema}, withdrawn boolean, version bigint, bucket bigint"
+        history = read_folders(spark, self.path, schema, [f"version={version}" for version in versions])
+        return (history if buckets is None else history.where(F.col("bucket").isin(*buckets))).drop("bucket")
 
     def _latest(self, history: DataFrame) -> DataFrame:
         return keep_first(history, self.keys, [F.desc("version")]).where("NOT withdrawn").drop("version")
@@ -59,10 +69,17 @@ class KeyedTable:
         """The current rows. A filter on key columns reaches the Parquet scan."""
         return self._latest(self._history(spark, self._live_versions(spark))).drop("withdrawn")
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in `wanted`. If those are few, the other stored rows are never shuffled."""
-        history = self._history(wanted.sparkSession, self._live_versions(wanted.sparkSession))
-        return self._latest(lookup(history, wanted.select(*self.keys), self.keys, "semi")).drop("withdrawn")
+    def read_keys(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in all keys, or in some `keys` that decide the bucket.
+
+        Other buckets are not read. If the wanted rows are few, no other stored row is shuffled.
+        """
+        spark, keys, buckets = wanted.sparkSession, keys or self.keys, None
+        versions = self._live_versions(spark)
+        if versions and self.bucket is not None:
+            buckets = wanted.agg(F.collect_set(self.bucket)).first()[0]
+        history = lookup(self._history(spark, versions, buckets), wanted.select(*keys), keys, "semi")
+        return self._latest(history).drop("withdrawn")
 
     def apply(self, version: int, changes: DataFrame) -> None:
         """Insert or replace the rows of `changes`, and remove those whose optional `withdrawn` column is true.
@@ -81,5 +98,8 @@ class KeyedTable:
         if is_snapshot:
             newest = changes.withColumn("version", F.lit(version))
             changes = self._latest(self._history(spark, earlier).unionByName(newest))
-        replace_table(changes, f"{self.path}/version={version}")
+        if self.bucket is None:
+            replace_table(changes, f"{self.path}/version={version}")
+        else:
+            replace_table(changes.withColumn("bucket", self.bucket), f"{self.path}/version={version}", ["bucket"])
         mark(spark, f"{self.path}/version={version}/{_SNAPSHOT if is_snapshot else _CHANGES}")

@@ -1,20 +1,25 @@
-"""Folders of arriving files as streams.
-
-A file must be complete when it appears. Its modification time must be that of its arrival, because Spark skips files
-that are a week older than the newest one it has seen.
-"""
+"""Folders of arriving files as streams. A file must be complete when it appears, and is read once whatever its age."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwright.events import EVENT_LOG_SCHEMA
 from tillwright.sources.lines import TEXT_OPTIONS, located
 
+# By default Spark skips a file that is a week older than the newest, as one that a backfill moves in may well be.
+_NEVER_TOO_OLD = "1000000d"
+
+
+def _arrivals(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
+    return reader if max_batch_bytes is None else reader.option("maxBytesPerTrigger", max_batch_bytes)
+
 
-def event_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Parquet files of an event log."""
-    return spark.readStream.schema(EVENT_LOG_SCHEMA).parquet(path, recursiveFileLookup=True)
+def event_stream(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Parquet files of an event log. With `max_batch_bytes`, a backlog comes in several batches, oldest files first."""
+    return _arrivals(spark, max_batch_bytes).schema(EVENT_LOG_SCHEMA).parquet(path, recursiveFileLookup=True)
 
 
-def line_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as `located` lines. Files that arrive together are taken in the order of their names."""
-    return located(spark.readStream.options(**TEXT_OPTIONS).text(path))
+def line_stream(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """Text files as `located` lines. The files of one batch are taken in the order of their names."""
+    return located(_arrivals(spark, max_batch_bytes).options(**TEXT_OPTIONS).text(path))

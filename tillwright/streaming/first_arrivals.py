@@ -9,27 +9,32 @@ from tillwright.streaming.runner import BatchCheck, BatchHandler, for_each_batch
 
 
 def for_first_arrivals(
-    stream: DataFrame, handle: BatchHandler, done: BatchCheck | None = None, exempt: str | None = None
+    stream: DataFrame,
+    handle: BatchHandler,
+    done: BatchCheck | None = None,
+    exempt: str | None = None,
+    ids: DataFrame | None = None,
 ) -> DataStreamWriter:
     """Call `handle` with the rows of each batch that are the first of their `event_id` in the whole stream.
 
     Rows whose `exempt` column is true always pass. The order is `seq`, or file and line for `located` lines.
+    `ids` may give a cheaper view of the same rows, with only their `event_id` and `exempt` column.
 
     `dropDuplicates` would keep any copy rather than the first, and send all copies of a hot id to one task. So the
     state is a running count per id, which is combined within each task first and holds no rows. The counts travel
     with the rows of the batch: an id is new if the batch has as many rows of it as were ever counted.
     """
     is_exempt = F.col(exempt) if exempt else F.lit(False)
-    counts = stream.where(~is_exempt).groupBy("event_id").agg(F.count("*").alias("_ever"))
+    counts = (stream if ids is None else ids).where(~is_exempt).groupBy("event_id").agg(F.count("*").alias("_ever"))
 
     def keep_new(batch: DataFrame, number: int) -> None:
         batch = in_order(batch).drop("file_name")
         is_row = F.col("_ever").isNull()
         row = F.struct(*(name for name in batch.columns if name not in ("event_id", "_ever")))
-        ids = batch.groupBy("event_id", F.when(is_exempt, F.col("seq"))).agg(
+        firsts = batch.groupBy("event_id", F.when(is_exempt, F.col("seq"))).agg(
             F.min_by(row, F.when(is_row, F.col("seq"))).alias("first"),
             (F.count_if(is_row) >= F.coalesce(F.max("_ever"), F.lit(0))).alias("is_new"),
         )
-        handle(ids.where("is_new").select("event_id", "first.*"), number)
+        handle(firsts.where("is_new").select("event_id", "first.*"), number)
 
     return for_each_batch(stream.unionByName(counts, allowMissingColumns=True), keep_new, done)

@@ -15,7 +15,7 @@ from tillwright.operators.validation import is_valid
 from tillwright.plans import intake
 from tillwright.sinks.parquet import append_rows, replace_partitions, replace_table
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.jsonl import parse_whole_lines
+from tillwright.sources.jsonl import parse_ids, parse_whole_lines
 from tillwright.sources.parquet import read_table
 from tillwright.storage import exists, mark
 from tillwright.streaming.feeds import event_stream, line_stream
@@ -27,14 +27,20 @@ STREAMED_HOURLY_SCHEMA = f"{intake.LOADED_SCHEMA}, event_time timestamp, date st
 
 @job
 def dedupe_stream(
-    spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    state_path: str,
+    every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Add the first arrival of each event id in an arriving event log to a table. Nothing is validated."""
 
     def store(firsts: DataFrame, batch: int) -> None:
         replace_table(firsts, f"{output_path}/batch={batch}")
 
-    run_streams({"firsts": for_first_arrivals(event_stream(spark, input_path), store)}, state_path, every_seconds)
+    writer = for_first_arrivals(event_stream(spark, input_path, max_batch_bytes), store)
+    run_streams({"firsts": writer}, state_path, every_seconds)
 
 
 def _not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
@@ -46,7 +52,12 @@ def _not_yet_stored(rows: DataFrame, table: str) -> DataFrame:
 
 @job
 def hourly_load_stream(
-    spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    state_path: str,
+    every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Load arriving JSON-lines files by business date and hour, storing each valid event exactly once.
 
@@ -57,8 +68,7 @@ def hourly_load_stream(
 
     def store(firsts: DataFrame, batch: int) -> None:
         session, begun = firsts.sparkSession, f"{state_path}/begun/{batch}"
-        times = [F.col("instant").alias("event_time"), *date_and_hour(local_hour_no(), prefix="")]
-        with cached(intake.judge_all(firsts, [*intake.loaded_columns(), *times])) as judged:
+        with cached(firsts.drop(MALFORMED)) as judged:
             replace_lines(judged.where(~is_valid()), f"{output_path}/quarantine/batch={batch}")
             rows = intake.valid_rows(judged)
             if exists(session, begun):
@@ -66,13 +76,23 @@ def hourly_load_stream(
             mark(session, begun)
             append_rows(rows, table, ["date", "hour"])
 
-    writer = for_first_arrivals(parse_whole_lines(line_stream(spark, input_path)), store, exempt=MALFORMED)
+    # Lines are judged before the shuffle, so that valid ones travel without their text. Counting needs only the ids.
+    lines = line_stream(spark, input_path, max_batch_bytes)
+    times = [F.col("instant").alias("event_time"), *date_and_hour(local_hour_no(), prefix="")]
+    columns = [*intake.loaded_columns(), *times, "file_name", "block_start", MALFORMED]
+    arrivals = intake.judge_all(parse_whole_lines(lines), columns)
+    writer = for_first_arrivals(arrivals, store, exempt=MALFORMED, ids=parse_ids(lines))
     run_streams({"hourly_load": writer}, state_path, every_seconds)
 
 
 @job
 def route_stream(
-    spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    state_path: str,
+    every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Validate arriving JSON lines, repeats included, and file each under its written date.
 
@@ -90,4 +110,5 @@ def route_stream(
                 lambda: replace_partitions(others, f"{output_path}/quarantine.parquet", folders),
             )
 
-    run_streams({"routes": for_each_batch(line_stream(spark, input_path), route)}, state_path, every_seconds)
+    writer = for_each_batch(line_stream(spark, input_path, max_batch_bytes), route)
+    run_streams({"routes": writer}, state_path, every_seconds)

@@ -43,13 +43,14 @@ def minute_counts_stream(
     state_path: str,
     late_after_minutes: float = 10,
     every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Count the rows of an arriving event log per minute of event time, repeats and invalid rows included.
 
     A row is late by its own arrival time, never because of another row. Late rows, and rows without an instant,
     go to `set_aside/` with the `reason`.
     """
-    log, instant, reason = event_stream(spark, input_path), F.col("instant"), F.col("reason")
+    log, instant, reason = event_stream(spark, input_path, max_batch_bytes), F.col("instant"), F.col("reason")
     is_late = micros_between(instant, F.col("received_at")) > micros(timedelta(minutes=late_after_minutes))
     rows = with_column_once(with_values(log), "reason", F.when(instant.isNull(), "no_instant").when(is_late, "late"))
     counts = (
@@ -74,12 +75,13 @@ def reject_alerts_stream(
     max_reject_rate: float = 0.2,
     min_received: int = 20,
     every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Watch the share of invalid arrivals over an hour that slides by quarters, and alert when it is too high."""
     received = F.col("received")
     alert = (received >= min_received) & (F.col("rejected") / received > max_reject_rate)
     windows = (
-        with_error_code(event_stream(spark, input_path))
+        with_error_code(event_stream(spark, input_path, max_batch_bytes))
         .groupBy(F.window("received_at", "60 minutes", "15 minutes"))
         .agg(F.count("*").alias("received"), F.count("error_code").alias("rejected"))
         .select(F.col("window.start").alias("window_start"), received, "rejected", alert.alias("alert"))

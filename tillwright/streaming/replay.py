@@ -11,25 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _deliveries(rows: DataFrame, input_path: str, count: int) -> Iterator[tuple[DataFrame, str]]:
+def cut_by_seq(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Up to `count` consecutive parts of about equal size."""
     seq = F.col("seq")
     shares = [number / count for number in range(1, count + 1)]
     (ends,) = rows.agg(F.percentile_approx(seq, shares, 100)).first()
     cuts = sorted(set((ends or [])[:-1]))
-    for number, (after, through) in enumerate(pairwise([None, *cuts, None])):
+    for after, through in pairwise([None, *cuts, None]):
         part = rows if after is None else rows.where(seq > after)
-        yield part if through is None else part.where(seq <= through), f"{input_path}/delivery-{number:06}"
+        yield part if through is None else part.where(seq <= through)
 
 
 def replay_events(log: DataFrame, input_path: str, run_job: Callable[[], None], deliveries: int) -> None:
     """Deliver an event log as Parquet files."""
-    for rows, folder in _deliveries(log, input_path, deliveries):
-        rows.write.parquet(folder)
+    for number, rows in enumerate(cut_by_seq(log, deliveries)):
+        rows.write.parquet(f"{input_path}/delivery-{number:06}")
         run_job()
 
 
 def replay_lines(lines: DataFrame, input_path: str, run_job: Callable[[], None], deliveries: int) -> None:
     """Deliver archived lines as text files whose names and lines are in `seq` order."""
-    for rows, folder in _deliveries(lines, input_path, deliveries):
-        rows.orderBy("seq").select("line").write.text(folder)
+    for number, rows in enumerate(cut_by_seq(lines, deliveries)):
+        rows.orderBy("seq").select("line").write.text(f"{input_path}/delivery-{number:06}")
         run_job()

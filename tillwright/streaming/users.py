@@ -18,7 +18,7 @@ from tillwright.operators.sessions import SESSION_GAP, merge_spans, spans_of
 from tillwright.operators.validation import is_valid, usable_events, with_error_code
 from tillwright.operators.values import of_kind
 from tillwright.sinks.parquet import replace_table
-from tillwright.sinks.upsert import KeyedTable
+from tillwright.sinks.upsert import KeyedTable, hash_bucket
 from tillwright.streaming.feeds import event_stream
 from tillwright.streaming.first_arrivals import for_first_arrivals
 from tillwright.streaming.runner import run_streams
@@ -30,7 +30,7 @@ _PURCHASES_SCHEMA = "user_id string, week bigint, earliest timestamp, latest tim
 def user_revenue(output_path: str) -> KeyedTable:
     """The table that `user_revenue_stream` keeps."""
     schema = "user_id string, purchases bigint, purchase_total double, last_seq bigint"
-    return KeyedTable(f"{output_path}/revenue", schema, ["user_id"])
+    return KeyedTable(f"{output_path}/revenue", schema, ["user_id"], hash_bucket("user_id"))
 
 
 def live_sessions(output_path: str) -> KeyedTable:
@@ -43,9 +43,9 @@ def live_sessions(output_path: str) -> KeyedTable:
 
 
 def unmatched_refunds(output_path: str) -> KeyedTable:
-    """The list that `unmatched_refunds_stream` keeps."""
-    schema = "event_id string, user_id string, amount double, event_time timestamp"
-    return KeyedTable(f"{output_path}/refunds", schema, ["event_id"])
+    """The list that `unmatched_refunds_stream` keeps, stored by the number of each refund's `week`."""
+    schema = "event_id string, user_id string, amount double, event_time timestamp, week bigint"
+    return KeyedTable(f"{output_path}/refunds", schema, ["event_id", "user_id", "week"], F.col("week"))
 
 
 def _summed_by_user(rows: DataFrame) -> DataFrame:
@@ -58,7 +58,12 @@ def _summed_by_user(rows: DataFrame) -> DataFrame:
 
 @job
 def user_revenue_stream(
-    spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    state_path: str,
+    every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Keep each user's validated spending up to date, counting first copies whose `event` is exactly `purchase`."""
     table = user_revenue(output_path)
@@ -69,7 +74,7 @@ def user_revenue_stream(
         with cached(_summed_by_user(rows)) as new:
             table.apply(batch, _summed_by_user(table.read_keys(new).unionByName(new)))
 
-    writer = for_first_arrivals(event_stream(spark, input_path), add, done=table.has_version)
+    writer = for_first_arrivals(event_stream(spark, input_path, max_batch_bytes), add, done=table.has_version)
     run_streams({"revenue": writer}, state_path, every_seconds)
 
 
@@ -101,6 +106,7 @@ def sessions_stream(
     state_path: str,
     max_skew_minutes: float = 120,
     every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Track users' visits from clean events in any order. An event between two sessions may join them.
 
@@ -115,7 +121,7 @@ def sessions_stream(
             replace_table(events.where(~is_timely).select(*firsts.columns), f"{output_path}/set_aside/batch={batch}")
             table.apply(batch, _session_changes(table.read(firsts.sparkSession), events.where(is_timely)))
 
-    writer = for_first_arrivals(event_stream(spark, input_path), merge, done=table.has_version)
+    writer = for_first_arrivals(event_stream(spark, input_path, max_batch_bytes), merge, done=table.has_version)
     run_streams({"sessions": writer}, state_path, every_seconds)
 
 
@@ -148,7 +154,7 @@ def _with_covered(refunds: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     time = F.col("event_time")
     covered = ((F.col("own") <= time) | (micros_between(F.col("prior"), time) <= micros(WEEK))).eqNullSafe(True)
-    weekly = lookup(refunds.select("*", _week()), bounds, ["user_id", "week"])
+    weekly = lookup(refunds, bounds, ["user_id", "week"])
     return weekly.select(*refunds.columns, covered.alias("covered"))
 
 
@@ -160,19 +166,25 @@ def _list_changes(new: DataFrame, listed: DataFrame, purchases: DataFrame) -> Da
 
 @job
 def unmatched_refunds_stream(
-    spark: SparkSession, input_path: str, output_path: str, state_path: str, every_seconds: float | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    state_path: str,
+    every_seconds: float | None = None,
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Keep a list of clean refunds whose user bought nothing in the week before. A late purchase withdraws them."""
     table = unmatched_refunds(output_path)
-    purchases = KeyedTable(f"{state_path}/purchases", _PURCHASES_SCHEMA, ["user_id", "week"])
+    purchases = KeyedTable(f"{state_path}/purchases", _PURCHASES_SCHEMA, ["user_id", "week"], F.col("week"))
 
     def update(firsts: DataFrame, batch: int) -> None:
         columns = ("event_id", "user_id", "amount_value AS amount", "instant AS event_time", "kind")
         payments = usable_events(firsts).where(~of_kind("view")).selectExpr(*columns)
         with cached(payments), cached(_purchase_weeks(purchases, payments)) as weeks:
             purchases.apply(batch, weeks)
-            refunds = payments.where(of_kind("refund")).drop("kind")
-            table.apply(batch, _list_changes(refunds, table.read(firsts.sparkSession), weeks))
+            refunds = payments.where(of_kind("refund")).select("*", _week()).drop("kind")
+            in_reach = weeks.selectExpr("user_id", "explode(array(week, week + 1)) AS week")
+            table.apply(batch, _list_changes(refunds, table.read_keys(in_reach, ["user_id", "week"]), weeks))
 
-    writer = for_first_arrivals(event_stream(spark, input_path), update, done=table.has_version)
+    writer = for_first_arrivals(event_stream(spark, input_path, max_batch_bytes), update, done=table.has_version)
     run_streams({"refunds": writer}, state_path, every_seconds)
