@@ -1,6 +1,7 @@
 """Stored tables stay right through later deliveries, reruns and stops midway."""
 
 import json
+import shutil
 from collections import defaultdict
 from datetime import UTC, datetime
 
@@ -8,7 +9,7 @@ import pytest
 
 from tests import plain
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.made_up import data_files, event, stored_lines, write_lines, write_log
+from tests.made_up import data_files, event, log_frame, spoil, stored_lines, write_lines, write_log
 from tillwright.plans import batches, deliveries, gates, hourly, loads, quarantine
 from tillwright.queries import maintenance
 from tillwright.queries.restated import restated_queries
@@ -103,6 +104,18 @@ def test_delivery_numbers_cannot_go_back_or_be_reused(spark, store, corrections,
         deliveries.start_store(spark, corrections, store, "again")
 
 
+def test_an_upsert_under_a_used_number_is_refused_unless_it_is_a_rerun(spark, store, corrections, tmp_path):
+    other = write_log(tmp_path / "other.parquet", [event("e9")])
+    deliveries.merge_new_events(spark, other, store, "later", 1)
+    deliveries.upsert_corrections(spark, corrections, store, "later", 2)
+    files = data_files(tmp_path / "store")
+    for path, delivery in [(corrections, 1), (other, 1), (other, 2)]:
+        with pytest.raises(ValueError, match="already used"):
+            deliveries.upsert_corrections(spark, path, store, "later", delivery)
+    deliveries.upsert_corrections(spark, shutil.copy(corrections, f"{tmp_path}/renamed.parquet"), store, "later", 2)
+    assert data_files(tmp_path / "store") == files
+
+
 def test_totals_follow_corrections_through_a_stop_and_a_rerun(spark, store, corrections, tmp_path, monkeypatch):
     deliveries.refresh_user_totals(spark, store)
     deliveries.upsert_corrections(spark, corrections, store, "later", 1)
@@ -140,6 +153,16 @@ def test_keyed_table_reads_only_from_its_last_snapshot(spark, tmp_path):
     assert {path.split("/")[-2] for path in current.inputFiles()} == {"version=2", "version=3"}
 
 
+def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = deliveries.user_totals(str(tmp_path))
+    users = spark.range(500).selectExpr("concat('u', id) AS user_id", "id AS purchases", "1D AS purchase_total")
+    table.apply(0, users)
+    wanted = users.where("user_id = 'u7'")
+    own = f"bucket={wanted.select(table.bucket).first()[0]}"
+    assert spoil(path for path in data_files(tmp_path) if path.parent.name != own) > 20
+    assert_same_rows(table.read_keys(wanted), [("u7", 7, 1.0)])
+
+
 def test_reload_replaces_whole_hours_and_no_others(spark, tmp_path):
     table = tmp_path / "hourly"
     first = write_log(tmp_path / "a.parquet", [event("e1", ts=on(1, 8)), event("e2", ts=on(1)), event("e3", ts=on(1))])
@@ -218,6 +241,34 @@ def test_rows_that_join_a_finished_batch_are_reported(spark, tmp_path):
     assert [(report["failed"], report["outgrown_dates"]) for report in reports] == [(False, []), (True, ["2026-03-01"])]
 
 
+def test_a_day_that_gained_rows_can_be_reopened(spark, tmp_path):
+    def arriving(day: int, event_id: str, **changes) -> dict:
+        return event(event_id, received_at=datetime(2026, 3, day, tzinfo=UTC), **changes)
+
+    output, rows = str(tmp_path / "out"), [arriving(1, "e1"), arriving(2, "e2"), arriving(3, "e3")]
+    batches.resume_load(spark, write_log(tmp_path / "early.parquet", rows), output)
+    untouched = data_files(tmp_path / "out" / "events" / "batch_date=2026-03-01")
+    rows += [arriving(2, "e1"), arriving(2, "e3", amount="-1"), arriving(2, "e4")]
+    with pytest.raises(ValueError, match="all rows of 2026-03-03"):
+        batches.resume_load(spark, write_log(tmp_path / "part.parquet", rows[3:]), output, reopen=True)
+
+    report = batches.resume_load(spark, write_log(tmp_path / "late.parquet", rows), output, reopen=True)
+
+    assert (report["failed"], report["loaded_dates"]) == (False, ["2026-03-02", "2026-03-03"])
+    expected = [("2026-03-01", 1, 0, 0, 1), ("2026-03-02", 4, 1, 1, 2), ("2026-03-03", 1, 1, 0, 0)]
+    assert_same_rows(report["batches"], expected)
+    assert data_files(tmp_path / "out" / "events" / "batch_date=2026-03-01") == untouched
+
+
+def test_a_new_day_shuffles_only_the_old_ids_it_may_repeat(spark, tmp_path):
+    later = datetime(2026, 3, 2, tzinfo=UTC)
+    rows = [event(f"e{number}") for number in range(5000)] + [event(None)]
+    rows += [event(event_id, received_at=later) for event_id in ("e17", None, "e9000")]
+    load = batches.BatchLoad(log_frame(spark, rows), str(tmp_path))
+    load.record(load.write(["2026-03-01"]))
+    assert_same_rows(load.earlier_ids(["2026-03-02"]), [("e17",), (None,)])
+
+
 def test_a_day_moves_between_held_and_published(spark, tmp_path):
     next_day, output = datetime(2026, 3, 1, 17, tzinfo=UTC), str(tmp_path / "gated")
     log = write_log(tmp_path / "log.parquet", [event("e1"), event("x2"), event("e3", received_at=next_day)])

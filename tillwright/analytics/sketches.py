@@ -21,6 +21,9 @@ _SKETCH_BITS = 14
 _WORDS = tuple(f"word_{number}" for number in range(4))
 _IDS_PER_BLOCK = 18
 
+# The largest filter that is broadcast: 128 MB of bits. Beyond 75 million ids it only lets more rows through.
+_MAX_BROADCAST_BLOCKS = 2**22
+
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """One row per day with its exact `events` and a HyperLogLog `sketch` of its users, which can be merged."""
@@ -92,6 +95,21 @@ def _bits(key: str, word: str) -> Column:
     return first.bitwiseOR(second)
 
 
+def _filter_blocks(ids: DataFrame, key: str, blocks: int) -> DataFrame:
+    return ids.groupBy(_block(key, blocks)).agg(*(F.bit_or(_bits(key, word)).alias(word) for word in _WORDS))
+
+
+def _all_set(key: str) -> Column:
+    return reduce(operator.and_, (F.bitwise_not(word).bitwiseAND(_bits(key, word)) == 0 for word in _WORDS))
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, wanted_count: int, key: str = "event_id") -> DataFrame:
+    """Every row whose key, null included, is among the `wanted` ones, and a few others. `rows` are not shuffled."""
+    blocks = min(wanted_count // _IDS_PER_BLOCK + 1, _MAX_BROADCAST_BLOCKS)
+    summary = F.broadcast(_filter_blocks(wanted, key, blocks))
+    return rows.join(summary, (_block(key, blocks) == F.col("block")) & _all_set(key), "semi")
+
+
 def summarize_ids(log: DataFrame, key: str = "event_id") -> DataFrame:
     """A Bloom filter of the ids in a raw event log, as a table with one row per block.
 
@@ -99,17 +117,15 @@ def summarize_ids(log: DataFrame, key: str = "event_id") -> DataFrame:
     """
     ids = log.select(key).where(F.col(key).isNotNull())
     blocks = max(1, math.ceil(ids.agg(F.approx_count_distinct(key)).first()[0] / _IDS_PER_BLOCK))
-    words = (F.bit_or(_bits(key, word)).alias(word) for word in _WORDS)
-    return ids.groupBy(_block(key, blocks)).agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    return _filter_blocks(ids, key, blocks).withColumn("blocks", F.lit(blocks).cast("bigint"))
 
 
 def screen_ids(delivery: DataFrame, summary: DataFrame, key: str = "event_id") -> DataFrame:
     """Each id of a delivery with its `copies` and `maybe_seen`. False means that the id is certainly new."""
     any_block = summary.select("blocks").first()
     ids = delivery.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("copies"))
-    all_set = reduce(operator.and_, (F.bitwise_not(word).bitwiseAND(_bits(key, word)) == 0 for word in _WORDS))
     return (
         ids.select("*", _block(key, any_block.blocks if any_block else 1))
         .join(summary, "block", "left")
-        .select(key, "copies", all_set.eqNullSafe(True).alias("maybe_seen"))
+        .select(key, "copies", _all_set(key).eqNullSafe(True).alias("maybe_seen"))
     )

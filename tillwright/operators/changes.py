@@ -20,6 +20,13 @@ def changed_fields(old: Column, new: Column) -> Column:
     return F.concat_ws(",", *(F.when(~old[field].eqNullSafe(new[field]), field) for field in _COMPARED))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows, in any order and under any file name."""
+    digest = F.xxhash64(*rows.columns, *(F.col(name).isNull() for name in rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(digest.cast("decimal(38, 0)"))).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def reconcile(original: DataFrame, resent: DataFrame) -> DataFrame:
     """Say for each id of a later delivery whether it is `new`, the `same` or `changed`, and in which fields.
 

@@ -5,6 +5,7 @@ record of finished batches. A batch counts only once it is in the ledger. Until
 the next run writes them again.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,25 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
+from tillwright.analytics.sketches import possibly_among
 from tillwright.events import EVENT_LOG_SCHEMA
 from tillwright.functions.calendar import local_date
 from tillwright.jobs import Report, job
 from tillwright.literals import literal_table
 from tillwright.operators.dedupe import keep_first
 from tillwright.operators.validation import is_valid, with_error_code
-from tillwright.sinks.parquet import append_rows, replace_partitions
+from tillwright.sinks.parquet import append_rows, replace_partitions, replace_with_no_rows
 from tillwright.sources.parquet import read_event_log, read_table
 
 BATCH_SCHEMA = f"{EVENT_LOG_SCHEMA}, batch_date string"
-_LEDGER_SCHEMA = "batch_date string, received bigint, duplicates bigint"
+_LEDGER_SCHEMA = "batch_date string, received bigint, duplicates bigint, entry_no bigint"
 
 
 class Batch(NamedTuple):
-    """An entry of the ledger."""
+    """An entry of the ledger. The latest of a date counts, and one without numbers opens the date again."""
 
     batch_date: str
-    received: int
-    duplicates: int
+    received: int | None
+    duplicates: int | None
 
 
 class BatchLoad:
@@ -45,10 +47,13 @@ class BatchLoad:
             F.count("*").alias("received"), F.min(arrival).alias("first"), F.max(arrival).alias("last")
         )
         self._days = {day.batch_date: day for day in days.collect()}
-        self._finished = {row.batch_date: row.received for row in self._ledger().collect()}
+        ledger = read_table(self._spark, f"{self._path}/ledger", _LEDGER_SCHEMA).collect()
+        self._entries = [Batch(*row[:-1]) for row in sorted(ledger, key=lambda row: row.entry_no or 0)]
 
-    def _ledger(self) -> DataFrame:
-        return read_table(self._spark, f"{self._path}/ledger", _LEDGER_SCHEMA)
+    @property
+    def _finished(self) -> dict[str, Batch]:
+        latest = {batch.batch_date: batch for batch in self._entries}
+        return {date: batch for date, batch in latest.items() if batch.received is not None}
 
     def _output(self, name: str) -> DataFrame:
         return read_table(self._spark, f"{self._path}/{name}", BATCH_SCHEMA)
@@ -64,36 +69,57 @@ class BatchLoad:
 
     def outgrown(self) -> list[str]:
         """The dates of finished batches that have gained rows since, because they were loaded too early."""
-        return sorted(date for date, day in self._days.items() if day.received > self._finished.get(date, day.received))
+        finished = self._finished
+        present = finished.keys() & self._days.keys()
+        return sorted(date for date in present if self._days[date].received > finished[date].received)
+
+    def reopen(self, first_date: str) -> None:
+        """Make a batch pending again, and all later ones, whose first copies its new rows may displace."""
+        later = [batch for date, batch in self._finished.items() if date >= first_date]
+        for date, received, _ in later:
+            if date not in self._days or self._days[date].received < received:
+                raise ValueError(f"Reopening {first_date} needs all rows of {date} in the input again.")
+        self.record([Batch(batch.batch_date, None, None) for batch in later])
+
+    def earlier_ids(self, dates: Sequence[str]) -> DataFrame:
+        """The ids of finished batches, valid or not, that rows of `dates` may repeat. The others are not shuffled."""
+        finished = F.col("batch_date").isin(*self._finished)
+        seen = self._output("events").unionByName(self._output("quarantine")).where(finished).select("event_id")
+        return possibly_among(seen, self._rows_of(dates), sum(self._days[date].received for date in dates))
 
     def write(self, dates: Sequence[str]) -> list[Batch]:
         """Write the rows of the next pending batches, without recording them.
 
-        The ids of finished batches, valid or not, take part in the deduplication as rows that come before all
-        others. That costs one shuffle however many batches are written, and no id can be hot in it.
+        The `earlier_ids` take part in the deduplication as rows that come before all others. That costs one shuffle
+        of about the batches' own size, and no id can be hot in it.
         """
         if not dates:
             return []
-        finished = F.col("batch_date").isin(*self._finished)
-        seen = self._output("events").unionByName(self._output("quarantine")).where(finished).select("event_id")
-        rows = self._rows_of(dates).unionByName(seen, allowMissingColumns=True)
+        rows = self._rows_of(dates).unionByName(self.earlier_ids(dates), allowMissingColumns=True)
         firsts = keep_first(rows, order=[F.asc_nulls_first("batch_date"), "seq"]).where("batch_date IS NOT NULL")
         with cached(with_error_code(firsts).select(*rows.columns, "error_code")) as judged:
-            kept = dict(judged.groupBy("batch_date").count().collect())
-            valid, rejected = judged.where(is_valid()).drop("error_code"), judged.where(~is_valid())
+            found = judged.groupBy("batch_date", is_valid()).count().collect()
+            kept = Counter({(date, valid): count for date, valid, count in found})
+
+            def store(name: str, part: DataFrame, valid: bool) -> None:
+                replace_partitions(part, f"{self._path}/{name}", ["batch_date"])
+                unfilled = [date for date in dates if not kept[date, valid]]
+                replace_with_no_rows(part, f"{self._path}/{name}", "batch_date", unfilled)
+
             concurrently(
                 self._spark,
-                lambda: replace_partitions(valid, f"{self._path}/events", ["batch_date"]),
-                lambda: replace_partitions(rejected, f"{self._path}/quarantine", ["batch_date"]),
+                lambda: store("events", judged.where(is_valid()).drop("error_code"), valid=True),
+                lambda: store("quarantine", judged.where(~is_valid()), valid=False),
             )
         received = {date: self._days[date].received for date in dates}
-        return [Batch(date, rows, rows - kept.get(date, 0)) for date, rows in received.items()]
+        return [Batch(date, rows, rows - kept[date, True] - kept[date, False]) for date, rows in received.items()]
 
     def record(self, batches: Sequence[Batch]) -> None:
         """Enter written batches in the ledger, as one file, so that all of them count or none does."""
         if batches:
-            append_rows(literal_table(self._spark, batches, _LEDGER_SCHEMA), f"{self._path}/ledger")
-            self._finished |= {batch.batch_date: batch.received for batch in batches}
+            numbered = [(*batch, number) for number, batch in enumerate(batches, len(self._entries))]
+            append_rows(literal_table(self._spark, numbered, _LEDGER_SCHEMA), f"{self._path}/ledger")
+            self._entries += batches
 
     def summary(self) -> DataFrame:
         """The ledger, with the `rejected` and `loaded` rows that are actually found for each batch."""
@@ -101,7 +127,7 @@ class BatchLoad:
         rejected = self._output("quarantine").selectExpr("batch_date", "1 AS rejected")
         loaded = self._output("events").selectExpr("batch_date", "1 AS loaded")
         return (
-            self._ledger()
+            literal_table(self._spark, self._finished.values(), _LEDGER_SCHEMA)
             .unionByName(rejected, allowMissingColumns=True)
             .unionByName(loaded, allowMissingColumns=True)
             .groupBy("batch_date")
@@ -110,14 +136,18 @@ class BatchLoad:
 
 
 @job
-def resume_load(spark: SparkSession, input_path: str, output_path: str, days_per_pass: int = 31) -> Report:
+def resume_load(
+    spark: SparkSession, input_path: str, output_path: str, days_per_pass: int = 31, reopen: bool = False
+) -> Report:
     """Load the arrival days of an event log that are not finished yet, dropping ids that any earlier row had.
 
     A backlog is worked off `days_per_pass` days at a time. Fewer days lose less work to a stop; more days read the
-    earlier ids less often. The outcome is the same. A finished day is not reopened, so pass only days that are over.
-    The run is reported as failed if such a day has gained rows.
+    earlier ids less often. The outcome is the same. If a finished day has gained rows, the run is reported as failed.
+    With `reopen`, that day and all later ones are loaded again instead.
     """
     load = BatchLoad(read_event_log(spark, input_path), output_path)
+    if reopen and load.outgrown():
+        load.reopen(min(load.outgrown()))
     dates = load.pending()
     for start in range(0, len(dates), days_per_pass):
         load.record(load.write(dates[start : start + days_per_pass]))

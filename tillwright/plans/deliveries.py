@@ -20,7 +20,7 @@ from tillwright.actions import cached, concurrently
 from tillwright.events import FIELDS
 from tillwright.functions.amounts import is_finite
 from tillwright.jobs import Report, job
-from tillwright.operators.changes import changed_fields, meaning
+from tillwright.operators.changes import changed_fields, fingerprint, meaning
 from tillwright.operators.dedupe import clean_events, keep_first
 from tillwright.operators.event_time import event_date
 from tillwright.operators.joins import lookup
@@ -28,7 +28,7 @@ from tillwright.operators.validation import is_valid, ledger_rules, with_error_c
 from tillwright.operators.values import count_of, of_kind, total_of, with_values
 from tillwright.sinks.parquet import append_rows, replace_partitions, replace_table, replace_with_no_rows
 from tillwright.sinks.quarantine import as_line, replace_lines
-from tillwright.sinks.upsert import KeyedTable
+from tillwright.sinks.upsert import KeyedTable, hash_bucket
 from tillwright.sources.parquet import read_event_log, read_table
 from tillwright.storage import checkpoint, exists, folder_numbers, mark
 
@@ -49,11 +49,12 @@ _SWAMPING_FACTOR = 1e6
 
 @dataclass(frozen=True)
 class _Journal:
-    """What one delivery changes in a store, and how far it has got."""
+    """What one delivery changes in a store, and how far it has got. `origin` is a marker for its operation and input."""
 
     spark: SparkSession
     store_path: str
     delivery: int
+    origin: str | None = None
 
     @property
     def path(self) -> str:
@@ -72,6 +73,7 @@ class _Journal:
         """Keep the first attempt's changes. A later attempt may find some of them made already."""
         if not self.has(_RECORDED):
             replace_table(changes, f"{self.path}/changes")
+            self.mark(self.origin)
             self.mark(_RECORDED)
 
 
@@ -82,7 +84,8 @@ def stored_events(spark: SparkSession, store_path: str) -> DataFrame:
 
 def user_totals(store_path: str) -> KeyedTable:
     """The table that `refresh_user_totals` keeps."""
-    return KeyedTable(f"{store_path}/totals", "user_id string, purchases bigint, purchase_total double", ["user_id"])
+    schema = "user_id string, purchases bigint, purchase_total double"
+    return KeyedTable(f"{store_path}/totals", schema, ["user_id"], hash_bucket("user_id"))
 
 
 def _stored_columns(source: str, state: str) -> list[Column | str]:
@@ -127,11 +130,15 @@ def _applied_journals(spark: SparkSession, store_path: str) -> list[_Journal]:
     return [journal for journal in journals if journal.has(_APPLIED)]
 
 
-def _open_journal(spark: SparkSession, store_path: str, delivery: int) -> _Journal:
-    applied = [journal.delivery for journal in _applied_journals(spark, store_path)]
+def _open_journal(log: DataFrame, operation: str, store_path: str, delivery: int) -> _Journal:
+    """The journal of a new delivery, or of an earlier attempt at the same operation with the same rows."""
+    applied = [journal.delivery for journal in _applied_journals(log.sparkSession, store_path)]
     if delivery not in applied and delivery <= max(applied, default=0):
         raise ValueError(f"A new delivery needs a number above {max(applied, default=0)}, not {delivery}.")
-    return _Journal(spark, store_path, delivery)
+    journal = _Journal(log.sparkSession, store_path, delivery, f"changes/_{operation}-{fingerprint(log)}")
+    if journal.has(_RECORDED) and not journal.has(journal.origin):
+        raise ValueError(f"Delivery {delivery} was already used, with other rows or for another operation.")
+    return journal
 
 
 @job
@@ -149,15 +156,14 @@ def merge_new_events(spark: SparkSession, input_path: str, store_path: str, sour
 
     Stored rows never change. Running it again, also after a stop midway, adds only what is still missing.
     """
-    journal = _open_journal(spark, store_path, delivery)
+    log = read_event_log(spark, input_path)
+    journal = _open_journal(log, "MERGE", store_path, delivery)
     known = stored_events(spark, store_path).selectExpr("event_id", "true AS known")
     outcome = F.when(~is_valid(), "rejected").when(F.col("known"), "already_present").otherwise("added")
-    judged = _judge(keep_first(read_event_log(spark, input_path)), source)
+    judged = _judge(keep_first(log), source)
     # Recomputing this after the append has begun would give another answer, so it is checkpointed, not cached.
     judged = checkpoint(judged.join(known, "event_id", "left").withColumn("outcome", outcome))
     added = judged.where("outcome = 'added'").select(*_STORED)
-    if journal.has(_APPLIED) and not added.isEmpty():
-        raise ValueError(f"Delivery {delivery} was already applied, with other rows.")
     counts, *_ = concurrently(
         spark,
         judged.groupBy("outcome").count().collect,
@@ -212,11 +218,13 @@ def upsert_corrections(spark: SparkSession, input_path: str, store_path: str, so
     """Update the stored events that a delivery corrects and insert the others, rewriting only the dates affected.
 
     Replacing folders is not atomic, so their new content is staged first. Any job that finds a staged delivery
-    finishes it before doing anything else, and a delivery that was applied is not applied again.
+    finishes it before doing anything else, and a delivery that was applied is not applied again. Other rows under its
+    number are refused.
     """
-    journal = _open_journal(spark, store_path, delivery)
+    log = read_event_log(spark, input_path)
+    journal = _open_journal(log, "UPSERT", store_path, delivery)
     if not journal.has(_APPLIED):
-        _stage(read_event_log(spark, input_path), source, journal)
+        _stage(log, source, journal)
         _publish(journal)
     return {"changes": journal.changes().groupBy("new.state").count()}
 
