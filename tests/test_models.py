@@ -124,6 +124,23 @@ def test_traffic_forecast(spark, medium_data, past_only):
     assert_same_rows(blind.drop("actual"), report["hours"].drop("actual"))
 
 
+def test_purchase_scores_hold_up_at_another_cutoff(spark, medium_data, tmp_path):
+    log, cutoff = f"{medium_data}/shop_events.parquet", CUTOFF - 168 * HOUR
+    report = learning.score_repeat_purchases(spark, log, str(tmp_path / "model"), cutoff)
+    users = report["users"].toPandas()
+    assert report["area_under_roc"] > area_under_roc(users.past_purchases.to_numpy(), users.bought.to_numpy()) > 0.5
+
+
+def test_forecast_learns_a_quiet_weekday_from_all_history(spark, tmp_path):
+    # Twenty made-up weeks. Sundays have one event; other days have 10, but 20 in the last eight weeks.
+    days = {ago: 1 if ago % 7 == 1 else 20 if ago <= 56 else 10 for ago in range(1, 141)}
+    times = [CUTOFF - 24 * ago * HOUR + 12 * HOUR for ago, count in days.items() for _ in range(count)]
+    events = [event(f"e{number}", ts=time.isoformat(), received_at=time) for number, time in enumerate(times)]
+    week = learning.forecast_traffic(spark, write_log(tmp_path / "log.parquet", events), CUTOFF)["hours"]
+    expected = [(f"2026-03-{day:02}", "12", 1.0 if day == 15 else 10.0) for day in range(9, 16)]
+    assert_same_rows(week.where("forecast > 0").select("event_date", "event_hour", "forecast"), expected)
+
+
 def test_planted_abusers_rank_first(spark, tmp_path):
     # Made-up accounts: ordinary daytime shoppers, a timer, a serial refunder and a broken client.
     draw, events = random.Random(5), []

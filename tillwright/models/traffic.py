@@ -5,6 +5,7 @@ shape between all days averages away the noise that copying last week would repe
 a rush.
 """
 
+import statistics
 from dataclasses import dataclass
 from datetime import datetime
 from zoneinfo import ZoneInfo
@@ -18,9 +19,6 @@ from tillwright.operators.event_time import date_and_hour
 
 WEEK_HOURS = 168
 
-# A day with less than this share of last week's median volume is taken to lie before the feed began.
-_MIN_DAY_SHARE = 0.2
-
 
 @dataclass(frozen=True)
 class TrafficModel:
@@ -46,28 +44,27 @@ def hour_no_at(moment: datetime) -> int:
     return (moment.astimezone(ZoneInfo(BUSINESS_ZONE)).replace(tzinfo=None) - datetime(1970, 1, 1)) // HOUR
 
 
-def fit_traffic(hours: DataFrame, first_hour_no: int) -> TrafficModel:
-    """Learn from those rows of `events_per_hour` that lie before `first_hour_no`."""
-    hour_no, events, volume = F.col("hour_no"), F.col("events"), F.col("volume")
+def fit_traffic(history: DataFrame, first_hour_no: int) -> TrafficModel:
+    """Learn from all rows of `events_per_hour` from the start of the feed up to `first_hour_no`.
+
+    A quiet day counts like any other. A whole week without an event says only that the feed was not running.
+    """
+    hour_no, events = F.col("hour_no"), F.col("events")
     weekday, hour = _place_in_week(hour_no, first_hour_no)
-    day = Window.partitionBy(F.floor((hour_no - first_hour_no) / 24))
-    history = hours.where(hour_no < first_hour_no).withColumn("volume", F.sum(events).over(day))
-    last_week = history.where((hour_no >= first_hour_no - WEEK_HOURS) & (volume > 0))
-    typical = last_week.agg(F.median(volume)).first()[0] or 0.0
-    medians = (
-        history.where(volume > typical * _MIN_DAY_SHARE)
-        .select(F.stack(F.lit(2), F.lit("day"), weekday, volume.cast("double"), F.lit("hour"), hour, events / volume))
-        .toDF("part", "place", "value")
-        .groupBy("part", "place")
-        .agg(F.median("value"))
-    )
-    learned = {(part, place): value for part, place, value in medians.collect()}
-    shares = [learned.get(("hour", place), 0.0) for place in range(24)]
-    return TrafficModel(
-        first_hour_no,
-        [learned.get(("day", place), typical) for place in range(7)],
-        [share / (sum(shares) or 1) for share in shares],
-    )
+    day_no, week_no = (F.floor((hour_no - first_hour_no) / hours) for hours in (24, WEEK_HOURS))
+    day = Window.partitionBy(day_no)
+    share_of_whole_day = F.when(F.count("*").over(day) == 24, F.try_divide(events, F.sum(events).over(day)))
+    by_hour = history.withColumn("share", share_of_whole_day).groupBy(hour).agg(F.median("share"))
+    medians = {place: share or 0.0 for place, share in by_hour.collect()}
+    shares = [medians.get(place, 0.0) / (sum(medians.values()) or 1) for place in range(24)]
+
+    # The feed's first day may have begun late, and is scaled up by the share of the hours that it has.
+    volume = F.try_divide(F.sum(events), F.sum(F.lit(shares)[hour])).alias("volume")
+    running = history.withColumn("of_week", F.sum(events).over(Window.partitionBy(week_no))).where("of_week > 0")
+    days = running.groupBy(day_no, weekday.alias("weekday")).agg(volume).dropna()
+    volumes = dict(days.groupBy("weekday").agg(F.median("volume")).collect())
+    typical = statistics.median(volumes.values() or [0.0])
+    return TrafficModel(first_hour_no, [volumes.get(place, typical) for place in range(7)], shares)
 
 
 def forecast_week(hours: DataFrame, model: TrafficModel) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.actions import cached
 from tillwright.analytics import sketches
-from tillwright.analytics.feed_health import events_per_hour
+from tillwright.analytics.feed_health import arrival_hours, events_per_hour
 from tillwright.jobs import Report, job
 from tillwright.models import repeat_purchase, segments, traffic, unusual_users
 from tillwright.models.store import load_model, save_model
@@ -40,12 +41,18 @@ def score_repeat_purchases(spark: SparkSession, input_path: str, model_path: str
 
 
 @job
-def forecast_traffic(spark: SparkSession, input_path: str, cutoff: datetime, history_weeks: int = 8) -> Report:
-    """Forecast the hourly volume of the week after the cutoff, and compare its error with copying last week."""
+def forecast_traffic(spark: SparkSession, input_path: str, cutoff: datetime) -> Report:
+    """Forecast the hourly volume of the week after the cutoff, and compare its error with copying last week.
+
+    It learns from every hour between the cutoff and the first arrival of an event from before it.
+    """
     first = traffic.hour_no_at(cutoff)
-    span = range(first - history_weeks * traffic.WEEK_HOURS, first + traffic.WEEK_HOURS)
-    hours = checkpoint(events_per_hour(_clean(spark, input_path), span))
-    week = traffic.forecast_week(hours, traffic.fit_traffic(hours, first))
+    with cached(_clean(spark, input_path).select("instant", "received_at")) as events:
+        start = min([first, *arrival_hours(events.where(F.col("instant") < cutoff))[:1]])
+        span = range(min(start, first - traffic.WEEK_HOURS), first + traffic.WEEK_HOURS)
+        hours = checkpoint(events_per_hour(events, span))
+    model = traffic.fit_traffic(hours.where(F.col("hour_no").between(start, first - 1)), first)
+    week = traffic.forecast_week(hours, model)
     errors = (F.mean(F.abs(F.col(name) - F.col("actual"))).alias(name) for name in ("forecast", "last_week"))
     return {"mean_absolute_error": week.agg(*errors).first().asDict(), "hours": week}
 
