@@ -66,20 +66,27 @@ def reject_rates_by_value(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumn("z_score", F.coalesce(z_score, F.lit(0.0)))
 
 
-def retry_delays(log: DataFrame) -> DataFrame:
+def retry_delays(log: DataFrame, placeholders: Sequence[str] = ()) -> DataFrame:
     """How long after their first copy the repeats in a raw event log arrive: how long ids must be remembered.
 
-    One row per power of two, `within_seconds`, with the `repeats` that took at most so long and over half of it.
+    The `category` `retry` has one row per power of two, `within_seconds`, with the `repeats` that took at most so long
+    and over half of it. Two more have one row each, without a time: `placeholder` for the ids that unrelated events
+    share, and `out_of_order` for repeats that were received before their first copy.
     """
     arrivals = log.where(F.col("event_id").isNotNull()).select("event_id", "seq", "received_at")
     firsts = keep_first_counted(arrivals).where("copies > 1")
     firsts = firsts.selectExpr("event_id", "seq AS first_seq", "received_at AS first_at")
     seconds = F.ceil(seconds_between(F.col("first_at"), F.col("received_at")))
     power_of_two = F.when(seconds > 1, F.pow(2, F.length(F.bin(seconds - 1)))).otherwise(1).cast("bigint")
+    category = (
+        F.when(F.col("event_id").isin(*placeholders), "placeholder")
+        .when(F.col("received_at") < F.col("first_at"), "out_of_order")
+        .otherwise("retry")
+    )
     return (
         lookup(arrivals, firsts, ["event_id"], "inner")
         .where("seq != first_seq")
-        .groupBy(power_of_two.alias("within_seconds"))
+        .groupBy(category.alias("category"), F.when(category == "retry", power_of_two).alias("within_seconds"))
         .agg(F.count("*").alias("repeats"), F.count_distinct("event_id").alias("ids"))
     )
 

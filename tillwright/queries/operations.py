@@ -31,9 +31,9 @@ def reject_rates_by_key(spark: SparkSession, data_dir: str, keys: Sequence[str]
     return diagnostics.reject_rates_by_value(event_lines(spark, data_dir), keys)
 
 
-def retry_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after their first copy repeats arrive."""
-    return diagnostics.retry_delays(shop_events(spark, data_dir))
+def retry_delays(spark: SparkSession, data_dir: str, placeholders: Sequence[str] = ("e0",)) -> DataFrame:
+    """How long after their first copy repeats arrive, apart from those under an id that is only a placeholder."""
+    return diagnostics.retry_delays(shop_events(spark, data_dir), placeholders)
 
 
 def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
