@@ -16,7 +16,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillwright.jobs import Report, figures
-from tillwright.plans import batches, deliveries, exports, gates, hourly, learning, loads, quarantine, reports
+from tillwright.plans import (
+    batches,
+    deliveries,
+    erasure,
+    exports,
+    feeds,
+    gates,
+    history,
+    hourly,
+    learning,
+    loads,
+    quarantine,
+    reports,
+)
 from tillwright.session import start_session
 from tillwright.sinks.parquet import replace_table
 from tillwright.streaming import loads as streaming_loads
@@ -30,13 +43,18 @@ JOBS: tuple[Callable, ...] = (
     reports.minute_counts,
     reports.user_stats,
     loads.daily_load,
+    loads.typed_daily_load,
+    loads.basket_load,
     loads.hourly_load,
     loads.route_by_date,
     loads.csv_daily_load,
+    feeds.append_to_feed,
+    feeds.load_feed,
     exports.daily_export,
     exports.clean_and_profile,
     exports.jsonl_to_parquet,
     exports.export_csv,
+    exports.extract_records,
     exports.export_jsonl,
     exports.append_jsonl,
     exports.store_log_by_date,
@@ -49,6 +67,10 @@ JOBS: tuple[Callable, ...] = (
     deliveries.merge_new_events,
     deliveries.upsert_corrections,
     deliveries.refresh_user_totals,
+    history.start_history,
+    history.extend_history,
+    history.versions_in_force,
+    erasure.erase_users,
     quarantine.compact_quarantine,
     quarantine.replay_quarantine,
     learning.segment_users,

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
 from tillwright.events import BUSINESS_ZONE, FIELDS
+from tillwright.functions.amounts import is_finite
+from tillwright.functions.records import EXTRA
 from tillwright.functions.timestamps import written_date
 from tillwright.jobs import Report, job
 from tillwright.operators.dedupe import keep_first_counted
-from tillwright.operators.event_time import enriched_fields, local_hour_no
+from tillwright.operators.event_time import enriched_fields, event_date, local_hour_no
+from tillwright.operators.extras import TYPED_EXTRA, basket_items, with_typed_extra
 from tillwright.operators.validation import is_valid, with_error_code
+from tillwright.operators.values import of_kind
 from tillwright.plans import intake
 from tillwright.plans.intake import LOADED_SCHEMA
 from tillwright.sinks.parquet import replace_partitions
@@ -23,6 +27,8 @@ from tillwright.sources.jsonl import parse_whole_lines
 from tillwright.sources.lines import read_lines
 
 DAILY_SCHEMA = f"date string, {LOADED_SCHEMA}"
+TYPED_DAILY_SCHEMA = DAILY_SCHEMA.replace("map<string, string>", TYPED_EXTRA)
+ITEMS_SCHEMA = "event_id string, item_no int, user_id string, event_date string, sku string, qty bigint"
 ROUTED_SCHEMA = f"date string, ingest_date date, {LOADED_SCHEMA}"
 HOURLY_SCHEMA = f"{LOADED_SCHEMA}, event_dt_utc string, event_date string, event_hour string, date string, hour string"
 CSV_DAILY_SCHEMA = (
@@ -35,22 +41,50 @@ def _replace_rejects(judged: DataFrame, counts: Report, output_path: str) -> Non
         replace_lines(intake.rejected_rows(judged), f"{output_path}/rejects")
 
 
+def _load_by_date(firsts: DataFrame, rows: DataFrame, output_path: str, table: str, strict: bool) -> Report:
+    """Count judged first copies, and store the `rows` derived from them, their rejects and their malformed lines."""
+    with cached(firsts):
+        counts = intake.count_outcomes(firsts, strict)
+        concurrently(
+            firsts.sparkSession,
+            lambda: replace_partitions(rows, f"{output_path}/{table}", ["date"]),
+            lambda: _replace_rejects(firsts, counts, output_path),
+            lambda: intake.set_malformed_aside(firsts, counts, output_path),
+        )
+    return counts
+
+
 @job
 def daily_load(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Drop repeats, validate, and store each valid event under the date written in its timestamp.
 
     A run that has rejects replaces `rejects/` with them.
     """
+    firsts = intake.judge_first_copies(parse_whole_lines(read_lines(spark, input_path)), intake.dated_columns())
+    return _load_by_date(firsts, intake.valid_rows(firsts), output_path, "events", strict)
+
+
+@job
+def typed_daily_load(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
+    """Run the daily load and keep the JSON type of every extra key, so that `3` and `"3"` stay different.
+
+    The table has the same schema whatever keys and types a run meets.
+    """
+    parsed = with_typed_extra(parse_whole_lines(read_lines(spark, input_path)))
+    firsts = intake.judge_first_copies(parsed, intake.dated_columns())
+    return _load_by_date(firsts, intake.valid_rows(firsts), output_path, "events", strict)
+
+
+@job
+def basket_load(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
+    """Store the items in the baskets of clean purchases in `items/`, by business date, to count sales by product."""
+    is_sale = is_valid() & of_kind("purchase") & is_finite(F.col("amount_value"))
     parsed = parse_whole_lines(read_lines(spark, input_path))
-    with cached(intake.judge_first_copies(parsed, intake.dated_columns())) as judged:
-        counts = intake.count_outcomes(judged, strict)
-        concurrently(
-            spark,
-            lambda: replace_partitions(intake.valid_rows(judged), f"{output_path}/events", ["date"]),
-            lambda: _replace_rejects(judged, counts, output_path),
-            lambda: intake.set_malformed_aside(judged, counts, output_path),
-        )
-    return counts
+    parsed = with_typed_extra(parsed.withColumn(EXTRA, F.map_filter(EXTRA, lambda key, _: key == "basket")))
+    date, extra = event_date().cast("string").alias("event_date"), F.when(is_sale, F.col(EXTRA)).alias("extra")
+    firsts = intake.judge_first_copies(parsed, ["event_id", "user_id", date, extra])
+    items = basket_items(intake.valid_rows(firsts)).withColumn("date", F.col("event_date"))
+    return _load_by_date(firsts, items, output_path, "items", strict)
 
 
 @job

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.operators.extras import extra_values
 from tillwright.operators.values import with_values
 from tillwright.plans import exports, intake, loads, reports
 from tillwright.queries.data import table_path
@@ -91,5 +92,19 @@ def csv_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(spark, output, loads.CSV_DAILY_SCHEMA).withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
+def load_typed_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extra keys of the valid first copies with their JSON types, from the daily table alone."""
+    output = scratch_folder(spark, "typed")
+    loads.typed_daily_load(spark, _lines(spark, data_dir), output)
+    return extra_values(read_table(spark, f"{output}/events", loads.TYPED_DAILY_SCHEMA))
+
+
+def load_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of the items in the baskets of clean purchases, as read back."""
+    output = scratch_folder(spark, "baskets")
+    loads.basket_load(spark, _lines(spark, data_dir), output)
+    return read_table(spark, f"{output}/items", loads.ITEMS_SCHEMA)
+
+
 def _read_back(spark: SparkSession, output: str, schema: str) -> DataFrame:
     return read_table(spark, f"{output}/events", schema).drop("extra")

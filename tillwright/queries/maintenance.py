@@ -1,17 +1,26 @@
 """Keeping stored tables and the quarantine current."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwright.actions import concurrently
 from tillwright.events import FIELDS
 from tillwright.functions.amounts import total
+from tillwright.functions.timestamps import written_date
 from tillwright.operators.changes import reconcile
+from tillwright.operators.event_time import event_date
 from tillwright.operators.values import of_kind
-from tillwright.plans import batches, deliveries, hourly, quarantine
-from tillwright.queries.data import event_resends, shop_events, table_path
+from tillwright.plans import batches, deliveries, erasure, history, hourly, quarantine
+from tillwright.queries.data import clean_shop_events, event_resends, shop_events, table_path
 from tillwright.sinks.parquet import replace_table
+from tillwright.sinks.quarantine import append_lines
+from tillwright.sources.jsonl import parse_lines
+from tillwright.sources.lines import read_lines
 from tillwright.sources.parquet import read_table
 from tillwright.storage import scratch_folder
+from tillwright.streaming.replay import cut_by_seq
 
 
 def _purchase_total() -> Column:
@@ -111,3 +120,25 @@ def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.replay_quarantine(spark, table_path(spark, data_dir, "reject_lines"), output)
     recovered = read_table(spark, f"{output}/events", quarantine.RECOVERED_SCHEMA)
     return recovered.select(*FIELDS, F.col("date").alias("event_date"))
+
+
+def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each event with its period in force, after the later delivery was applied in two parts."""
+    path = scratch_folder(spark, "history")
+    history.start_history(spark, table_path(spark, data_dir, "shop_events"), path)
+    for part in cut_by_seq(event_resends(spark, data_dir), 2):
+        history.apply_delivery(part, path)
+    return history.read_history(spark, path)
+
+
+def erase_user_events(spark: SparkSession, data_dir: str, user_ids: Sequence[str] = ("u7026", "u7039")) -> DataFrame:
+    """What erasing some users takes from each date of the stored clean events and of the dated quarantine."""
+    events_path, quarantine_path = scratch_folder(spark, "events"), scratch_folder(spark, "quarantine")
+    events = clean_shop_events(spark, data_dir).select(*FIELDS, event_date().cast("string").alias("date"))
+    rejects = parse_lines(read_lines(spark, table_path(spark, data_dir, "reject_lines")))
+    concurrently(
+        spark,
+        lambda: replace_table(events, events_path, ["date"]),
+        lambda: append_lines(rejects.withColumn("date", written_date(F.col("ts"))), quarantine_path, ["date"]),
+    )
+    return erasure.erase_users(spark, events_path, quarantine_path, list(user_ids))["dates"]

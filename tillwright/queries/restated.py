@@ -5,6 +5,7 @@ It may select from the shared definitions in `sql/terms/`, which are put in fron
 """
 
 import re
+from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
@@ -31,15 +32,20 @@ def _define(sql: str, terms: dict[str, str], definitions: dict[str, str]) -> Non
             definitions[name] = body
 
 
+@cache
+def _terms() -> dict[str, str]:
+    return _statements(files(__package__) / "sql" / "terms")
+
+
+def with_terms(sql: str) -> str:
+    """Complete a statement with the shared definitions it needs. It reads the tables of a data folder by their names."""
+    definitions: dict[str, str] = {}
+    _define(sql, _terms(), definitions)
+    clause = ",\n".join(f"{term} AS MATERIALIZED (\n{body}\n)" for term, body in definitions.items())
+    statement = f"WITH {clause}\nSELECT * FROM (\n{sql}\n)" if definitions else sql
+    return statement.replace("$space", r"[\t-\r\x1c-\x1f\x85\p{Z}]")
+
+
 def restated_queries() -> dict[str, str]:
-    """A complete statement for each query that has one. It reads the tables of a data folder by their names."""
-    folder = files(__package__) / "sql"
-    terms = _statements(folder / "terms")
-    complete = {}
-    for name, sql in _statements(folder).items():
-        definitions: dict[str, str] = {}
-        _define(sql, terms, definitions)
-        clause = ",\n".join(f"{term} AS MATERIALIZED (\n{body}\n)" for term, body in definitions.items())
-        statement = f"WITH {clause}\nSELECT * FROM (\n{sql}\n)" if definitions else sql
-        complete[name] = statement.replace("$space", r"[\t-\r\x1c-\x1f\x85\p{Z}]")
-    return complete
+    """A complete statement for each query that has one."""
+    return {name: with_terms(sql) for name, sql in _statements(files(__package__) / "sql").items()}
