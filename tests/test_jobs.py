@@ -8,37 +8,35 @@ import pytest
 from tests import plain
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import data_files, event, stored_lines, write_lines
-from tillwright.plans import exports, loads, reports
+from tillwright.plans import exports, feeds, loads, reports
 from tillwright.queries.restated import restated_queries
 from tillwright.sources.jsonl import MalformedInputError
 from tillwright.sources.parquet import read_day, read_table
 
-# A made-up January: id, user, event, amount, and day and time in Bangkok.
+# A made-up weekend in June: id, user, event, amount, and day and time with the offset.
 EXAMPLE = [
-    ("e001", "u1", "Purchase", 120.5, "11T09:05"),
-    ("e002", "u1", "Purchase", 120.5, "11T09:05"),
-    ("e003", "u2", "purchase", 75.0, "11T09:05"),
-    ("e004", "u2", "purchase", 75.0, "11T09:05"),
-    ("e005", "u1", "purchase", 30.0, "13T10:01"),
-    ("e006", "u3", "refund", -30.0, "17T10:10"),
-    ("e007", "u3", "purchase", 200.0, "14T10:12"),
-    ("e008", "u3", "purchase", 200.0, "12T10:12"),
-    ("e008", "u3", "purchase", 200.0, "11T10:12"),
-    ("e009", "u2", "purchase", 15.0, "10T11:00"),
-    ("ae09", "u2", "purchase", 15.0, "10T11:00"),
-    ("e010", "u2", "purchase", 15.0, "13T11:00"),
-    ("e011", "uu", "purchase", 15.0, "13T11:00"),
+    ("e41", "u52", "view", 0, "05T18:20:00+07:00"),
+    ("e42", "u52", "purchase", 48.25, "05T18:20:40+07:00"),
+    ("e43", "u17", "purchase", -6.0, "05T21:45:00+07:00"),
+    ("e44", "u17", " PURCHASE", 310, "05T17:30:00Z"),
+    ("e45", "u96", "purchase", "1_000", "06T08:15:00+07:00"),
+    ("e42", "u52", "purchase", 48.25, "05T18:20:40+07:00"),
+    ("e46", "u52", "purchase", 9.5, "06T23:59:59"),
+    ("e43", "u17", "purchase", 6.0, "06T07:00:00+07:00"),
+    ("e47", "u96", "refund", -250.0, "07T01:05:00-04:00"),
+    ("e48", "u52", "purchase", 3.75, "07T12:40:00+07:00"),
+    ("e49", "u17", "click", None, "07T12:41:00+07:00"),
 ]
-LINES = [json.dumps(dict(zip(plain.FIELDS, (*row[:4], f"2026-01-{row[4]}:00+07:00")))) for row in EXAMPLE]
-REJECTED = sorted([LINES[10], LINES[12]])
+LINES = [json.dumps(dict(zip(plain.FIELDS, (*row[:4], f"2026-06-{row[4]}")))) for row in EXAMPLE]
+REJECTED = [LINES[2], LINES[6], LINES[10]]
 # Made up, and deliberately cut off.
 CUT_OFF = '{"event_id": "e0'
 
 
 @pytest.fixture
 def feed(tmp_path) -> str:
-    write_lines(tmp_path / "feed" / "1.jsonl", [*LINES[:8], CUT_OFF])
-    write_lines(tmp_path / "feed" / "2.jsonl", [*LINES[8:], "", CUT_OFF])
+    write_lines(tmp_path / "feed" / "1.jsonl", [*LINES[:5], CUT_OFF])
+    write_lines(tmp_path / "feed" / "2.jsonl", [*LINES[5:], "", CUT_OFF])
     return str(tmp_path / "feed")
 
 
@@ -55,9 +53,9 @@ def rows_per_day(spark, out: Path) -> dict[int, int]:
 def test_validated_revenue(spark, feed, out):
     for run in (1, 2):
         report = reports.validated_revenue(spark, feed, str(out))
-        assert_same_rows(report.pop("revenue"), [("u1", 30.0), ("u2", 180.0), ("u3", 400.0)])
-        assert report.pop("errors") == {"event_id_prefix": 1, "user_id_format": 1}
-        assert report == {"total": 13, "deduped": 12, "valid": 10, "invalid": 2, "malformed": 2}
+        assert_same_rows(report.pop("revenue"), [("u52", 52.0), ("u96", 1000.0)])
+        assert report.pop("errors") == {"event_not_allowed": 1, "purchase_amount": 1, "ts_no_timezone": 1}
+        assert report == {"total": 11, "deduped": 9, "valid": 6, "invalid": 3, "malformed": 2}
         assert stored_lines(out / "quarantine") == sorted(REJECTED * run)
         assert stored_lines(out / "malformed") == [CUT_OFF] * 2
 
@@ -68,81 +66,81 @@ def metrics_of(report) -> dict[str, float]:
 
 def test_purchase_report(spark, feed):
     report = reports.purchase_report(spark, feed)
-    overall = {"total_records": 13, "after_dedupe": 12, "purchase_records": 9, "total_purchase": 640}
-    assert metrics_of(report) == overall | {"u1": 30, "u2": 195, "u3": 400, "uu": 15}
+    overall = {"total_records": 11, "after_dedupe": 9, "purchase_records": 5, "total_purchase": 1055.5}
+    assert metrics_of(report) == overall | {"u52": 61.5, "u17": -6, "u96": 1000}
     assert [row.line for row in report["malformed"].collect()] == [CUT_OFF] * 2
 
 
 def test_purchase_activity(spark, feed):
-    overall = {"total_records": 13, "after_dedupe": 12, "purchase_total": 640}
-    assert metrics_of(reports.purchase_activity(spark, feed)) == overall | {"u1": 1, "u2": 5, "u3": 3, "uu": 1}
+    overall = {"total_records": 11, "after_dedupe": 9, "purchase_total": 1055.5}
+    assert metrics_of(reports.purchase_activity(spark, feed)) == overall | {"u52": 4, "u17": 2, "u96": 1}
 
 
 def test_duplicate_audit(spark, feed):
     report = reports.duplicate_audit(spark, feed)
-    assert_same_rows(report["overall"], [(13, 12, 10, 840.0, 9, 640.0)])
-    assert_same_rows(report["repeated_ids"], [("e008", 2)])
-    raw = [("u1", 1, 30.0), ("u2", 5, 195.0), ("u3", 3, 600.0), ("uu", 1, 15.0)]
+    assert_same_rows(report["overall"], [(11, 9, 7, 1109.75, 5, 1055.5)])
+    assert_same_rows(report["repeated_ids"], [("e42", 2), ("e43", 2)])
+    raw = [("u52", 4, 109.75), ("u17", 2, 0.0), ("u96", 1, 1000.0)]
     assert_same_rows(report["raw_purchases_by_user"], raw)
 
 
 def test_user_stats_match_the_kind_loosely(spark, feed):
-    expected = [("u1", 3, 271.0), ("u2", 5, 195.0), ("u3", 2, 400.0), ("uu", 1, 15.0)]
+    expected = [("u52", 3, 61.5), ("u17", 2, 304.0), ("u96", 1, 1000.0)]
     assert_same_rows(reports.user_stats(spark, "PURCHASE", feed)["users"], expected)
 
 
 def test_minute_counts(spark, feed):
     minutes = reports.minute_counts(spark, feed)["minutes"].collect()
-    assert len(minutes) == 8 and ("2026-01-11", "09", "09:05", 4) in minutes
+    assert len(minutes) == 9 and ("2026-06-05", "18", "18:20", 3) in minutes
 
 
 def test_daily_load_replaces_only_its_own_days_and_rejects(spark, feed, out, tmp_path):
     for _ in range(2):
         loads.daily_load(spark, feed, str(out))
-        assert rows_per_day(spark, out) == {10: 1, 11: 4, 12: 1, 13: 2, 14: 1, 17: 1}
-    untouched = data_files(out / "events" / "date=2026-01-13")
+        assert rows_per_day(spark, out) == {5: 3, 6: 1, 7: 2}
+    untouched = data_files(out / "events" / "date=2026-06-06")
 
-    later = event("e9", ts="2026-01-11T23:00:00-05:00", points=3, basket=["k1"])
+    later = event("e9", ts="2026-06-05T23:00:00-05:00", points=3, basket=["k1"])
     loads.daily_load(spark, write_lines(tmp_path / "later.jsonl", [later]), str(out))
 
-    (row,) = read_day(spark, str(out / "events"), loads.DAILY_SCHEMA, "2026-01-11").collect()
+    (row,) = read_day(spark, str(out / "events"), loads.DAILY_SCHEMA, "2026-06-05").collect()
     assert (row.event_id, row.extra) == ("e9", {"points": "3", "basket": '["k1"]'})
-    assert data_files(out / "events" / "date=2026-01-13") == untouched
+    assert data_files(out / "events" / "date=2026-06-06") == untouched
     assert stored_lines(out / "rejects") == REJECTED
 
 
 def test_hourly_load(spark, feed, out):
     for _ in range(2):
         report = loads.hourly_load(spark, feed, str(out))
-    assert (report["valid"], report["folders"], len(data_files(out / "events"))) == (10, 7, 7)
-    first = read_table(spark, str(out / "events"), loads.HOURLY_SCHEMA).where("event_id = 'e001'").first()
-    assert first[-5:] == ("2026-01-11T02:05:00+00:00", "2026-01-11", "09", "2026-01-11", "09")
+    assert (report["valid"], report["folders"], len(data_files(out / "events"))) == (6, 4, 4)
+    first = read_table(spark, str(out / "events"), loads.HOURLY_SCHEMA).where("event_id = 'e44'").first()
+    assert first[-5:] == ("2026-06-05T17:30:00+00:00", "2026-06-06", "00", "2026-06-06", "00")
 
 
 def test_routing_twice_doubles_only_the_quarantine(spark, feed, out):
     for _ in range(2):
         loads.route_by_date(spark, feed, str(out))
-    assert sum(rows_per_day(spark, out).values()) == 11
-    assert stored_lines(out / "quarantine" / "date=2026-01-10") == [LINES[10]] * 2
-    assert stored_lines(out / "quarantine" / "date=2026-01-13") == [LINES[12]] * 2
+    assert rows_per_day(spark, out) == {5: 4, 6: 2, 7: 2}
+    for day, line in zip((5, 6, 7), REJECTED):
+        assert stored_lines(out / "quarantine" / f"date=2026-06-0{day}") == [line] * 2
 
 
 def test_daily_export(spark, feed, out):
     for _ in range(2):
         exports.daily_export(spark, feed, str(out))
-    assert rows_per_day(spark, out) == {10: 2, 11: 4, 12: 1, 13: 3, 14: 1, 17: 1}
+    assert rows_per_day(spark, out) == {5: 4, 6: 2, 7: 3}
     assert stored_lines(out / "malformed") == [CUT_OFF] * 2
 
 
 def test_clean_and_profile(spark, feed, out):
-    write_lines(Path(feed) / "3.jsonl", [event("e12", amount=None, ts="2026-01", gift=True)])
+    write_lines(Path(feed) / "3.jsonl", [event("e50", amount=None, ts="yesterday", gift=True)])
     report = exports.clean_and_profile(spark, feed, str(out))
     assert (report["types_before"]["ts"], report["types_after"]["ts"]) == ("string", "timestamp")
     nulls = {name: count for name, count in report["nulls"].items() if count}
-    assert nulls == {"ts": 1, "event_date": 1, "event_hour": 1, "gift": 13}
-    assert [row.event_id for row in report["duplicates"].collect()] == ["e008"] * 2
+    assert nulls == {"ts": 1, "event_date": 1, "event_hour": 1, "gift": 11}
+    assert sorted(row.event_id for row in report["duplicates"].collect()) == ["e42", "e42", "e43", "e43"]
     table = spark.read.parquet(str(out / "events"))
-    assert (table.count(), table.where("gift").count()) == (13, 1)
+    assert (table.count(), table.where("gift").count()) == (10, 1)
 
 
 @pytest.mark.parametrize(
@@ -150,6 +148,9 @@ def test_clean_and_profile(spark, feed, out):
     [
         reports.validated_revenue,
         loads.daily_load,
+        loads.typed_daily_load,
+        loads.basket_load,
+        feeds.append_to_feed,
         loads.hourly_load,
         loads.route_by_date,
         exports.daily_export,
