@@ -1,6 +1,5 @@
 """The ordinal model grades documents whose ratings it has not seen."""
 
-import os
 import random
 
 import numpy as np
@@ -16,10 +15,9 @@ def ratings(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, grade int")
 
 
-def test_held_out_labels(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    docs = queries.read_documents(spark, data_dir)
-    rated = queries.ratings_from_labels(queries.read_table(spark, data_dir, "labels")).toDF("doc_id", "grade")
+def test_held_out_labels(spark, large_data):
+    docs = queries.read_documents(spark, large_data)
+    rated = queries.ratings_from_labels(queries.read_table(spark, large_data, "labels")).toDF("doc_id", "grade")
     model = learn_grades(docs, rated.where("doc_id % 4 != 0"))
     held_out = docs.join(rated.where("doc_id % 4 = 0").toDF("doc_id", "rating"), "doc_id")
     truth, tail = np.array(rows_of(with_grade(held_out, model, queries.CLEAN).select("rating", "grade.tail"))).T
