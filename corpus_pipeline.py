@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before it kept, and the data folder
 of `documents`. Their results are written to the shared folder and read again, so a lost executor costs one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from tillwright.llm.language import keep_known_languages, learn_profiles
 from tillwright.llm.queries import read_documents, read_table, token_ids
 from tillwright.llm.secret_scan import redact_secrets
 from tillwright.llm.simhash import drop_near_duplicates
-from tillwright.session import configure
+from tillwright.session import configure, start_session
 from tillwright.storage import scratch_folder
 
+# Prose in a known alphabetic language scores about 0.9, a few words of it about 0.7, and an unknown script 0.
+MIN_LANGUAGE_SCORE = 0.4
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that `lang` names in the corpus.
@@ -24,7 +29,9 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     configure(spark)
     profiles = learn_profiles(docs)
-    return keep_known_languages(docs, profiles) if profiles else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return keep_known_languages(docs, profiles, MIN_LANGUAGE_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean the documents of a data folder and store their token ids.")
+    parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_path", help="a new folder for the ids")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir).write.parquet(arguments.output_path)
