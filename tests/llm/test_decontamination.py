@@ -7,7 +7,7 @@ from tests.llm.corpus import added, documents, numbered, prose, stored, with_cla
 from tillwright.llm import queries
 from tillwright.llm.decontamination import drop_contaminated, find_leaks, with_leaks
 
-QUESTION = "{0} walks {2} {4} to the old mill and {1} walks {3} {4} more than that. How far did {0} and {1} walk in all?"
+QUESTION = "{0} walks {2} {4} to the old mill and {1} walks {3} {4} more than that. How far did {0} and {1} walk today?"
 ITEM = QUESTION.format("Ines", "Tomas", 12, 7, "miles")
 
 
@@ -32,7 +32,7 @@ def test_query_finds_exactly_the_documents_that_quote_an_item(spark, medium_data
 
 
 def test_other_values_match_only_if_they_are_consistent(spark):
-    swapped = "Ana walks 3 km to the old mill and Bo walks 4 km more than that. How far did Cy and Di walk in all?"
+    swapped = "Ana walks 3 km to the old mill and Bo walks 4 km more than that. How far did Cy and Di walk today?"
     cases = {
         f"Some Words First {ITEM} and after": [(0, False)],
         ITEM.upper().replace(" ", "!!\n"): [(0, False)],

@@ -64,7 +64,8 @@ def test_scores_are_out_of_place_distances(spark, profiles):
             for lang, grams in profiles.items()
         )
         expected.append({"lang": lang, "score": pytest.approx(1 - distance / (60 * len(own)))})
-    assert added(with_language(with_clashing_columns(numbered(spark, texts)), profiles, 25), "language") == expected
+    docs = with_clashing_columns(numbered(spark, texts))
+    assert added(with_language(docs, profiles, 25), "language") == expected
 
 
 def test_odd_texts_ties_and_rejection(spark, profiles):

@@ -28,7 +28,8 @@ def test_held_out_labels(spark, large_data):
 def test_query_grades_every_document(spark, small_data):
     rows = rows_of(queries.quality_grades(spark, small_data))
     assert len(rows) == 200
-    assert all(0 <= 2 * tail <= expected + 1e-9 <= 2 + 1e-6 and keep == (tail >= 0.5) for _, expected, tail, keep in rows)
+    for _, expected, tail, keep in rows:
+        assert 0 <= 2 * tail <= expected + 1e-9 <= 2 + 1e-6 and keep == (tail >= 0.5)
 
 
 def test_five_grades_share_one_scale(spark):

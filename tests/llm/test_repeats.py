@@ -34,7 +34,8 @@ def brute_force(texts: list[str | None], window: int) -> list[dict]:
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.sampled_from([1, 2, 3]), max_size=70) | st.lists(st.sampled_from([1, 5, 2**22]), max_size=30))
 def test_suffix_array_sorts_all_suffixes(symbols):
-    assert suffix_array(np.array(symbols, np.int64)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    expected = sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    assert suffix_array(np.array(symbols, np.int64)).tolist() == expected
 
 
 def test_query_matches_brute_force(spark, small_data):
@@ -64,7 +65,8 @@ def test_edges_overlaps_and_long_texts(spark):
 @pytest.mark.parametrize(("window", "crowd"), [(1, 256), (12, 2), (60, 3)])
 def test_crowded_anchors_lose_nothing(spark, window, crowd):
     chance, passage = random.Random(window), prose(8, 25)
-    texts = [prose(seed, 6) + passage[chance.randint(0, 9) : -chance.randint(1, 9)] + prose(-seed, 5) for seed in range(40)]
+    quotes = [passage[chance.randint(0, 9) : -chance.randint(1, 9)] for _ in range(40)]
+    texts = [prose(seed, 6) + quote + prose(seed + 40, 5) for seed, quote in enumerate(quotes)]
     texts += [prose(9, 40)] * 30 + ["".join(chance.choices("ab", k=chance.randint(0, 90))) for _ in range(60)]
     found = added(with_repeats_removed(numbered(spark, texts), window, crowd), "deduplicated")
     assert found == brute_force(texts, window)

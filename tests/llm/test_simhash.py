@@ -74,8 +74,8 @@ def test_dividing_full_buckets_loses_no_link(spark, radius, bucket_size):
     prints = wandering(500, 11)
     random.Random(1).shuffle(prints)
     frame = spark.createDataFrame(enumerate(signed(prints).tolist()), "doc_id long, fingerprint long")
-    found = simhash.find_components(frame, radius, bucket_size).join(frame, "fingerprint").select("doc_id", "component_id")
-    assert_same_rows(found, plain_components(dict(enumerate(prints)), radius).items())
+    found = simhash.find_components(frame, radius, bucket_size).join(frame, "fingerprint")
+    assert_same_rows(found.select("doc_id", "component_id"), plain_components(dict(enumerate(prints)), radius).items())
 
 
 def test_one_row_of_each_group_stays(spark):

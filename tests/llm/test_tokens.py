@@ -21,7 +21,7 @@ AWKWARD = [
 ]
 
 # Made-up logarithms of probabilities, exact in binary so that ties are real ties.
-UNIGRAMS = {"▁": -3.5, "a": -2.0, "b": -2.5, "aa": -3.0, "ab": -4.5, "ba": -3.25, "aab": -5.0, "▁ab": -4.0, "abab": -6.0}
+UNIGRAMS = {"▁": -3.5, "a": -2, "b": -2.5, "aa": -3, "ab": -4.5, "ba": -3.25, "aab": -5, "▁ab": -4, "abab": -6}
 
 
 @pytest.fixture(scope="module")

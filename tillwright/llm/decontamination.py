@@ -6,14 +6,12 @@ are hash-joined with the benchmark's. Windows that lie at the same distance in a
 document, and different names stay different.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.frames import TEXT_KEY, settle, spare_name, text_key, whole_text, with_findings
 from tillwright.operators.joins import lookup
+from tillwright.operators.projection import with_column_once
 
 # English words that are capitalised for opening a sentence, not for being names.
 OPENERS = """
@@ -77,19 +75,17 @@ def _templates(rows: DataFrame, text: Column, *kept: Column | str) -> DataFrame:
     return tokens.withColumn("template", F.transform("tokens", _canonical))
 
 
-def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
-    """A row for each `place` and each of the `widths` that fits there, with the window's `hash`."""
-    place = F.col("place")
+def _in_window(name: str) -> Column:
+    return F.slice(name, F.col("place") + 1, F.col("width"))
 
-    def window_hash(width: int) -> Column:
-        symbols = [F.col("template")[place + step] for step in range(width)]
-        as_written = [F.lower(F.col("tokens")[place + step]) for step in range(width)]
-        words = reduce(add, [(symbol < 0).cast("int") for symbol in symbols])
-        hashed = F.when(words >= _MIN_WORDS, F.xxhash64(*symbols)).otherwise(F.xxhash64(*as_written))
-        return F.when(place + width <= F.size("template"), hashed)
 
-    places = templates.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("template"))))
-    return places.select("*", F.posexplode(F.array(*map(window_hash, widths))).alias("width_no", "hash"))
+def _windows(templates: DataFrame, longest: int) -> DataFrame:
+    """A row for each `place` at which a window of the row's `width` fits, with its `symbols` and its `hash`."""
+    places = F.expr("explode(CASE WHEN size(template) >= width THEN sequence(0, size(template) - width) END)")
+    words = F.expr(" + ".join(f"if(get(symbols, {step}) < 0, 1, 0)" for step in range(longest)))
+    as_written = F.xxhash64(F.lower(F.array_join(_in_window("tokens"), " ")))
+    windows = templates.withColumn("place", places).withColumn("symbols", _in_window("template"))
+    return with_column_once(windows, "hash", F.when(words >= _MIN_WORDS, F.xxhash64("symbols")).otherwise(as_written))
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> tuple[DataFrame, list[int]]:
@@ -98,17 +94,16 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> tu
     forms = benchmark.select("item_id", whole_text().alias("text")).distinct()
     forms = forms.selectExpr("item_id", "stack(2, false, text, true, lower(text)) AS (caseless, text)")
     items = _templates(forms, F.col("text"), "item_id", F.struct("caseless", F.xxhash64("text")).alias("form"))
-    width = F.least(F.size("tokens"), F.lit(window))
-    windows = _windows(items, list(range(min_item_tokens, window + 1)))
-    windows = windows.where((F.col("width_no") + min_item_tokens == width) & F.col("hash").isNotNull()).select(
+    items = with_column_once(items, "width", F.least(F.size("tokens"), F.lit(window)))
+    windows = _windows(items.where(F.col("width") >= min_item_tokens), window).select(
         "hash",
         "item_id",
         "form",
-        width.alias("width"),
+        "width",
+        "symbols",
         F.size("tokens").alias("item_size"),
         F.col("place").alias("item_place"),
-        F.slice("tokens", F.col("place") + 1, window).alias("item_tokens"),
-        F.slice("template", F.col("place") + 1, window).alias("symbols"),
+        _in_window("tokens").alias("item_tokens"),
     )
     windows = settle(windows)
     return windows, sorted(windows.agg(F.collect_set("width")).first()[0]) or [window]
@@ -118,10 +113,11 @@ def _hits(docs: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
     """Join the windows of the documents to those of the items. A sieve keeps nearly all others out of the shuffle."""
     cell, bit = F.shiftrightunsigned("hash", _SIEVE_SHIFT), F.expr("shiftleft(1L, int(hash & 63))")
     sieve = items.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    windows = _windows(_templates(docs, whole_text(), *text_key()), widths)
+    templates = _templates(docs, whole_text(), *text_key()).withColumn("width", F.explode(F.lit(widths)))
+    windows = _windows(templates, max(widths))
     likely = windows.join(F.broadcast(sieve), (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
-    tokens = F.slice("tokens", F.col("place") + 1, max(widths))
-    return lookup(likely.select(*TEXT_KEY, "place", "hash", tokens.alias("tokens")), items, ["hash"], "inner")
+    candidates = likely.select(*TEXT_KEY, "place", "hash", _in_window("tokens").alias("tokens"))
+    return lookup(candidates, items, ["hash"], "inner")
 
 
 def _consistent_windows(hits: DataFrame) -> DataFrame:

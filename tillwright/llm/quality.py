@@ -97,7 +97,7 @@ def _sample(docs: DataFrame, ratings: DataFrame, max_rows: int, max_entries: int
 
 
 def _fit(sample: pa.Table, penalty: float, steps: int) -> GradeModel:
-    """Maximise the penalised likelihood with Adam. Thresholds are a start and logarithms of gaps, so they stay in order."""
+    """Maximise the penalised likelihood with Adam. Thresholds are a start and logarithms of gaps, so they rise."""
     grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:

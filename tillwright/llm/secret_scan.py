@@ -157,7 +157,7 @@ def with_secrets(docs: DataFrame, reach: int = 256, detectors: Sequence[Detector
 def redact_secrets(
     docs: DataFrame, mask: str = "[REDACTED]", reach: int = 256, detectors: Sequence[Detector] = DETECTORS
 ) -> DataFrame:
-    """Replace each run of overlapping or touching spans in `text` by `mask`. Other texts, nulls too, stay as they are."""
+    """Replace each run of overlapping or touching spans in `text` by `mask`. Other texts, nulls too, are unchanged."""
     in_order = Window.partitionBy(*TEXT_KEY).orderBy("byte_start", "detector")
     reached = F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
