@@ -1,7 +1,7 @@
 """From raw documents to token ids for training.
 
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last return the columns
-of `documents`. Their results are written to the shared folder and read again, so a lost executor costs one stage at most.
+of `documents`. Their results are written to the shared folder and read again, so none is lost with an executor.
 """
 
 import argparse
@@ -35,7 +35,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Repeated rows are copies, and so are all texts without words."""
+    """Keep the smallest id of each group of near copies. Repeated rows are copies, as are texts without words."""
     configure(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
@@ -46,7 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in each text and count its `n_chars` anew. Rows without any, null texts too, are unchanged."""
+    """Mask the credentials in each text and count its `n_chars` anew. Other rows, null texts too, are unchanged."""
     configure(spark)
     before = spare_name(docs, "before")
     masked = redact_secrets(docs.withColumn(before, F.col("text")))
