@@ -33,7 +33,8 @@ def test_numbers_stay_as_written(spark, tmp_path):
     long_amount = f'{{"event_id": "e1", "amount": {NUMBERS[4]}}}'
     data_dir = data_with(tmp_path, [*(line.format(number) for number in NUMBERS), long_amount])
     expected = [(number, f'{number} " 2.0', f'[{number},"0.10"]', number) for number in NUMBERS]
-    scanned, exported, stored = (run(spark, data_dir) for run in (files.scan_jsonl, files.export_csv, jobs.job_daily_export))
+    queries = (files.scan_jsonl, files.export_csv, jobs.job_daily_export)
+    scanned, exported, stored = (query(spark, data_dir) for query in queries)
     for result in (scanned, exported, stored):
         assert_same_rows(result.where("event_id != 'e1'").select("event_id", "user_id", "event", "ts"), expected)
     assert_same_rows(exported.select("note"), zip([*NUMBERS, ""]))
@@ -100,7 +101,7 @@ def test_typed_extras_of_several_runs_are_one_table(spark, tmp_path):
 
 def test_basket_items(spark, tmp_path):
     item = {"sku": "ké", "qty": 2}
-    odd = '[{"sku": 7, "qty": "2"}, {"SKU": "k", "qty": 2.0}, {"qty": 1e2}, {"qty": 9223372036854775808}, 5, null, [{}]]'
+    odd = '[{"sku": 7, "qty": "2"}, {"SKU": "k", "qty": 2.0}, {"qty": 1e2}, {"qty": 9223372036854775808}, 5, null, []]'
     lines = [
         event("e1", ts="2026-03-01T17:00Z", event=" Purchase", basket=[item, item]),
         event("e1", basket=[item]),

@@ -56,7 +56,7 @@ def test_a_history_gains_versions_only_for_real_changes(spark, tmp_path):
     second = [on_day(5, "e1", amount="12.0"), on_day(6, "e1")]
     reports = [history.apply_delivery(log_frame(spark, rows), path) for rows in (first, second, first)]
 
-    assert [(report["delivery"], report["already_applied"]) for report in reports] == [(1, False), (2, False), (1, True)]
+    assert [(one["delivery"], one["already_applied"]) for one in reports] == [(1, False), (2, False), (1, True)]
     assert_same_rows(
         history.read_history(spark, path).select("event_id", "version", "amount", "valid_from", "valid_to"),
         [

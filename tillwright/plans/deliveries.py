@@ -49,7 +49,7 @@ _SWAMPING_FACTOR = 1e6
 
 @dataclass(frozen=True)
 class _Journal:
-    """What one delivery changes in a store, and how far it has got. `origin` is a marker for its operation and input."""
+    """What one delivery changes in a store, and how far it has got. `origin` marks its operation and input."""
 
     spark: SparkSession
     store_path: str

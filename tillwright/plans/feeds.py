@@ -68,7 +68,8 @@ def load_feed(spark: SparkSession, input_path: str, output_path: str, strict: bo
     """
     folder = F.regexp_extract("file_name", r"/delivery=(\d+)/[^/]+\z", 1)
     delivery = F.coalesce(folder.try_cast("int"), F.lit(0)).alias("delivery")
-    judged = intake.judge_all(parse_whole_lines(read_lines(spark, input_path)), [*intake.dated_columns(), delivery, "seq"])
+    parsed = parse_whole_lines(read_lines(spark, input_path))
+    judged = intake.judge_all(parsed, [*intake.dated_columns(), delivery, "seq"])
     numbered = with_position(judged, ["delivery"], ["seq"], "position")
     with cached(intake.first_copies(numbered.withColumn("seq", F.struct("delivery", "position")))) as firsts:
         counts = intake.count_outcomes(firsts, strict)

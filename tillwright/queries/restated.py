@@ -38,7 +38,7 @@ def _terms() -> dict[str, str]:
 
 
 def with_terms(sql: str) -> str:
-    """Complete a statement with the shared definitions it needs. It reads the tables of a data folder by their names."""
+    """Complete a statement with the shared definitions it needs. It reads the tables of a data folder by name."""
     definitions: dict[str, str] = {}
     _define(sql, _terms(), definitions)
     clause = ",\n".join(f"{term} AS MATERIALIZED (\n{body}\n)" for term, body in definitions.items())

@@ -59,6 +59,6 @@ def extract_records(
     where: Column | str = COUPONS_OUTSIDE_STORES,
     keys: Sequence[str] = ("event_id", "user_id", "amount", "coupon"),
 ) -> DataFrame:
-    """Chosen keys of the records that are copied out by a condition, by default coupons used in the app or at kiosks."""
+    """Chosen keys of the records copied out by a condition, by default coupons used in the app or at kiosks."""
     feed, output = table_path(spark, data_dir, "event_lines"), scratch_folder(spark, "extract")
     return exports.extract_records(spark, feed, output, where, list(keys))["matches"]

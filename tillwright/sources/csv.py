@@ -74,10 +74,11 @@ def _chunks(text: DataFrame) -> DataFrame:
         F.concat(joined, F.lit("\n")).alias("text")
     )
     body = F.col("text")
+    opens_after_mark = csv_text.ends_in_quotes(_without_byte_order_mark(body), False)
     return chunks.select(
         "*",
         csv_text.ends_in_quotes(body, False).alias("opens"),
-        F.when(body.startswith(_BYTE_ORDER_MARK), csv_text.ends_in_quotes(F.substr(body, F.lit(2)), False)).alias("if_first"),
+        F.when(body.startswith(_BYTE_ORDER_MARK), opens_after_mark).alias("if_first"),
         csv_text.ends_in_quotes(body, True).alias("stays_open"),
         csv_text.open_record_length(body).alias("rest_of_record"),
         F.octet_length(body).alias("bytes"),
