@@ -66,14 +66,18 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return merged
 
 
-def repeated_prefixes(data: np.ndarray, eligible: np.ndarray, length: int) -> np.ndarray:
-    """Mark the `eligible` suffixes of the bytes that share their first `length` bytes with another eligible one."""
+def compare_prefixes(data: np.ndarray, eligible: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the `eligible` suffixes of the bytes, and compare the first `length` bytes of neighbours.
+
+    Marks the suffixes that share them with another, and for each distinct prefix the earliest suffix that has it.
+    """
     order = suffix_array(data.astype(np.int64) + 1)
     order = order[eligible[order]]
-    prefixes, repeated = sliding(data, f"S{length}"), np.zeros(len(data), bool)
+    prefixes, like_previous = sliding(data, f"S{length}"), np.zeros(len(order) + 1, bool)
     for start in range(0, len(order), _PREFIXES_AT_ONCE):
-        neighbours = order[start : start + _PREFIXES_AT_ONCE + 1]
-        heads = prefixes[neighbours]
-        same = heads[1:] == heads[:-1]
-        repeated[neighbours[1:][same]] = repeated[neighbours[:-1][same]] = True
-    return repeated
+        heads = prefixes[order[start : start + _PREFIXES_AT_ONCE + 1]]
+        like_previous[start + 1 : start + len(heads)] = heads[1:] == heads[:-1]
+    repeated, earliest = np.zeros((2, len(data)), bool)
+    repeated[order] = like_previous[:-1] | like_previous[1:]
+    earliest[np.minimum.reduceat(order, np.flatnonzero(~like_previous[:-1]))] = True
+    return repeated, earliest

@@ -9,14 +9,15 @@ with the same first `min_bytes` bytes, their *window*, have to meet. So Spark de
 3. The runs of any other anchor go to one *home*, named after one of the places where it occurs. The runs along a
    shared passage agree on that place, so the passage moves in one piece.
 4. Each task sorts the suffixes of its homes with the difference-cover algorithm and compares adjacent prefixes.
-5. The pieces of an anchor too common for one home are reduced to the distinct ones, which are dealt out again by
-   longer anchors. At the last length, a crowded anchor has only one distinct window.
+5. An anchor too common for one home is split over several. Each hands on one copy of each of its distinct windows
+   to a further pass, with longer anchors. Once these are as long as a window, a pass shrinks a crowd hundredfold.
 
 Hashes only choose where suffixes meet. What is removed is decided by comparing bytes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.llm.batches import even_slices, flat_bytes, group_starts, ragged, scramble, sliding, whole_groups
-from tillwright.llm.difference_cover import repeated_prefixes
+from tillwright.llm.difference_cover import compare_prefixes
 from tillwright.llm.frames import TEXT_KEY, between_spans, let, settle, spare_name, text_bytes, text_key
 from tillwright.operators.joins import lookup
 
-# With the limit on an anchor's runs, these two bound what one home can hold.
+# With the limit on an anchor's runs, these bound what one home can hold.
 _RUN_WINDOWS = 1024
+_PIECE_WINDOWS = 16_384
 _HOME_BYTES = 2048
 
 # Sizes at which the arrays of a step stay in the processor's cache.
@@ -87,24 +89,37 @@ def _runs(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) ->
             )
 
 
-def _repeated_in_pieces(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The ranges of windows that occur twice among the pieces. Equal pieces are sorted once, with their number."""
+def _sort_pieces(pieces: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """The ranges of windows that occur twice among the pieces, and, with their `data`, those for the next pass.
+
+    Equal pieces are sorted once, with their number.
+    """
     encoded = pieces["data"].dictionary_encode()
     (data, offsets), kinds = flat_bytes(encoded.dictionary), encoded.indices.to_numpy()
     owners, places = ragged(np.diff(offsets))
     eligible = places <= np.diff(offsets)[owners] - window
-    repeated = repeated_prefixes(data, eligible, window) | eligible & (np.bincount(kinds) > 1)[owners]
-    joined = repeated[1:] & repeated[:-1] & (places[1:] > 0)
-    firsts = np.flatnonzero(repeated & np.concatenate([[True], ~joined]))
-    lasts = np.flatnonzero(repeated & np.concatenate([~joined, [True]]))
-    edges = np.searchsorted(firsts, offsets)
-    rows, steps = ragged(np.diff(edges)[kinds])
-    ranges, shifts = edges[kinds[rows]] + steps, pieces["start"].to_numpy()[rows]
-    return _with_columns(
-        pieces.drop_columns(["start", "home", "data"]).take(rows),
-        start=(shifts + places[firsts[ranges]]).astype(np.int32),
-        stop=(shifts + places[lasts[ranges]] + 1).astype(np.int32),
-    )
+    repeated, earliest = compare_prefixes(data, eligible, window)
+
+    def ranges(marked: np.ndarray, rows: np.ndarray, with_data: bool) -> pa.RecordBatch:
+        joined = marked[1:] & marked[:-1] & (places[1:] > 0)
+        firsts = np.flatnonzero(marked & np.concatenate([[True], ~joined]))
+        lasts = np.flatnonzero(marked & np.concatenate([~joined, [True]]))
+        edges = np.searchsorted(firsts, offsets)
+        picks, steps = ragged(np.diff(edges)[kinds[rows]])
+        rows = rows[picks]
+        firsts, lasts = (ends[edges[kinds[rows]] + steps] for ends in (firsts, lasts))
+        contents = (data[first : last + window].tobytes() for first, last in zip(firsts, lasts))
+        return _with_columns(
+            pieces.select(TEXT_KEY).take(rows),
+            start=(pieces["start"].to_numpy()[rows] + places[firsts]).astype(np.int32),
+            stop=(pieces["start"].to_numpy()[rows] + places[lasts] + 1).astype(np.int32),
+            data=pa.array(contents, pa.binary()) if with_data else pa.nulls(len(rows), pa.binary()),
+        )
+
+    yield ranges(repeated | eligible & (np.bincount(kinds) > 1)[owners], np.arange(len(kinds)), with_data=False)
+    distinct = np.unique(kinds, return_index=True)[1]
+    if len(split := distinct[pieces["split"].to_numpy(zero_copy_only=False)[distinct]]):
+        yield ranges(earliest, split, with_data=True)
 
 
 def _sort_homes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,11 +127,11 @@ def _sort_homes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         starts = group_starts(rows, ["home"])
         edges = np.append(starts, len(rows))
         for homes in even_slices(np.add.reduceat(pc.binary_length(rows["data"]).to_numpy(), starts), _SORT_BYTES):
-            yield _repeated_in_pieces(rows[edges[homes.start] : edges[homes.stop]], window)
+            yield from _sort_pieces(rows[edges[homes.start] : edges[homes.stop]], window)
 
 
 def _merged(ranges: Column, touch: Callable[[Column, Column], Column]) -> Column:
-    """Gather a group's disjoint ranges in order. Neighbours that `touch` become one, with the `stop` of the last."""
+    """Of ranges whose starts and stops both rise, join the neighbours that `touch`."""
 
     def merge(held: Column) -> Column:
         def apart(earlier: Column, later: Column) -> Column:
@@ -126,45 +141,60 @@ def _merged(ranges: Column, touch: Callable[[Column, Column], Column]) -> Column
         lasts = F.filter(held, lambda one, place: apart(one, F.get(held, place + 1)))
         return F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last.stop))
 
-    return let(F.sort_array(F.collect_set(ranges)), merge)
+    return let(ranges, merge)
 
 
-def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, crowd: float) -> DataFrame:
-    """Cut out the stretches whose anchors occur twice, each with its `home`. That is null if the anchor is crowded."""
+def _routes(texts: DataFrame, window: int, anchor_bytes: int, crowd: int) -> DataFrame:
+    """The `stretches` of each text whose anchors occur twice, with their `home` and the `ways` that it is split."""
     keys = texts.drop("data")
     schema = f"{keys.schema.toDDL()}, start int, stop int, anchor long, echo boolean"
     runs = settle(texts.where(F.length("data") >= window).mapInArrow(partial(_runs, window, anchor_bytes), schema))
     place = F.shiftleft(F.xxhash64(*keys.columns), 20).bitwiseOR(F.expr(f"start DIV {_HOME_BYTES}"))
+    # A power of two, so that the anchors along a passage agree on it.
+    ways = F.expr(f"shiftleft(1L, int(ceil(log2(ceil(runs / {crowd}))))) AS ways")
     homes = (
         runs.groupBy("anchor")
         .agg(F.count("*").alias("runs"), F.bool_or("echo").alias("echo"), F.min(place).alias("home"))
         .where("runs > 1 OR echo")
-        .select("anchor", F.when(F.col("runs") <= crowd, F.col("home")).alias("home"))
+        .select("anchor", "home", ways)
+    )
+
+    def travel_together(earlier: Column, later: Column) -> Column:
+        near = F.floor(earlier.start / _PIECE_WINDOWS) == F.floor(later.start / _PIECE_WINDOWS)
+        return (earlier.stop == later.start) & (earlier.home == later.home) & (earlier.ways == later.ways) & near
+
+    stretches = _merged(F.sort_array(F.collect_set(F.struct("start", "stop", "home", "ways"))), travel_together)
+    return settle(lookup(runs, homes, ["anchor"], "inner").groupBy(*keys.columns).agg(stretches.alias("stretches")))
+
+
+def _pieces(texts: DataFrame, routes: DataFrame, window: int) -> DataFrame:
+    """Cut out the stretches. Those of a split home draw lots, which the checkpoint then fixes."""
+    routed = lookup(texts, routes, [*TEXT_KEY, "part"], "inner").select(*texts.columns, F.inline("stretches"))
+    return settle(
+        routed.selectExpr(
+            *TEXT_KEY,
+            "int(shiftright(part, 32)) + start AS start",
+            "xxhash64(home, pmod(xxhash64(monotonically_increasing_id()), ways)) AS home",
+            "ways > 1 AS split",
+            f"substring(data, start + 1, stop - start + {window - 1}) AS data",
+        )
     )
-    stretches = _merged(F.struct("start", "stop", "home"), lambda a, b: (a.stop == b.start) & (a.home == b.home))
-    routes = settle(lookup(runs, homes, ["anchor"], "inner").groupBy(*keys.columns).agg(stretches.alias("stretches")))
-    routed = lookup(texts, routes, keys.columns, "inner").select(*texts.columns, F.inline("stretches"))
-    data = F.substring("data", F.col("start") + 1, F.col("stop") - F.col("start") + window - 1)
-    return settle(routed.select(*keys.columns, "start", "home", data.alias("data")))
 
 
-def _repeated_windows(texts: DataFrame, window: int, anchor_sizes: Sequence[int], crowd: int) -> DataFrame:
-    """For key columns and binary `data`: the keys with each range, `start` to `stop`, of windows that occur twice."""
-    keys = texts.drop("data")
-    anchor_bytes, *longer = anchor_sizes
-    pieces = _shared_pieces(texts, window, anchor_bytes, crowd if longer else float("inf"))
-    at_home = pieces.where("home IS NOT NULL").repartition("home").sortWithinPartitions("home")
-    found = at_home.mapInArrow(partial(_sort_homes, window), f"{keys.schema.toDDL()}, start int, stop int")
-    crowded = pieces.where("home IS NULL")
-    if not crowded.count():
-        return found
-    digest = F.unhex(F.sha2("data", 256)).alias(piece := f"piece_{len(longer)}")
-    distinct = settle(crowded.groupBy("data").count().select(digest, "data", "count"))
-    whole = distinct.where("count > 1").select(piece, F.lit(0), F.length("data") - window + 1)
-    parts = _repeated_windows(distinct.drop("count"), window, longer, crowd).join(whole, piece, "anti")
-    places = crowded.select(*keys.columns, F.col("start").alias("shift"), digest)
-    placed = lookup(places, parts.union(whole), [piece], "inner")
-    return found.union(placed.selectExpr(*keys.columns, "start + shift", "stop + shift"))
+def _repeated_windows(docs: DataFrame, window: int, crowd: int) -> Iterator[DataFrame]:
+    """Pass by pass, the `TEXT_KEY` with each range, `start` to `stop`, of windows that occur twice."""
+    # A `part` of a text is named by its offset, in the upper half, and its length. The whole text is part 0.
+    texts = docs.select(*text_key(), F.expr("0L AS part"), text_bytes().alias("data"))
+    schema = f"{texts.select(*TEXT_KEY).schema.toDDL()}, start int, stop int, data binary"
+    for anchor_bytes in chain([window - window * 21 // 25, window - window // 5], repeat(window)):
+        pieces = _pieces(texts, _routes(texts, window, anchor_bytes, crowd), window)
+        at_home = pieces.repartition("home").sortWithinPartitions("home")
+        ranges = settle(at_home.mapInArrow(partial(_sort_homes, window), schema))
+        yield ranges.where("data IS NULL").drop("data")
+        texts = ranges.where("data IS NOT NULL")
+        if not texts.count():
+            return
+        texts = texts.selectExpr(*TEXT_KEY, "shiftleft(bigint(start), 32) + length(data) AS part", "data")
 
 
 def with_repeats_removed(docs: DataFrame, min_bytes: int = 200, crowd: int = 256) -> DataFrame:
@@ -173,16 +203,20 @@ def with_repeats_removed(docs: DataFrame, min_bytes: int = 200, crowd: int = 256
     A byte of the UTF-8 text is removed if it lies in a string of `min_bytes` bytes that also starts anywhere else in
     the input, in this document or another. So every copy goes, the first included. Spans are maximal, count bytes
     from 0 and exclude their `end`; they may cut through a character. A null text is empty, repeated rows are copies
-    of each other, and an empty table stays empty. `crowd`, the most runs of one anchor in a task, only divides the work.
+    of each other, and an empty table stays empty. `crowd`, the runs of one anchor per home, only divides the work.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive.")
-    slacks = (min_bytes * 21 // 25, min_bytes // 5, 0, 0)
-    texts = docs.select(*text_key(), text_bytes().alias("data"))
-    windows = _repeated_windows(texts, min_bytes, [min_bytes - slack for slack in slacks], crowd)
-    covered = F.struct("start", (F.col("stop") + min_bytes - 1).alias("stop"))
+    if min_bytes < 1 or crowd < 2:
+        raise ValueError("min_bytes must be at least 1, and crowd at least 2.")
+
+    def covered(ranges: Column) -> Column:
+        """Ranges of different passes may nest. Pairing sorted starts with sorted ends covers the same bytes."""
+        starts, stops = F.sort_array(ranges["start"]), F.sort_array(ranges["stop"])
+        return F.zip_with(starts, stops, lambda a, b: F.struct(a.alias("start"), (b + min_bytes - 1).alias("stop")))
+
+    windows = reduce(DataFrame.union, _repeated_windows(docs, min_bytes, crowd))
+    merged = _merged(let(F.collect_set(F.struct("start", "stop")), covered), lambda a, b: a.stop >= b.start)
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
-    spans = windows.groupBy(*TEXT_KEY).agg(_merged(covered, lambda a, b: a.stop >= b.start).alias(found))
+    spans = windows.groupBy(*TEXT_KEY).agg(merged.alias(found))
     spans = settle(spans.select(F.struct(*TEXT_KEY).alias(key), found))
     removed = F.coalesce(found, F.array()).cast("array<struct<start: int, end: int>>")
     kept = F.array_join(between_spans(text_bytes(), removed["start"], removed["end"]), "").cast("binary")
