@@ -8,8 +8,7 @@ places, which are mostly words, are encoded once each and remembered.
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +28,10 @@ MAX_MODEL_BYTES = 64 << 20
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-_CHUNK_SIZE = 2 << 20
-_REMEMBERED_STRETCHES = 1 << 19
+_CHUNK_SIZE = 1 << 19
+
+# About 45 MB in each worker.
+_REMEMBERED_STRETCHES = 340_000
 _REMEMBERED_BYTES = 48
 
 
@@ -62,7 +63,7 @@ class _Codec:
         self.neighbours = pa.array({ord(a) << 21 | ord(b) for piece in scores for a, b in pairwise(piece)}, pa.int64())
         # A BPE model numbers its merges, where a unigram model has logarithms of probabilities.
         self.viterbi = StreamingViterbi(scores, merge_ranks=all(score.is_integer() for score in scores.values()))
-        self._remembered = lru_cache(_REMEMBERED_STRETCHES)(self._encode_stretch)
+        self.remembered: dict[bytes, bytes] = {}
 
     def _fallback(self, character: str) -> bytes:
         return b"".join(self.byte_ids[byte] for byte in character.encode()) if self.byte_ids else self.unknown
@@ -71,8 +72,16 @@ class _Codec:
         ids = bytearray()
         for piece in self.viterbi.segment(stretch.decode()):
             ids += self.ids.get(piece) or self._fallback(piece)
+        if len(stretch) <= _REMEMBERED_BYTES:
+            self._remember(stretch, bytes(ids))
         return bytes(ids)
 
+    def _remember(self, stretch: bytes, ids: bytes) -> None:
+        if len(self.remembered) == _REMEMBERED_STRETCHES:
+            # Common words were met early, so the latest entries are the ones to forget.
+            self.remembered = dict(islice(self.remembered.items(), _REMEMBERED_STRETCHES * 3 // 4))
+        self.remembered[stretch] = ids
+
     def _stretches(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts wherever no piece can cross. Also returns where each text's stretches begin."""
         data, offsets = flat_bytes(pa.array(texts, pa.large_string()))
@@ -91,10 +100,8 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         stretches, firsts = self._stretches([self.model.normalize(text or "") for text in texts.to_pylist()])
         stretches = stretches.dictionary_encode()
-        encoded = [
-            self._remembered(stretch) if len(stretch) <= _REMEMBERED_BYTES else self._encode_stretch(stretch)
-            for stretch in stretches.dictionary.to_numpy(zero_copy_only=False)
-        ]
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self.remembered.get(stretch) or self._encode_stretch(stretch) for stretch in distinct]
         data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(stretches.indices))
         ids, offsets = data.view(np.int32), offsets[firsts] // 4
         if not self.byte_ids:
@@ -136,13 +143,10 @@ def load_model(spark: SparkSession, model_path: str | None = None) -> Broadcast:
 def _encode(model: Broadcast, text: Column) -> Column:
     @F.arrow_udf("ids array<int>, lossless boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            codec, results = _codec(model), []
-            for texts in text_chunks(batch, _CHUNK_SIZE):
-                ids = codec.encode(texts)
-                lossless = pc.equal(codec.decode(ids), texts).fill_null(True)
-                results.append(pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"]))
-            yield pa.concat_arrays(results)
+        for texts in (chunk for batch in batches for chunk in text_chunks(batch, _CHUNK_SIZE)):
+            ids = _codec(model).encode(texts)
+            lossless = pc.equal(_codec(model).decode(ids), texts).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
 
     return encode(F.make_valid_utf8(text.cast("string")))
 

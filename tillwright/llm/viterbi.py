@@ -1,11 +1,15 @@
 """Streaming Viterbi segmentation of a text into the pieces of a vocabulary."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
+from sys import intern
 
-_MEMO_SIZE = 1 << 18
+# About 25 MB each, when full.
+_REMEMBERED_WINDOWS = 1 << 16
+_REMEMBERED_PAIRS = 1 << 19
 
 
 class StreamingViterbi:
@@ -21,13 +25,14 @@ class StreamingViterbi:
         self.merge_ranks = merge_ranks
         self.unknown_score = min(scores.values(), default=0.0) - 10.0
         self.prefixes = {piece[:end] for piece in scores for end in range(len(piece))} | {""}
-        self._step = lru_cache(_MEMO_SIZE)(self._step)
-        self._stay_apart = lru_cache(_MEMO_SIZE)(self._stay_apart)
+        self._step = lru_cache(_REMEMBERED_WINDOWS)(self._step)
+        self._may_follow: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._pairs_tried = 0
 
     def _step(self, window: str) -> tuple[list[str], str]:
         """The pieces that end with the window, longest first, and the part of it in which a piece may still be open."""
         tails = [window[start:] for start in range(len(window) + 1)]
-        pieces = [tail for tail in tails if tail in self.scores or len(tail) == 1]
+        pieces = [intern(tail) for tail in tails if tail in self.scores or len(tail) == 1]
         return pieces, next(tail for tail in tails if tail in self.prefixes)
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -39,7 +44,11 @@ class StreamingViterbi:
                 break
             place = ranks.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+        self._pairs_tried += 1
+        if self._pairs_tried % _REMEMBERED_PAIRS == 0:
+            self._may_follow.clear()
+        self._may_follow[left][right] = apart = parts == ([left, right] if left else [right])
+        return apart
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield each piece as soon as every path that can still win runs through it. Unknown characters stand alone.
@@ -48,7 +57,7 @@ class StreamingViterbi:
         best path, which is its backpointer, and a count of what holds it: the window, and the boundaries that point
         at it. A boundary that nothing holds is dead.
         """
-        step, stay_apart, merge_ranks = self._step, self._stay_apart, self.merge_ranks
+        step, may_follow, merge_ranks = self._step, self._may_follow, self.merge_ranks
         window, pieces, totals, holds = "", [""], [0.0], [1]
         for character in characters:
             oldest = -len(window) - 2
@@ -56,7 +65,8 @@ class StreamingViterbi:
             total = -inf
             if merge_ranks:
                 for best in candidates:
-                    if stay_apart(pieces[-len(best)], best):
+                    known = may_follow[before := pieces[-len(best)]].get(best)
+                    if known or known is None and self._stay_apart(before, best):
                         break
             else:
                 for piece in candidates:
@@ -66,7 +76,8 @@ class StreamingViterbi:
             pieces.append(best)
             totals.append(total)
             holds.append(1)
-            for boundary in range(oldest, -len(window) - 1):
+            while oldest < -len(window) - 1:
+                boundary, oldest = oldest, oldest + 1
                 holds[boundary] -= 1
                 while not holds[boundary]:
                     boundary -= len(pieces[boundary])

@@ -12,6 +12,8 @@ SQL_DEFAULTS = {
     # Event rows compress very well, so even a small shuffle partition is a lot of parsing or many folders to write.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Python workers live outside the heap, and a batch of long texts is held there several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Streams remember every event id, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
