@@ -18,9 +18,14 @@ _EVENT_ID = rf"\Ae{PADDING}[+-]?\p{{Nd}}++(?:_\p{{Nd}}++)*+{PADDING}\z"
 _USER_ID = r"\Au\p{Nd}++\z"
 
 
+def sql_name(name: str) -> str:
+    """A column's name as SQL text, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks, as keys found in data may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_name(name))
 
 
 def stripped(text: Column) -> Column:

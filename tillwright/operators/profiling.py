@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tillwright.events import FIELDS
-from tillwright.functions.text import named
+from tillwright.functions.text import sql_name
+from tillwright.literals import literal_table
 from tillwright.operators.cleaning import coerce_types
 
 
-def _nulls(field: StructField) -> Column:
-    value = named(field.name)
+def _is_missing(field: StructField) -> str:
+    value = sql_name(field.name)
     is_float = isinstance(field.dataType, DoubleType | FloatType)
-    return F.count_if(value.isNull() | F.isnan(value) if is_float else value.isNull())
+    return f"{value} IS NULL OR isnan({value})" if is_float else f"{value} IS NULL"
+
+
+def _nulls(field: StructField) -> Column:
+    return F.count_if(F.expr(_is_missing(field)))
 
 
 def _one_row_each(rows: DataFrame, summaries: list[dict[str, Column]]) -> DataFrame:
@@ -20,26 +25,31 @@ def _one_row_each(rows: DataFrame, summaries: list[dict[str, Column]]) -> DataFr
     return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
 
 
+def _count_by_column(rows: DataFrame, tests: list[str], name: str) -> DataFrame:
+    """Each column's `column_name`, `column_type`, `total_rows`, and as `name` the rows that pass its SQL test.
+
+    The outcomes are grouped by their place. An aggregate for each would be slow to plan for thousands of columns.
+    """
+    outcomes = F.expr(f"array({', '.join(tests)})").cast("array<boolean>")
+    counts = (
+        rows.select(F.posexplode(outcomes).alias("place", "passed"))
+        .groupBy("place")
+        .agg(F.count("*").alias("total_rows"), F.count_if("passed").alias(name))
+    )
+    described = [(place, column, kind) for place, (column, kind) in enumerate(rows.dtypes)]
+    columns = literal_table(rows.sparkSession, described, "place int, column_name string, column_type string")
+    return columns.join(counts, "place", "left").fillna(0).orderBy("place").drop("place")
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column with its `column_name`, `column_type`, `total_rows` and `nulls`. NaN counts as null."""
-    summaries = [
-        {
-            "column_name": F.lit(field.name),
-            "column_type": F.lit(field.dataType.simpleString()),
-            "total_rows": F.count("*"),
-            "nulls": _nulls(field),
-        }
-        for field in rows.schema
-    ]
-    return _one_row_each(rows, summaries)
+    return _count_by_column(rows, [_is_missing(field) for field in rows.schema], "nulls")
 
 
 def filled_counts(rows: DataFrame) -> DataFrame:
     """One row per column with its `column_name`, `total_rows` and the `filled_rows` in which it is not null."""
-    filled = F.create_map(*(part for name in rows.columns for part in (F.lit(name), F.count(named(name)))))
-    counts = rows.agg(F.count("*").alias("total_rows"), filled.cast("map<string, bigint>").alias("filled"))
-    by_column = counts.select("total_rows", F.explode("filled").alias("column_name", "filled_rows"))
-    return by_column.select("column_name", "total_rows", "filled_rows")
+    tests = [f"{sql_name(name)} IS NOT NULL" for name in rows.columns]
+    return _count_by_column(rows, tests, "filled_rows").drop("column_type")
 
 
 def profile_coercion(events: DataFrame) -> DataFrame:
