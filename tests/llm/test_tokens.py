@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.compare import plan_of
 from tests.llm.corpus import added, documents, numbered, prose, stored, with_clashing_columns
-from tillwright.llm import queries, tokens
+from tillwright.llm import queries, tokens, viterbi
 from tillwright.llm.viterbi import StreamingViterbi
 
 AWKWARD = [
@@ -85,14 +85,14 @@ def test_a_unigram_model_gets_its_own_ids(spark, tmp_path):
 @settings(max_examples=300, deadline=None)
 @given(st.dictionaries(st.text("abc", min_size=1, max_size=5), st.integers(-9, -1), max_size=15), st.text("abc"))
 def test_streaming_finds_the_best_of_all_segmentations(scores, text):
-    viterbi = StreamingViterbi(scores, merge_ranks=False)
-    known = dict.fromkeys("abc", viterbi.unknown_score) | scores
+    search = StreamingViterbi(scores, merge_ranks=False)
+    known = dict.fromkeys("abc", search.unknown_score) | scores
 
     @cache
     def best(rest: str) -> float:
         return max((score + best(rest[len(one) :]) for one, score in known.items() if rest.startswith(one)), default=0)
 
-    pieces = list(viterbi.segment(text))
+    pieces = list(search.segment(text))
     assert "".join(pieces) == text and sum(map(known.get, pieces)) == best(text)
 
 
@@ -102,3 +102,18 @@ def test_pieces_are_committed_long_before_the_text_ends():
         committed += len(piece)
         assert len(read) - committed < 60
     assert committed == len(text)
+
+
+def test_a_text_without_breaks_keeps_its_pieces_while_the_search_forgets_pairs(library, monkeypatch):
+    monkeypatch.setattr(viterbi, "_REMEMBERED_PAIRS", 50)
+    ordinary = range(library.piece_to_id("<0xFF>") + 1, len(library))
+    search = StreamingViterbi({library.id_to_piece(n): library.get_score(n) for n in ordinary}, merge_ranks=True)
+    text = prose(4, 3000, "the in tion er al ing pro ment").replace(" ", "")
+    assert list(search.segment(library.normalize(text))) == library.encode(text, out_type=str)
+
+
+def test_a_unigram_text_without_breaks_gets_the_models_own_pieces():
+    model = SentencePieceProcessor(model_proto=unigram_model(UNIGRAMS))
+    text = prose(5, 2000, "a b ab aa").replace(" ", "")
+    found = StreamingViterbi(UNIGRAMS, merge_ranks=False).segment(model.normalize(text))
+    assert list(found) == model.encode(text, out_type=str)
