@@ -3,7 +3,9 @@
 import os
 import struct
 from functools import cache
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,10 +16,12 @@ from tests.compare import plan_of
 from tests.llm.corpus import added, documents, numbered, prose, stored, with_clashing_columns
 from tillwright.llm import queries, tokens, viterbi
 from tillwright.llm.viterbi import StreamingViterbi
+from tillwright.llm.viterbi_lanes import LANE_CHARACTERS, ViterbiLanes
 
 AWKWARD = [
     "", " ", "  two  spaces ", "\n\ttabs\r\n", "<s> </s> <unk> <0x41>", "naïve ﬁancé İ", "日本語のテキスト、𠮷野家 🙂",
     "\0 \x7f", " " * 75 + "x", "=" * 301, "a" * 1001, "ab" * 500, "3.14159 1,000,000",
+    *(("interesting" * 9)[:size] for size in range(LANE_CHARACTERS - 2, LANE_CHARACTERS + 2)),
 ]
 
 # Made-up logarithms of probabilities, exact in binary so that ties are real ties.
@@ -117,3 +121,17 @@ def test_a_unigram_text_without_breaks_gets_the_models_own_pieces():
     text = prose(5, 2000, "a b ab aa").replace(" ", "")
     found = StreamingViterbi(UNIGRAMS, merge_ranks=False).segment(model.normalize(text))
     assert list(found) == model.encode(text, out_type=str)
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-9, -1), max_size=25),
+    st.lists(st.text("abé", max_size=LANE_CHARACTERS), min_size=1),
+    st.booleans(),
+)
+def test_lanes_agree_with_one_text_at_a_time(scores, texts, merge_ranks):
+    search = StreamingViterbi({"abé": -5} | scores, merge_ranks)
+    lanes = ViterbiLanes(search)
+    pieces, firsts = lanes.segment(pa.array(texts))
+    found = [[lanes.strings[piece] for piece in pieces[start:stop]] for start, stop in pairwise(firsts)]
+    assert found == [list(search.segment(text)) for text in texts]

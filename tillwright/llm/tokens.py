@@ -1,14 +1,14 @@
 """Encoding texts into the ids of a SentencePiece model, and decoding them again.
 
 The `sentencepiece` package reads the model and normalises the text. The pieces are chosen by `StreamingViterbi`.
-Between two characters that no piece has side by side, all paths converge for certain. So the stretches between such
-places, which are mostly words, are encoded once each and remembered.
+Between two characters that no piece has side by side, all paths converge for certain. So the distinct stretches
+between such places, which are mostly words, are searched side by side in `ViterbiLanes`. A long one is streamed alone.
 """
 
 import os
 from array import array
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tillwright.llm.batches import cut_bytes, even_slices, flat_bytes, text_chunks
 from tillwright.llm.viterbi import StreamingViterbi
+from tillwright.llm.viterbi_lanes import LANE_CHARACTERS, ViterbiLanes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -29,10 +30,7 @@ MAX_MODEL_BYTES = 64 << 20
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _CHUNK_SIZE = 1 << 19
-
-# About 45 MB in each worker.
-_REMEMBERED_STRETCHES = 340_000
-_REMEMBERED_BYTES = 48
+_LANE_BYTES_AT_ONCE = 1 << 18
 
 
 def _joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -63,24 +61,26 @@ class _Codec:
         self.neighbours = pa.array({ord(a) << 21 | ord(b) for piece in scores for a, b in pairwise(piece)}, pa.int64())
         # A BPE model numbers its merges, where a unigram model has logarithms of probabilities.
         self.viterbi = StreamingViterbi(scores, merge_ranks=all(score.is_integer() for score in scores.values()))
-        self.remembered: dict[bytes, bytes] = {}
-
-    def _fallback(self, character: str) -> bytes:
-        return b"".join(self.byte_ids[byte] for byte in character.encode()) if self.byte_ids else self.unknown
-
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        ids = bytearray()
-        for piece in self.viterbi.segment(stretch.decode()):
-            ids += self.ids.get(piece) or self._fallback(piece)
-        if len(stretch) <= _REMEMBERED_BYTES:
-            self._remember(stretch, bytes(ids))
-        return bytes(ids)
-
-    def _remember(self, stretch: bytes, ids: bytes) -> None:
-        if len(self.remembered) == _REMEMBERED_STRETCHES:
-            # Common words were met early, so the latest entries are the ones to forget.
-            self.remembered = dict(islice(self.remembered.items(), _REMEMBERED_STRETCHES * 3 // 4))
-        self.remembered[stretch] = ids
+        self.lanes = ViterbiLanes(self.viterbi)
+        self.lane_ids = pa.array(map(self._packed_ids, self.lanes.strings), pa.large_binary())
+
+    def _packed_ids(self, piece: str) -> bytes:
+        if piece in self.ids:
+            return self.ids[piece]
+        return b"".join(self.byte_ids[byte] for byte in piece.encode()) if self.byte_ids else self.unknown
+
+    def _encode_alone(self, stretch: str) -> bytes:
+        return b"".join(map(self._packed_ids, self.viterbi.segment(stretch)))
+
+    def _encode_stretches(self, stretches: pa.Array) -> pa.Array:
+        """The packed ids of each stretch. A character that no piece has is always a stretch of its own."""
+        sizes = pc.utf8_length(stretches).to_numpy()
+        in_lanes = (sizes > 1) & (sizes <= LANE_CHARACTERS)
+        encoded = [pa.array(map(self._encode_alone, stretches.filter(~in_lanes).to_pylist()), pa.large_binary())]
+        for chunk in text_chunks(stretches.filter(in_lanes), _LANE_BYTES_AT_ONCE):
+            pieces, firsts = self.lanes.segment(chunk)
+            encoded.append(_joined(self.lane_ids.take(pieces), firsts))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(in_lanes, kind="stable")))
 
     def _stretches(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts wherever no piece can cross. Also returns where each text's stretches begin."""
@@ -100,9 +100,8 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         stretches, firsts = self._stretches([self.model.normalize(text or "") for text in texts.to_pylist()])
         stretches = stretches.dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self.remembered.get(stretch) or self._encode_stretch(stretch) for stretch in distinct]
-        data, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(stretches.indices))
+        encoded = self._encode_stretches(stretches.dictionary.cast(pa.large_string()))
+        data, offsets = flat_bytes(encoded.take(stretches.indices))
         ids, offsets = data.view(np.int32), offsets[firsts] // 4
         if not self.byte_ids:
             # A run of unknown characters within a text is a single unknown id.

@@ -35,7 +35,7 @@ class StreamingViterbi:
         pieces = [intern(tail) for tail in tails if tail in self.scores or len(tail) == 1]
         return pieces, next(tail for tail in tails if tail in self.prefixes)
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best rank first, ends with just these pieces."""
         parts = list(left + right)
         while len(parts) > 1:
@@ -44,10 +44,13 @@ class StreamingViterbi:
                 break
             place = ranks.index(best)
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return parts == ([left, right] if left else [right])
+
+    def _try_pair(self, left: str, right: str) -> bool:
         self._pairs_tried += 1
         if self._pairs_tried % _REMEMBERED_PAIRS == 0:
             self._may_follow.clear()
-        self._may_follow[left][right] = apart = parts == ([left, right] if left else [right])
+        self._may_follow[left][right] = apart = self.stay_apart(left, right)
         return apart
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
@@ -66,7 +69,7 @@ class StreamingViterbi:
             if merge_ranks:
                 for best in candidates:
                     known = may_follow[before := pieces[-len(best)]].get(best)
-                    if known or known is None and self._stay_apart(before, best):
+                    if known or known is None and self._try_pair(before, best):
                         break
             else:
                 for piece in candidates:
