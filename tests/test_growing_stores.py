@@ -1,14 +1,20 @@
 """Feeds that are appended to, histories that gain versions, and stores from which users are erased."""
 
 import json
+from collections import Counter
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.made_up import data_files, event, log_frame, stored_lines, write_lines, write_log
+from tillwright.operators import ordered
 from tillwright.plans import erasure, exports, feeds, history, loads
+from tillwright.sinks.parquet import replace_table
 from tillwright.sources.lines import read_lines
 from tillwright.sources.parquet import read_table
 
@@ -40,6 +46,73 @@ def test_the_first_arrival_wins_however_often_a_feed_is_loaded(spark, tmp_path):
         feeds.append_to_feed(spark, f"{tmp_path}/1.jsonl", str(feed), 10)
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    return list(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
+def loaded_places(spark, output_path: str) -> DataFrame:
+    table = read_table(spark, f"{output_path}/events", feeds.FEED_TABLE_SCHEMA)
+    return table.select("event_id", "delivery", "position")
+
+
+def test_a_delivery_that_one_task_reads_is_parsed_by_many_and_stays_in_order(spark, tmp_path, as_if_large, monkeypatch):
+    def note_and_parse(lines: DataFrame) -> DataFrame:
+        shares.extend(rows_per_task(lines))
+        return real_parse(lines)
+
+    shares, real_parse = [], feeds.parse_ids
+    monkeypatch.setattr(feeds, "parse_ids", note_and_parse)
+    falling = spark.range(1299, -1, -1, 1).toDF("seq")
+    feeds.append_records(falling.withColumn("line", F.to_json(F.struct("seq"))), f"{tmp_path}/feed")
+
+    stored = [line for path in data_files(tmp_path / "feed" / "delivery=1") for line in path.read_text().splitlines()]
+    assert [json.loads(line)["seq"] for line in stored] == list(range(1300))
+    assert sum(shares) == 1300 and max(shares) < 300
+
+
+def test_positions_run_across_files_and_blocks_without_sorting_lines(
+    spark, tmp_path, as_if_large, settings, monkeypatch
+):
+    def note_and_checkpoint(rows: DataFrame) -> DataFrame:
+        sorted_rows.append(rows.count())
+        return real_checkpoint(rows)
+
+    expected = []
+    for delivery, folder in [(0, ""), (2, "delivery=2"), (10, "delivery=10")]:
+        ids = [f"e{delivery}_{number}" for number in range(600, 0, -1)]
+        expected += [(event_id, delivery, position) for position, event_id in enumerate(ids, 1)]
+        for name, part in [("a", ids[:400]), ("b", []), ("c", ids[400:403]), ("d", [*ids[403:], "e0_1"])]:
+            lines = [line for event_id in part for line in (event(event_id), " ")]
+            write_lines(tmp_path / "feed" / folder / f"{name}.jsonl", ["", *lines])
+    sorted_rows, real_checkpoint = [], ordered.checkpoint
+    monkeypatch.setattr(ordered, "checkpoint", note_and_checkpoint)
+    settings({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "0"})
+
+    report = feeds.load_feed(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+
+    assert (report["total"], report["valid"]) == (1803, 1800)
+    assert_same_rows(loaded_places(spark, f"{tmp_path}/out"), expected)
+    assert 9 < sum(sorted_rows) < 50
+
+
+def test_an_archived_feed_is_loaded_in_the_order_of_arrival(spark, tmp_path):
+    arrivals = [(1, 10, "e1"), (2, 10, "e3"), (9, 2, "e1"), (5, 2, None), (3, 2, "e2")]
+    rows = [
+        {"seq": seq, "file_name": f"feed/delivery={delivery}/a.jsonl", "line": json.dumps(event(key)) if key else ""}
+        for seq, delivery, key in arrivals
+    ]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "feed.parquet")
+    feeds.load_feed(spark, f"{tmp_path}/feed.parquet", f"{tmp_path}/out")
+    assert_same_rows(loaded_places(spark, f"{tmp_path}/out"), [("e2", 2, 1), ("e1", 2, 2), ("e3", 10, 2)])
+
+
+def test_small_row_groups_let_tasks_share_a_file(spark, tmp_path, settings):
+    replace_table(spark.range(0, 50_000, 1, 1), f"{tmp_path}/table", row_group_bytes=16 * 2**10)
+    settings({"spark.sql.files.maxPartitionBytes": "32k"})
+    shares = rows_per_task(read_table(spark, f"{tmp_path}/table", "id bigint"))
+    assert sum(shares) == 50_000 and max(shares) < 25_000
+
+
 def day(number: int) -> datetime:
     return datetime(2026, 3, number)
 

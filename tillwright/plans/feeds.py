@@ -4,18 +4,21 @@ A feed has a folder `delivery=N` for each delivery, whose files and lines are in
 lines lie apart under `_malformed/`, which readers of the feed skip.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.actions import cached, concurrently
 from tillwright.functions.records import MALFORMED
 from tillwright.jobs import Report, job
-from tillwright.operators.ordered import with_position
+from tillwright.operators.ordered import with_position, with_running_sum
 from tillwright.plans import intake
 from tillwright.sinks.parquet import replace_partitions
 from tillwright.sinks.quarantine import replace_lines
-from tillwright.sources.jsonl import MalformedInputError, parse_ids, parse_whole_lines
-from tillwright.sources.lines import read_lines
+from tillwright.sources.jsonl import MalformedInputError, non_blank, parse_ids, parse_whole_lines
+from tillwright.sources.lines import file_order, is_archive, located, read_lines, text_files
 from tillwright.storage import exists, folder_numbers, mark
 
 FEED_TABLE_SCHEMA = f"{intake.LOADED_SCHEMA}, delivery int, position bigint, date string"
@@ -37,11 +40,13 @@ def append_records(lines: DataFrame, feed_path: str, delivery: int | None = None
     delivery = last + 1 if delivery is None else delivery
     if delivery <= last:
         raise ValueError(f"A new delivery needs a number above {last}, not {delivery}.")
-    with cached(parse_ids(lines).select("seq", "line", MALFORMED)) as parsed:
+    # Sorting comes first because it deals the lines out to all cores, however few tasks can read them.
+    in_order = lines.repartitionByRange("seq").sortWithinPartitions("seq").select("line")
+    with cached(parse_ids(in_order).select("line", MALFORMED)) as parsed:
         counts = {True: 0, False: 0} | dict(parsed.groupBy(MALFORMED).count().collect())
         if strict and counts[True]:
             raise MalformedInputError(counts[True])
-        records = parsed.where(~F.col(MALFORMED)).orderBy("seq").select("line")
+        records = parsed.where(~F.col(MALFORMED)).select("line")
         concurrently(
             spark,
             lambda: records.write.mode("overwrite").text(f"{feed_path}/delivery={delivery}"),
@@ -59,6 +64,30 @@ def append_to_feed(
     return append_records(read_lines(spark, input_path), feed_path, delivery, strict)
 
 
+@contextmanager
+def _placed_lines(spark: SparkSession, feed_path: str) -> Iterator[DataFrame]:
+    """Each `line` of a feed that is not blank, with its `delivery` and its `position` there.
+
+    One task reads a block of a file, and numbers its lines without gaps. So only the blocks have to be put in order,
+    and no line is shuffled. The lines are cached because a second scan could cut the files into other blocks.
+    An archive has no such blocks, and is sorted by its `seq`.
+    """
+    folder = F.regexp_extract("file_name", r"/delivery=(\d+)/[^/]+\z", 1)
+    delivery = F.coalesce(folder.try_cast("int"), F.lit(0)).alias("delivery")
+    text = text_files(spark, feed_path)
+    if is_archive(text):
+        lines = non_blank(read_lines(spark, feed_path)).select("line", delivery, "seq")
+        yield with_position(lines, ["delivery"], ["seq"], "position").drop("seq")
+        return
+    block, order = ["file_name", "block_start"], [file_order(F.col("file_name")), "block_start"]
+    with cached(non_blank(located(text)).withColumn("row", F.monotonically_increasing_id())) as lines:
+        blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        ends = with_running_sum(blocks.select("*", delivery), ["delivery"], order, F.col("lines"), "last_position")
+        shifts = ends.select(*block, "delivery", (F.col("last_position") - F.col("last_row")).alias("shift"))
+        position = (F.col("row") + F.col("shift")).alias("position")
+        yield lines.join(F.broadcast(shifts), block).select("line", "delivery", position)
+
+
 @job
 def load_feed(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> Report:
     """Store the valid first arrival of each event id of a feed, with its delivery and its position there, from 1.
@@ -66,17 +95,14 @@ def load_feed(spark: SparkSession, input_path: str, output_path: str, strict: bo
     An invalid first arrival hides later ones, and goes to `rejects/`. Loading again after more deliveries changes no
     row that was loaded before. Files outside any delivery's folder count as a delivery 0.
     """
-    folder = F.regexp_extract("file_name", r"/delivery=(\d+)/[^/]+\z", 1)
-    delivery = F.coalesce(folder.try_cast("int"), F.lit(0)).alias("delivery")
-    parsed = parse_whole_lines(read_lines(spark, input_path))
-    judged = intake.judge_all(parsed, [*intake.dated_columns(), delivery, "seq"])
-    numbered = with_position(judged, ["delivery"], ["seq"], "position")
-    with cached(intake.first_copies(numbered.withColumn("seq", F.struct("delivery", "position")))) as firsts:
-        counts = intake.count_outcomes(firsts, strict)
-        concurrently(
-            spark,
-            lambda: replace_partitions(intake.valid_rows(firsts), f"{output_path}/events", ["date"]),
-            lambda: replace_lines(intake.rejected_rows(firsts), f"{output_path}/rejects"),
-            lambda: intake.set_malformed_aside(firsts, counts, output_path),
-        )
+    with _placed_lines(spark, input_path) as lines:
+        judged = intake.judge_all(parse_whole_lines(lines), [*intake.dated_columns(), "delivery", "position"])
+        with cached(intake.first_copies(judged.withColumn("seq", F.struct("delivery", "position")))) as firsts:
+            counts = intake.count_outcomes(firsts, strict)
+            concurrently(
+                spark,
+                lambda: replace_partitions(intake.valid_rows(firsts), f"{output_path}/events", ["date"]),
+                lambda: replace_lines(intake.rejected_rows(firsts), f"{output_path}/rejects"),
+                lambda: intake.set_malformed_aside(firsts, counts, output_path),
+            )
     return counts

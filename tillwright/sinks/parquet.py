@@ -26,9 +26,12 @@ def appending_writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:
     return partitioned_writer(rows, by).mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
-def replace_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
-    """Replace the whole table."""
-    partitioned_writer(rows, by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+def replace_table(rows: DataFrame, path: str, by: Sequence[str] = (), row_group_bytes: int | None = None) -> None:
+    """Replace the whole table. A row group is read by one task, so smaller ones let more tasks share a file."""
+    writer = partitioned_writer(rows, by).option("partitionOverwriteMode", "static")
+    if row_group_bytes:
+        writer = writer.option("parquet.block.size", row_group_bytes)
+    writer.parquet(path, mode="overwrite")
 
 
 def replace_partitions(rows: DataFrame, path: str, by: Sequence[str]) -> None:

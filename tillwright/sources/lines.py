@@ -32,7 +32,7 @@ def located(text: DataFrame) -> DataFrame:
     )
 
 
-def _file_order(file_name: Column) -> Column:
+def file_order(file_name: Column) -> Column:
     """The name, with the numbers of appended deliveries padded so that `delivery=2` sorts before `delivery=10`."""
     padded = F.replace(file_name, F.lit("/delivery="), F.lit("/delivery=" + "0" * 10))
     cut_to_size = F.regexp_replace(padded, r"(?<=/delivery=)0+(?=\d{10}/)", "")
@@ -47,7 +47,7 @@ def in_order(rows: DataFrame) -> DataFrame:
     """
     if "seq" in rows.columns:
         return rows
-    file, row = _file_order(F.col("file_name")).alias("file"), F.monotonically_increasing_id().alias("row")
+    file, row = file_order(F.col("file_name")).alias("file"), F.monotonically_increasing_id().alias("row")
     return rows.select(F.struct(file, "block_start", row).alias("seq"), "*").drop("block_start")
 
 
